@@ -129,3 +129,107 @@ def loads_object(payload):
     except ValueError:
         return None
     return o if isinstance(o, dict) else None
+
+
+CAPTURED = {("meteo", "weather"), ("meteo", "station"), ("archive", "weather")}
+
+
+def decode_feed(feed: pd.DataFrame) -> dict[int, dict]:
+    """seq -> decoded record with ``reason`` (None when a valid captured change)."""
+    out = {}
+    first = sorted(
+        feed.itertuples(),
+        key=lambda r: (r.arrived_at, r.payload is not None, r.payload or "", r.topic),
+    )
+    landed = {}
+    for row in first:
+        landed.setdefault(int(row.seq), row)
+    for row in landed.values():
+        rec = {"seq": int(row.seq), "topic": row.topic, "payload": row.payload}
+        parts = row.topic.split(".")
+        three = len(parts) == 3
+        rec["database"] = parts[1] if three else None
+        rec["table_name"] = parts[2] if three else None
+        topic_ok = three and all(parts)
+        if row.payload is None:
+            rec["reason"] = "tombstone"
+            out[rec["seq"]] = rec
+            continue
+        o = loads_object(row.payload)
+        rec["op"] = o.get("op") if o is not None else None
+        if o is not None and rec["op"] is not None and not isinstance(rec["op"], str):
+            rec["op"] = json.dumps(rec["op"])
+        before = o.get("before") if o else None
+        after = o.get("after") if o else None
+        rec["before"], rec["after"] = before, after
+        rec["ts_ms"] = o.get("ts_ms") if o else None
+        op = rec["op"]
+        if o is None:
+            reason = "invalid_json"
+        elif "ddl" in o:
+            reason = "schema_change"
+        elif not topic_ok:
+            reason = "bad_topic"
+        elif (parts[1], parts[2]) not in CAPTURED:
+            reason = "not_captured"
+        elif op not in ("r", "c", "u", "d"):
+            reason = "unknown_op"
+        elif (op in "rc" and after is None) or (op == "d" and before is None) or (
+            op == "u" and (before is None or after is None)
+        ):
+            reason = "missing_image"
+        elif (op in "ud" and before.get("id") is None) or (op in "rcu" and after.get("id") is None):
+            reason = "null_key"
+        else:
+            reason = None
+        rec["reason"] = reason
+        if reason is None:
+            rec["key_id"] = before["id"] if op in "ud" else after["id"]
+            rec["new_id"] = after["id"] if op != "d" else None
+        out[rec["seq"]] = rec
+    return out
+
+
+def split_changes(decoded: dict[int, dict]) -> list[dict]:
+    out = []
+    for seq in sorted(decoded):
+        r = decoded[seq]
+        if r["reason"] is not None:
+            continue
+        if r["op"] == "u" and r["key_id"] != r["new_id"]:
+            out.append(dict(r, sub=1, op="d", id=r["key_id"], image=None))
+            out.append(dict(r, sub=2, op="c", id=r["new_id"], image=r["after"]))
+        else:
+            out.append(dict(r, sub=1, id=r["key_id"], image=None if r["op"] == "d" else r["after"]))
+    return out
+
+
+def weather_events(rows: pd.DataFrame, decoded: dict[int, dict]) -> list[tuple]:
+    """(seq, sub, op, id, image dict) for snapshot rows and meteo.weather changes."""
+    ev = []
+    for r in rows.to_dict("records"):
+        hum = None if pd.isna(r["hum"]) else int(r["hum"])
+        ev.append((0, 1, "r", int(r["id"]), {"city": r["city"], "hum": hum}))
+    for c in split_changes(decoded):
+        if (c["database"], c["table_name"]) == ("meteo", "weather"):
+            img = None if c["image"] is None else {"city": c["image"].get("city"), "hum": c["image"].get("hum")}
+            ev.append((c["seq"], c["sub"], c["op"], c["id"], img))
+    return sorted(ev, key=lambda e: (e[0], e[1]))
+
+
+def replay(events: list[tuple], strict: bool) -> dict[int, tuple]:
+    """id -> (last_seq, image) after replaying events in order."""
+    table: dict[int, tuple] = {}
+    for seq, sub, op, key, img in events:
+        present = key in table
+        if op in ("r", "c"):
+            if strict and present:
+                continue
+            table[key] = (seq, img)
+        elif op == "u":
+            if strict and not present:
+                continue
+            table[key] = (seq, img)
+        elif op == "d":
+            table.pop(key, None)
+    return table
