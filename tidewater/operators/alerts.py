@@ -9,6 +9,8 @@ keeps a busy sensor spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,23 @@ def with_previous(
     readings: DataFrame,
     value_col: str = "hum",
     key: str = "name",
-    order: str = "seq",
+    order: Sequence[str] = ("seq",),
     initial: int = 0,
     buckets: int | None = None,
     dedupe: bool = True,
 ) -> DataFrame:
     """Add ``previous``: the key's preceding ``value_col`` in ``order``, ``initial`` for the first.
 
-    With ``dedupe`` rows sharing (key, order) count once; the duplicates are
-    dropped inside the same shuffle that groups the key.
+    ``order`` must be a total order within each key. With ``dedupe`` rows
+    sharing (key, order) count once; the duplicates are dropped inside the
+    same shuffle that groups the key.
     """
-    base = sequential.with_order_bucket(readings, order, buckets)
+    order = list(order)
+    base = sequential.with_order_bucket(readings, order[0], buckets)
     base = base.repartition(key, sequential.BUCKET)
     if dedupe:
-        base = base.dropDuplicates([key, sequential.BUCKET, order])
-    out = sequential.carried(base, [key], [order], {"previous": F.col(value_col)})
+        base = base.dropDuplicates([key, sequential.BUCKET, *order])
+    out = sequential.carried(base, [key], order, {"previous": F.col(value_col)})
     return out.withColumn(
         "previous", F.coalesce(F.col("previous"), F.lit(initial)).cast(readings.schema[value_col].dataType)
     ).drop(sequential.BUCKET)
@@ -52,13 +56,14 @@ def jump_alerts(
     initial: int = 0,
     buckets: int | None = None,
     dedupe: bool = True,
+    order: Sequence[str] = ("seq",),
 ) -> DataFrame:
     """Readings whose ``value_col`` differs from the previous one by more than ``threshold``.
 
     Returns the reading's columns plus ``previous`` and ``step`` (the 64-bit
     absolute difference).
     """
-    withprev = with_previous(readings, value_col, initial=initial, buckets=buckets, dedupe=dedupe)
+    withprev = with_previous(readings, value_col, order=order, initial=initial, buckets=buckets, dedupe=dedupe)
     step = F.abs(F.col(value_col).cast("long") - F.col("previous").cast("long"))
     return withprev.withColumn("step", step).where(F.col("step") > threshold)
 

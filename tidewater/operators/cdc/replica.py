@@ -73,8 +73,11 @@ def _image_columns(events: DataFrame) -> list[str]:
     return [f.name for f in events.schema["image"].dataType.fields]
 
 
-def _finish(latest: DataFrame, image_cols: list[str], empty_as_null: bool) -> DataFrame:
-    out = latest.select(*[F.col(f"_w.image.{c}").alias(c) for c in image_cols], F.col("_w.seq").alias("last_seq"))
+def _finish(latest: DataFrame, keys: tuple[str, ...], image_cols: list[str], empty_as_null: bool) -> DataFrame:
+    key_cols = [F.col(k) for k in keys if k not in image_cols]
+    out = latest.select(
+        *key_cols, *[F.col(f"_w.image.{c}").alias(c) for c in image_cols], F.col("_w.seq").alias("last_seq")
+    )
     return empty_to_null(out) if empty_as_null else out
 
 
@@ -85,7 +88,7 @@ def upsert(events: DataFrame, keys: tuple[str, ...] = ("id",), empty_as_null: bo
     """
     winner = F.max_by(F.struct("op", "seq", "image"), F.struct("seq", "sub"))
     latest = events.groupBy(*keys).agg(winner.alias("_w")).where(F.col("_w.op") != "d")
-    return _finish(latest, _image_columns(events), empty_as_null)
+    return _finish(latest, tuple(keys), _image_columns(events), empty_as_null)
 
 
 def strict_applied(events: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -110,7 +113,7 @@ def strict(events: DataFrame, buckets: int | None = None, empty_as_null: bool =
     applied = strict_applied(events, buckets).where("applied")
     winner = F.max_by(F.struct("op", "seq", "image"), F.struct("seq", "sub"))
     latest = applied.groupBy("id").agg(winner.alias("_w")).where(F.col("_w.op") != "d")
-    return _finish(latest, _image_columns(events), empty_as_null)
+    return _finish(latest, ("id",), _image_columns(events), empty_as_null)
 
 
 def history(events: DataFrame, buckets: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,8 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from the session setting ``spark.checkpoint.dir`` or, failing that,
-    from the SparkContext's checkpoint directory. Raises when neither is set,
-    because a job must not silently write to a machine-local folder.
+    from the SparkContext's checkpoint directory. When neither is set, a
+    single-machine session (``local`` master) gets a fresh folder of its own;
+    on a cluster the call raises, because every executor must see the folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
@@ -59,11 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
-            "before running jobs that write intermediate state"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
+                "before running jobs that write intermediate state"
+            )
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
