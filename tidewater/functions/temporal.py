@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def ntz_from_micros(micros: Column) -> Column:
     """Zone-less wall-clock timestamp that is ``micros`` after 1970-01-01 00:00:00."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def ntz_from_millis(millis: Column) -> Column:
     """Zone-less wall-clock timestamp that is ``millis`` after 1970-01-01 00:00:00."""
-    return F.timestamp_add("MILLISECOND", millis, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", millis, _epoch_ntz())
 
 
 def utc_wall_clock(ts: Column, offset_seconds: int = 0) -> Column:

@@ -62,24 +62,25 @@ def parse_readings(feed: DataFrame, timed: bool = False, keep: tuple[str, ...] =
     return parsed.dropDuplicates(["seq"])
 
 
-def reading_rejects(feed: DataFrame) -> DataFrame:
-    """Lines that fail timed parsing, one per distinct ``seq``: ``seq, line, reason``.
-
-    The reason is the first that applies: ``too_few_fields``, ``bad_tem``,
-    ``bad_hum`` or ``bad_time``.
-    """
+def reject_reason(timed: bool = True) -> Column:
+    """First failing rule of a split line: ``too_few_fields``, ``bad_tem``, ``bad_hum``
+    or (timed lines) ``bad_time``; null for an accepted line."""
+    min_fields = TIMED_FIELDS if timed else UNTIMED_FIELDS
     reason = (
-        F.when(F.col("n_fields") < TIMED_FIELDS, F.lit("too_few_fields"))
+        F.when(F.col("n_fields") < min_fields, F.lit("too_few_fields"))
         .when(F.col("tem").isNull(), F.lit("bad_tem"))
         .when(F.col("hum").isNull(), F.lit("bad_hum"))
-        .when(F.col("time_ms").isNull(), F.lit("bad_time"))
-    )
-    return (
-        split_fields(feed)
-        .where(~_accepted(TIMED_FIELDS))
-        .select("seq", "line", reason.alias("reason"))
-        .dropDuplicates(["seq"])
     )
+    if timed:
+        reason = reason.when(F.col("time_ms").isNull(), F.lit("bad_time"))
+    return reason
+
+
+def reading_rejects(feed: DataFrame, timed: bool = True, dedupe: bool = True) -> DataFrame:
+    """Lines that fail parsing, one per distinct ``seq``: ``seq, line, reason``."""
+    rejects = split_fields(feed).withColumn("reason", reject_reason(timed)).where(F.col("reason").isNotNull())
+    rejects = rejects.select("seq", "line", "reason")
+    return rejects.dropDuplicates(["seq"]) if dedupe else rejects
 
 
 def readings_json(readings: DataFrame) -> DataFrame:
