@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import readings, text, windows
 from tidewater.operators.alerts import alert_lines
-from tidewater.operators.cdc import changelog
+from tidewater.operators.cdc import changelog, export
+from tidewater.operators.cdc import replica as cdc_replica
+from tidewater.operators.cdc.tables import ARCHIVE_WEATHER, CAPTURED, METEO_STATION, METEO_WEATHER
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import CHANGE_FEED, SENSOR_FEED, read_stream, read_table, table_path
+from tidewater.streaming import jdbc
 from tidewater.streaming import sensors as sensor_streams
 from tidewater.streaming import text as text_streams
 from tidewater.streaming.common import (
@@ -26,6 +29,7 @@ from tidewater.streaming.common import (
     with_trigger,
     write_batch,
 )
+from tidewater.streaming.replication import ReplicaStore, onboard, replica_rows, replicate
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -237,3 +241,119 @@ def sensor_jump_alert_job(
     await_query(quarantine, run)
     schema = "seq long, name string, hum int, previous int, alert string"
     return read_batches(spark, f"{work}/alerts", schema).drop("batch_id")
+
+
+# ---------------------------------------------------------------- change data capture
+
+
+def table_replication_job(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    run: RunOptions = RunOptions(),
+    source: str | None = None,
+    tables: tuple = CAPTURED,
+) -> DataFrame:
+    """Continuously replicate the captured tables: meteo.weather from its initial read,
+    every table from the change stream. Replica tables, dead letters and commits
+    are written under ``<work>/replicas``; progress is checkpointed every
+    trigger (3 s by default when not bounded).
+
+    Returns the live rows: ``database, table_name, id, last_seq`` (null for
+    rows of the initial read that no change touched).
+    """
+    work = _work(spark, "replication", work_dir)
+    source = source or table_path(tables_dir, "change_feed")
+    store = ReplicaStore(spark, f"{work}/replicas")
+    initial = {METEO_WEATHER: read_table(spark, tables_dir, "weather_rows")} if METEO_WEATHER in tables else {}
+    replicate(spark, store, source, f"{work}/checkpoint", tables, initial, run)
+    return replica_rows(store, tables)
+
+
+def onboard_new_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    run: RunOptions = RunOptions(),
+    source: str | None = None,
+) -> DataFrame:
+    """Add meteo.station and archive.weather to a running replication of meteo.weather.
+
+    The replication first runs with meteo.weather only. The new tables are
+    then detected as not yet synced, replicated from their read records and
+    later changes in the log, and the stream continues with all three tables;
+    the meteo.weather replica is not re-snapshotted. Returns the live rows of
+    the new tables.
+    """
+    work = _work(spark, "onboarding", work_dir)
+    source = source or table_path(tables_dir, "change_feed")
+    store = ReplicaStore(spark, f"{work}/replicas")
+    initial = {METEO_WEATHER: read_table(spark, tables_dir, "weather_rows")}
+    replicate(spark, store, source, f"{work}/checkpoint", (METEO_WEATHER,), initial, run)
+    new_tables = (METEO_STATION, ARCHIVE_WEATHER)
+    log = spark.read.schema(CHANGE_FEED).parquet(source)
+    onboard(store, log, (METEO_WEATHER, *new_tables))
+    replicate(spark, store, source, f"{work}/checkpoint", (METEO_WEATHER, *new_tables), None, run)
+    return replica_rows(store, new_tables)
+
+
+def sql_export_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Render every valid change of the captured tables as SQL and export it.
+
+    ``<work>/statements`` holds Parquet (seq, statement) and ``<work>/sql``
+    plain statement text, both partitioned by database and table with
+    statements in seq order within each table: rows are range-partitioned by
+    (database, table_name, seq) and sorted within partitions, so file order
+    is seq order and a busy table is spread over many files.
+    ``<work>/dead_letters`` holds invalid records with their reason.
+    """
+    work = _work(spark, "sql-export", work_dir)
+    feed = read_table(spark, tables_dir, "change_feed").select("seq", "topic", "payload", "arrived_at")
+    decoded = changelog.decode(changelog.first_arrivals(feed)).persist()
+    try:
+        changelog.dead_letters(decoded).write.mode("overwrite").parquet(f"{work}/dead_letters")
+        rendered = export.statements(changelog.valid_changes(decoded)).select("database", "table_name", "seq", "statement")
+        ordered = rendered.repartitionByRange("database", "table_name", "seq").sortWithinPartitions(
+            "database", "table_name", "seq"
+        )
+        ordered.write.mode("overwrite").partitionBy("database", "table_name").parquet(f"{work}/statements")
+    finally:
+        decoded.unpersist()
+    written = spark.read.parquet(f"{work}/statements")
+    written.select("database", "table_name", "statement").write.mode("overwrite").partitionBy(
+        "database", "table_name"
+    ).text(f"{work}/sql")
+    return written.select("seq", "database", "table_name", "statement")
+
+
+def jdbc_replica_sink(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    run: RunOptions = RunOptions(),
+    source: str | None = None,
+    url: str | None = None,
+) -> DataFrame:
+    """Replicate meteo.weather into a database table through staged, transactional merges.
+
+    The initial read is merged first, then every micro-batch of the change
+    stream. Without ``url`` the target is an in-memory Derby database that
+    only this process can reach. Returns the target table read back.
+    """
+    work = _work(spark, "jdbc-sink", work_dir)
+    source = source or table_path(tables_dir, "change_feed")
+    url = url or f"jdbc:derby:memory:{work.rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    target = jdbc.JdbcTarget(url=url, table="weather_replica", staging="weather_staging", spec=METEO_WEATHER)
+    seed_events = cdc_replica.events_from_snapshot(read_table(spark, tables_dir, "weather_rows"), METEO_WEATHER)
+    if not path_exists(spark, f"{work}/checkpoint"):
+        jdbc.apply_batch(spark, target, seed_events)
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        decoded = changelog.decode(changelog.first_arrivals(df), (METEO_WEATHER,))
+        split = changelog.split_keys(changelog.valid_changes(decoded))
+        jdbc.apply_batch(spark, target, cdc_replica.events_from_changes(split, METEO_WEATHER))
+
+    stream = read_stream(spark, source, CHANGE_FEED, run.max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(apply)
+    await_query(with_trigger(writer, run).start(), run)
+    return jdbc.read_target(spark, target)
