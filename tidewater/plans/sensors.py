@@ -131,3 +131,114 @@ def distinct_sensors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy(floor_instant(F.col("arrived_at"), HOUR_MICROS).alias("hour_start")).agg(
         F.approx_count_distinct("name", rsd=0.01).cast("double").alias("sensors")
     )
+
+
+# Reference SQL (DuckDB) for the sensor queries. Copies of a record are equal
+# rows, so DISTINCT keeps one per seq. Fields follow the split rule of the
+# text queries; integers must be an optional sign and ASCII digits in range.
+_FIELDS_SQL = """
+WITH feed AS (SELECT DISTINCT seq, arrived_at, line FROM sensor_feed),
+split AS (
+  SELECT seq, arrived_at, line,
+         CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS f
+  FROM feed),
+fields AS (
+  SELECT seq, arrived_at, line, len(f) AS n_fields, f[1] AS name,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS tem,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS hum,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS time_ms
+  FROM split)
+"""
+
+PARSE_READINGS_SQL = _FIELDS_SQL + """
+SELECT seq, name, tem, hum FROM fields
+WHERE n_fields >= 3 AND tem IS NOT NULL AND hum IS NOT NULL
+"""
+
+PARSE_TIMED_READINGS_SQL = _FIELDS_SQL + """
+SELECT seq, name, tem, hum, time_ms FROM fields
+WHERE n_fields >= 4 AND tem IS NOT NULL AND hum IS NOT NULL AND time_ms IS NOT NULL
+"""
+
+READING_REJECTS_SQL = _FIELDS_SQL + """
+SELECT seq, line,
+       CASE WHEN n_fields < 4 THEN 'too_few_fields' WHEN tem IS NULL THEN 'bad_tem'
+            WHEN hum IS NULL THEN 'bad_hum' ELSE 'bad_time' END AS reason
+FROM fields
+WHERE NOT (n_fields >= 4 AND tem IS NOT NULL AND hum IS NOT NULL AND time_ms IS NOT NULL)
+"""
+
+SENSOR_TEM_TOTALS_SQL = f"""
+SELECT name, CAST(count(*) AS BIGINT) AS readings, CAST(sum(tem) AS BIGINT) AS tem_sum
+FROM ({PARSE_READINGS_SQL}) GROUP BY name
+"""
+
+WINDOW_TEM_SUMS_SQL = _FIELDS_SQL + """
+SELECT name, to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10) AS window_start,
+       to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10 + 10) AS window_end,
+       CAST(sum(tem) AS BIGINT) AS tem_sum
+FROM fields WHERE n_fields >= 3 AND tem IS NOT NULL AND hum IS NOT NULL
+GROUP BY ALL
+"""
+
+WINDOW_REPORT_LINES_SQL = f"""
+SELECT name, s AS start_text, e AS end_text,
+       '开始时间：' || s || ' 结束时间：' || e || '结果：[' || CAST(tem_sum AS VARCHAR) || ']' AS report
+FROM (SELECT name, tem_sum,
+             strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d,%H:%M:%S') AS s,
+             strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%d,%H:%M:%S') AS e
+      FROM ({WINDOW_TEM_SUMS_SQL}))
+"""
+
+JUMP_ALERTS_SQL = f"""
+SELECT seq, name, hum, previous, time_ms FROM (
+  SELECT seq, name, hum, time_ms,
+         CAST(lag(hum, 1, 0) OVER (PARTITION BY name ORDER BY seq) AS INTEGER) AS previous
+  FROM ({PARSE_TIMED_READINGS_SQL}))
+WHERE abs(CAST(hum AS BIGINT) - previous) > 10
+"""
+
+ALERT_REPORT_LINES_SQL = f"""
+SELECT seq, '当前key:' || name || '      ' || '当前水位值:' || CAST(hum AS VARCHAR) AS line
+FROM ({JUMP_ALERTS_SQL})
+"""
+
+COUNT_WINDOW_SUMS_SQL = f"""
+SELECT name, n, seq, tem_sum FROM (
+  SELECT name, seq,
+         CAST(row_number() OVER w AS BIGINT) AS n,
+         CAST(sum(tem) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS tem_sum
+  FROM ({PARSE_READINGS_SQL})
+  WINDOW w AS (PARTITION BY name ORDER BY seq))
+WHERE n % 5 = 0
+"""
+
+EVENT_TIME_WINDOW_SUMS_SQL = f"""
+SELECT name, to_timestamp(floor(time_ms / 10000) * 10) AS window_start,
+       to_timestamp(floor(time_ms / 10000) * 10 + 10) AS window_end,
+       CAST(sum(tem) AS BIGINT) AS tem_sum, CAST(count(*) AS BIGINT) AS readings
+FROM ({PARSE_TIMED_READINGS_SQL})
+WHERE time_ms BETWEEN -62135596800000 AND 253402300799999
+GROUP BY ALL
+"""
+
+SENSOR_LATEST_READING_SQL = _FIELDS_SQL + """
+SELECT name, arg_max(seq, seq) AS seq, arg_max(tem, seq) AS tem, arg_max(hum, seq) AS hum,
+       arg_max(time_ms, seq) AS time_ms, arg_max(arrived_at, seq) AS arrived_at,
+       CAST(count(*) AS BIGINT) AS readings
+FROM fields
+WHERE n_fields >= 4 AND tem IS NOT NULL AND hum IS NOT NULL AND time_ms IS NOT NULL
+GROUP BY name
+"""
+
+LATE_READING_REPORT_SQL = _FIELDS_SQL + """
+SELECT name, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE d > 3000) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE d < 0) AS BIGINT) AS ahead,
+       CAST(max(d) AS BIGINT) AS max_delay_ms
+FROM (SELECT name, CAST(floor(epoch_us(arrived_at) / 1000) AS BIGINT) - time_ms AS d FROM fields
+      WHERE n_fields >= 4 AND tem IS NOT NULL AND hum IS NOT NULL AND time_ms IS NOT NULL)
+GROUP BY name
+"""
