@@ -233,3 +233,71 @@ def replay(events: list[tuple], strict: bool) -> dict[int, tuple]:
         elif op == "d":
             table.pop(key, None)
     return table
+
+
+TEMPORAL_FIELDS = {"obs_date": "date", "obs_time": "time", "observed_at": "datetime", "updated_at": "timestamp"}
+NUMERIC_FIELDS = {
+    ("meteo", "weather"): {"id", "tem", "hum", "rain", "counter"},
+    ("archive", "weather"): {"id", "tem", "hum", "rain", "counter"},
+    ("meteo", "station"): {"id", "lat", "lon", "elevation", "active"},
+}
+
+
+def _text(value, field: str, table: tuple[str, str]):
+    """An image value as the replica receives it."""
+    import datetime as dt
+
+    if value is None:
+        return None
+    kind = TEMPORAL_FIELDS.get(field) if table[1] == "weather" else None
+    if kind == "date":
+        return (dt.date(1970, 1, 1) + dt.timedelta(days=value)).isoformat()
+    if kind == "time":
+        if not 0 <= value < 86_400_000_000:
+            return None
+        secs = value // 1_000_000
+        return f"{secs // 3600:02d}:{secs % 3600 // 60:02d}:{secs % 60:02d}"
+    if kind == "datetime":
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=value)
+        return t.strftime("%Y-%m-%d %H:%M:%S")
+    if kind == "timestamp":
+        t = dt.datetime.fromisoformat(value.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
+        return (t + dt.timedelta(hours=8)).strftime("%Y-%m-%d %H:%M:%S")
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    if isinstance(value, (dict, list)):
+        return json.dumps(value, separators=(",", ":"))
+    return value
+
+
+def _quote(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "''") + "'"
+
+
+def statement(rec: dict) -> str:
+    table = (rec["database"], rec["table_name"])
+    t = f"{table[0]}.{table[1]}"
+    op = rec["op"]
+    if op in ("r", "c"):
+        cols = list(rec["after"])
+        vals = []
+        for c in cols:
+            v = _text(rec["after"][c], c, table)
+            vals.append("null" if v in (None, "") else _quote(v))
+        return f"insert into {t}({','.join(cols)}) values({','.join(vals)});"
+    key = _text(rec["before"]["id"], "id", table)
+    if op == "u":
+        pairs = []
+        for c, raw in rec["after"].items():
+            v = _text(raw, c, table)
+            if v in (None, ""):
+                r = "null"
+            elif c in NUMERIC_FIELDS.get(table, set()):
+                r = v
+            else:
+                r = _quote(v)
+            pairs.append(f"{c}={r}")
+        return f"update {t} set {','.join(pairs)} where id={key};"
+    return f"delete from {t} where id={key};"

@@ -192,3 +192,29 @@ def change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.unionByName(dead).groupBy("database", "table_name", "kind", "hour").agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+# Reference SQL (DuckDB) for the queries that need no JSON decoding.
+TABLE_SNAPSHOT_EVENTS_SQL = """
+SELECT 'meteo' AS database, 'weather' AS table_name, 'r' AS op, CAST(0 AS BIGINT) AS seq, *
+FROM weather_rows
+"""
+
+NORMALIZE_TEMPORALS_SQL = """
+SELECT id, station, city, tem, hum, rain, counter,
+       strftime(obs_date, '%Y-%m-%d') AS obs_date,
+       CASE WHEN obs_time >= 0 AND obs_time < 86400000000
+            THEN strftime(TIMESTAMP '1970-01-01' + to_microseconds(obs_time), '%H:%M:%S') END AS obs_time,
+       strftime(observed_at, '%Y-%m-%d %H:%M:%S') AS observed_at,
+       strftime((updated_at AT TIME ZONE 'UTC') + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS updated_at,
+       note
+FROM weather_rows
+"""
+
+ROUTE_CHANGES_SQL = """
+SELECT seq, split_part(topic, '.', 1) AS server, split_part(topic, '.', 2) AS database,
+       split_part(topic, '.', 3) AS table_name
+FROM (SELECT DISTINCT seq, topic FROM change_feed)
+WHERE len(string_split(topic, '.')) = 3
+  AND split_part(topic, '.', 1) <> '' AND split_part(topic, '.', 2) <> '' AND split_part(topic, '.', 3) <> ''
+"""
