@@ -172,7 +172,9 @@ def jump_alerts_stream(
 
 def _quarantine(spark, feed: DataFrame, timed: bool, out_dir: str, checkpoint: str, run: RunOptions):
     """Stream the lines that fail parsing, with their seq and reason, to ``out_dir``."""
-    rejects = readings.reading_rejects(feed.select("seq", "line", "arrived_at"), timed=timed, dedupe=False)
+    rejects = readings.reading_rejects(
+        sensor_streams.drop_copies(feed.select("seq", "line", "arrived_at")), timed=timed, dedupe=False
+    )
     return sensor_streams.start_file_sink(rejects, out_dir, checkpoint, run)
 
 
@@ -219,7 +221,8 @@ def sensor_jump_alert_job(
     source = source or table_path(tables_dir, "sensor_feed")
     feed = sensor_streams.feed_stream(spark, source, run)
     timed = sensor_streams.parsed_stream(feed, timed=True)
-    as_json = readings.readings_json(timed).select("json")
+    logged = sensor_streams.drop_copies(sensor_streams.parsed_stream(feed, timed=True, keep=("arrived_at",)))
+    as_json = readings.readings_json(logged).select("json")
     json_writer = (
         as_json.writeStream.format("text")
         .option("path", f"{work}/readings_json")

@@ -113,6 +113,15 @@ def count_window_stream(untimed: DataFrame, size: int = 3, slide: int = 5) -> Da
     )
 
 
+def drop_copies(rows: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Drop redelivered copies (same seq and arrival time) of a feed stream.
+
+    State per seq is kept until the arrival watermark passes it by ``delay``;
+    a copy arriving after that is behind the watermark and dropped as well.
+    """
+    return rows.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
+
+
 def parsed_stream(feed: DataFrame, timed: bool, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted readings of a feed stream (copies are left to the stateful step)."""
     cols = ["seq", "name", "tem", "hum"] + (["time_ms"] if timed else []) + list(keep)
