@@ -258,3 +258,18 @@ def test_snapshot_events_match_reference_sql(spark, sf001):
     assert rows_of(cdc.table_snapshot_events(spark, sf001)) == sql_rows(sf001, cdc.TABLE_SNAPSHOT_EVENTS_SQL)
     assert rows_of(cdc.normalize_temporals(spark, sf001)) == sql_rows(sf001, cdc.NORMALIZE_TEMPORALS_SQL)
     assert rows_of(cdc.route_changes(spark, sf001)) == sql_rows(sf001, cdc.ROUTE_CHANGES_SQL)
+
+
+def test_statements_follow_image_field_order(spark):
+    # Made-up images whose fields differ from the table's columns.
+    rows = [
+        (1, "src.demo.weather", json.dumps({"op": "c", "after": {"tem": 5, "id": 7, "extra": "x'y", "city": ""}})),
+        (2, "src.demo.weather", json.dumps({"op": "u", "before": {"id": 7}, "after": {"city": "a\\\\b", "id": 7}})),
+    ]
+    feed = spark.createDataFrame(rows, "seq long, topic string, payload string")
+    decoded = changelog.valid_changes(changelog.decode(feed, (DEMO,)))
+    got = {r.seq: r.statement for r in export.statements(decoded, (DEMO,)).collect()}
+    assert got == {
+        1: "insert into demo.weather(tem,id,extra,city) values('5','7','x''y',null);",
+        2: "update demo.weather set city='a\\\\\\\\b',id=7 where id=7;",
+    }

@@ -81,9 +81,12 @@ def decode(feed: DataFrame, tables: Sequence[CaptureTable] = CAPTURED) -> DataFr
     """
     env = F.from_json(F.col("payload"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     keyed = {t.qualified: t.key for t in tables}
+    # The envelope is parsed once per record: a one-element explode is a
+    # Generate node, which the optimizer does not inline into the field
+    # references below (each would otherwise re-parse the payload).
     out = (
         with_topic_parts(feed)
-        .withColumn("_env", env)
+        .select("*", F.explode(F.array(env)).alias("_env"))
         .withColumn("tombstone", F.col("payload").isNull())
         .withColumn("is_object", F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull())
         .withColumn("op", F.when(F.col("is_object"), F.col("_env.op")))

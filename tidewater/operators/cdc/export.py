@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.cdc.normalize import DEFAULT_FORMATS, TemporalFormats, text_value
-from tidewater.operators.cdc.tables import CAPTURED, NUMERIC, TEMPORAL, CaptureTable
+from tidewater.operators.cdc.tables import CAPTURED, NUMERIC, STRING, TEMPORAL, CaptureTable
 
 
 def quote_literal(value: Column) -> Column:
@@ -26,20 +26,20 @@ def quote_literal(value: Column) -> Column:
     return F.concat(F.lit("'"), escaped, F.lit("'"))
 
 
-def _column_class(qualified: Column, column: Column, tables: Sequence[CaptureTable]) -> Column:
-    """SQL class of ``column`` in table ``qualified``; ``string`` for unknown columns."""
-    cls = F.lit("string")
+def _class_map(tables: Sequence[CaptureTable]) -> Column:
+    """Map from ``database.table.column`` to the SQL class of every non-string column."""
+    pairs = []
     for t in tables:
         for c in t.columns:
-            if c.sql_class != "string":
-                cls = F.when((qualified == t.qualified) & (column == c.name), F.lit(c.sql_class)).otherwise(cls)
-    return cls
+            if c.sql_class != STRING:
+                pairs += [F.lit(f"{t.qualified}.{c.name}"), F.lit(c.sql_class)]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
 
 
-def _value_text(entry: Column, cls: Column, fmt: TemporalFormats) -> Column:
-    out = entry["value"]
+def _value_text(value: Column, cls: Column, fmt: TemporalFormats) -> Column:
+    out = value
     for sql_class in TEMPORAL:
-        out = F.when(cls == sql_class, text_value(entry["value"], sql_class, fmt)).otherwise(out)
+        out = F.when(cls == sql_class, text_value(value, sql_class, fmt)).otherwise(out)
     return out
 
 
@@ -52,16 +52,26 @@ def statements(
 ) -> DataFrame:
     """Add ``statement`` to each valid change (needs ``database, table_name, op, before, after``)."""
     qualified = F.concat_ws(".", "database", "table_name")
+    classes = _class_map(tables)
+    # Generic path: each image field once as (key, text, class).
+    fields = F.transform(
+        F.map_entries(F.col("after")),
+        lambda e: F.struct(
+            e["key"].alias("key"),
+            e["value"].alias("value"),
+            F.coalesce(F.try_element_at(classes, F.concat(qualified, F.lit("."), e["key"])), F.lit(STRING)).alias("cls"),
+        ),
+    )
+    texts = F.transform(
+        fields, lambda f: F.struct(f["key"].alias("key"), _value_text(f["value"], f["cls"], fmt).alias("v"), f["cls"].alias("cls"))
+    )
 
-    def insert_value(e: Column) -> Column:
-        v = _value_text(e, _column_class(qualified, e["key"], tables), fmt)
-        return F.when(_is_blank(v), F.lit("null")).otherwise(quote_literal(v))
+    def insert_value(f: Column) -> Column:
+        return F.when(_is_blank(f["v"]), F.lit("null")).otherwise(quote_literal(f["v"]))
 
-    def update_pair(e: Column) -> Column:
-        cls = _column_class(qualified, e["key"], tables)
-        v = _value_text(e, cls, fmt)
-        rendered = F.when(_is_blank(v), F.lit("null")).when(cls == NUMERIC, v).otherwise(quote_literal(v))
-        return F.concat(e["key"], F.lit("="), rendered)
+    def update_pair(f: Column) -> Column:
+        rendered = F.when(_is_blank(f["v"]), F.lit("null")).when(f["cls"] == NUMERIC, f["v"]).otherwise(quote_literal(f["v"]))
+        return F.concat(f["key"], F.lit("="), rendered)
 
     key_col = F.lit("id")
     key_numeric = F.lit(True)
@@ -75,20 +85,43 @@ def statements(
     key_rendered = F.when(key_numeric, key_text).otherwise(quote_literal(key_text))
     where = F.concat(F.lit(" where "), key_col, F.lit("="), key_rendered, F.lit(";"))
 
-    after_entries = F.map_entries(F.col("after"))
     insert = F.concat(
         F.lit("insert into "),
         qualified,
         F.lit("("),
         F.array_join(F.map_keys(F.col("after")), ","),
         F.lit(") values("),
-        F.array_join(F.transform(after_entries, insert_value), ","),
+        F.array_join(F.transform(texts, insert_value), ","),
         F.lit(");"),
     )
-    update = F.concat(
-        F.lit("update "), qualified, F.lit(" set "), F.array_join(F.transform(after_entries, update_pair), ","), where
-    )
+    update = F.concat(F.lit("update "), qualified, F.lit(" set "), F.array_join(F.transform(texts, update_pair), ","), where)
     delete = F.concat(F.lit("delete from "), qualified, where)
     op = F.col("op")
-    statement = F.when(op.isin("r", "c"), insert).when(op == "u", update).when(op == "d", delete)
+    statement = F.when(op == "d", delete)
+    # Fast path: an image whose fields are exactly the table's columns, in
+    # order, is rendered with plain column expressions (whole-stage codegen)
+    # instead of a lambda over its entries.
+    for t in tables:
+        names = [c.name for c in t.columns]
+        usual = (qualified == t.qualified) & (F.map_keys(F.col("after")) == F.array(*[F.lit(n) for n in names]))
+        fast_insert, fast_update = _table_statements(t, where, fmt)
+        statement = statement.when(op.isin("r", "c") & usual, fast_insert).when((op == "u") & usual, fast_update)
+    statement = statement.when(op.isin("r", "c"), insert).when(op == "u", update)
     return changes.withColumn("statement", statement)
+
+
+def _table_statements(table: CaptureTable, where: Column, fmt: TemporalFormats) -> tuple[Column, Column]:
+    """Insert and update statements of ``table`` built column by column."""
+    values, pairs = [], []
+    for c in table.columns:
+        raw = F.col("after").getItem(c.name)
+        v = text_value(raw, c.sql_class, fmt) if c.sql_class in TEMPORAL else raw
+        values.append(F.when(_is_blank(v), F.lit("null")).otherwise(quote_literal(v)))
+        rendered = v if c.sql_class == NUMERIC else quote_literal(v)
+        pairs.append(F.concat(F.lit(f"{c.name}="), F.when(_is_blank(v), F.lit("null")).otherwise(rendered)))
+    names = ",".join(c.name for c in table.columns)
+    insert = F.concat(
+        F.lit(f"insert into {table.qualified}({names}) values("), F.concat_ws(",", *values), F.lit(");")
+    )
+    update = F.concat(F.lit(f"update {table.qualified} set "), F.concat_ws(",", *pairs), where)
+    return insert, update
