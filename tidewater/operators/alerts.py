@@ -31,6 +31,8 @@ def with_previous(
     initial: int = 0,
     buckets: int | None = None,
     dedupe: bool = True,
+    hot: list | None = None,
+    support: float | None = None,
 ) -> DataFrame:
     """Add ``previous``: the key's preceding ``value_col`` in ``order``, ``initial`` for the first.
 
@@ -39,14 +41,14 @@ def with_previous(
     same shuffle that groups the key.
     """
     order = list(order)
-    base = sequential.with_order_bucket(readings, order[0], buckets)
+    base = sequential.with_order_bucket(readings, order[0], buckets, key=key, hot=hot, support=support)
     base = base.repartition(key, sequential.BUCKET)
     if dedupe:
         base = base.dropDuplicates([key, sequential.BUCKET, *order])
     out = sequential.carried(base, [key], order, {"previous": F.col(value_col)})
     return out.withColumn(
         "previous", F.coalesce(F.col("previous"), F.lit(initial)).cast(readings.schema[value_col].dataType)
-    ).drop(sequential.BUCKET)
+    ).drop(sequential.BUCKET, sequential.HOT)
 
 
 def jump_alerts(
@@ -57,13 +59,17 @@ def jump_alerts(
     buckets: int | None = None,
     dedupe: bool = True,
     order: Sequence[str] = ("seq",),
+    hot: list | None = None,
+    support: float | None = None,
 ) -> DataFrame:
     """Readings whose ``value_col`` differs from the previous one by more than ``threshold``.
 
     Returns the reading's columns plus ``previous`` and ``step`` (the 64-bit
     absolute difference).
     """
-    withprev = with_previous(readings, value_col, order=order, initial=initial, buckets=buckets, dedupe=dedupe)
+    withprev = with_previous(
+        readings, value_col, order=order, initial=initial, buckets=buckets, dedupe=dedupe, hot=hot, support=support
+    )
     step = F.abs(F.col(value_col).cast("long") - F.col("previous").cast("long"))
     return withprev.withColumn("step", step).where(F.col("step") > threshold)
 

@@ -91,12 +91,19 @@ def upsert(events: DataFrame, keys: tuple[str, ...] = ("id",), empty_as_null: bo
     return _finish(latest, tuple(keys), _image_columns(events), empty_as_null)
 
 
-def strict_applied(events: DataFrame, buckets: int | None = None) -> DataFrame:
+def strict_applied(
+    events: DataFrame,
+    buckets: int | None = None,
+    bounds: tuple[int, int] | None = None,
+    hot: list | None = None,
+    support: float | None = None,
+) -> DataFrame:
     """Events with ``applied``: whether each takes effect on a keyed target table.
 
-    Copies of an event (same id, seq and sub) count once.
+    Copies of an event (same id, seq and sub) count once. ``bounds`` are the
+    seq range used for order buckets (computed from ``events`` when omitted).
     """
-    base = sequential.with_order_bucket(events, "seq", buckets)
+    base = sequential.with_order_bucket(events, "seq", buckets, bounds=bounds, key="id", hot=hot, support=support)
     base = base.repartition("id", sequential.BUCKET).dropDuplicates(["id", sequential.BUCKET, "seq", "sub"])
     is_ins = F.col("op").isin(*INSERT_OPS).cast("int")
     counted = sequential.running_sums(base, ["id"], ["seq", "sub"], {"_ins": is_ins})
@@ -105,21 +112,34 @@ def strict_applied(events: DataFrame, buckets: int | None = None) -> DataFrame:
     carried = sequential.carried(counted, ["id"], ["seq", "sub"], {"_ins_at_delete": at_delete})
     since_delete = F.col("_ins") - F.coalesce(F.col("_ins_at_delete"), F.lit(0))
     applied = F.when(F.col("op").isin(*INSERT_OPS), since_delete == 1).otherwise(since_delete > 0)
-    return carried.withColumn("applied", applied).drop("_ins", "_ins_at_delete", sequential.BUCKET)
+    return carried.withColumn("applied", applied).drop("_ins", "_ins_at_delete", sequential.BUCKET, sequential.HOT)
 
 
-def strict(events: DataFrame, buckets: int | None = None, empty_as_null: bool = True) -> DataFrame:
+def strict(
+    events: DataFrame,
+    buckets: int | None = None,
+    empty_as_null: bool = True,
+    bounds: tuple[int, int] | None = None,
+    hot: list | None = None,
+    support: float | None = None,
+) -> DataFrame:
     """The replica a keyed target database holds after executing every event in order."""
-    applied = strict_applied(events, buckets).where("applied")
+    applied = strict_applied(events, buckets, bounds, hot, support).where("applied")
     winner = F.max_by(F.struct("op", "seq", "image"), F.struct("seq", "sub"))
     latest = applied.groupBy("id").agg(winner.alias("_w")).where(F.col("_w.op") != "d")
     return _finish(latest, ("id",), _image_columns(events), empty_as_null)
 
 
-def history(events: DataFrame, buckets: int | None = None) -> DataFrame:
+def history(
+    events: DataFrame,
+    buckets: int | None = None,
+    bounds: tuple[int, int] | None = None,
+    hot: list | None = None,
+    support: float | None = None,
+) -> DataFrame:
     """Versions of every row: each insert or update opens a version that the key's next
     event closes. Columns: ``id, from_seq, to_seq, deleted`` and the image."""
-    base = sequential.with_order_bucket(events, "seq", buckets)
+    base = sequential.with_order_bucket(events, "seq", buckets, bounds=bounds, key="id", hot=hot, support=support)
     base = base.repartition("id", sequential.BUCKET).dropDuplicates(["id", sequential.BUCKET, "seq", "sub"])
     nxt = sequential.carried(
         base, ["id"], ["seq", "sub"], {"_next": F.struct("seq", "op")}, direction="next"

@@ -3,17 +3,21 @@
 A running count or a "previous value" per key is a window over the key ordered
 by a sequence column. ``Window.partitionBy(key)`` sends every row of a key to
 one task, so a key holding a third of the rows becomes a third of the job on
-one core. These helpers cut each key's sequence into *order buckets* (ranges of
-the order column), compute the window inside each (key, bucket) partition, and
-fix up the bucket boundaries from a small per-(key, bucket) summary:
-
-* running sums add the totals of the key's earlier buckets;
-* carried values take the last (or first) non-null value of the neighbouring
-  buckets.
-
-Rows are hash-partitioned once on (key, bucket); the per-bucket summary has at
-most one row per key and bucket, so its own windows are cheap, and the join
-back reuses the rows' partitioning. The result equals the single-window form.
+one core. These helpers split only the *hot* keys:
+
+1. ``with_order_bucket`` finds hot keys with ``DataFrame.stat.freqItems``
+   (one pass, bounded memory, no false negatives: at most ``1/support`` keys
+   come back) and gives each row of a hot key an *order bucket*, an
+   equal-width range of its sequence column; other keys keep bucket 0.
+2. Windows run per (key, bucket), so a hot key is spread over many tasks.
+3. The bucket boundaries are fixed up from a per-(hot key, bucket) summary:
+   running sums add the totals of the key's earlier buckets, carried values
+   take the last (or first) non-null value of the neighbouring buckets. The
+   summary has at most ``hot keys x buckets`` rows, a bound known before the
+   job runs, so it is broadcast to the rows instead of shuffling them again.
+
+The result equals the single-window form; the choice of hot keys only affects
+how the work is spread.
 """
 
 from __future__ import annotations
@@ -25,36 +29,79 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
+HOT = "_hot_key"
 
 
 def default_bucket_count(df: DataFrame) -> int:
-    """Buckets per key: a few per shuffle partition, so a hot key spreads over the cluster."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 4 * partitions)
+    """Buckets per hot key: a few per shuffle partition, so a hot key spreads over the cluster."""
+    return max(8, 4 * _partitions(df))
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def hot_values(df: DataFrame, key: str, support: float | None = None) -> list:
+    """Values of ``key`` that may each hold more than ``support`` of the rows.
+
+    ``freqItems`` returns every value above the support (and possibly a few
+    below it), never more than ``1/support`` values. The default support is
+    half a shuffle partition's share of the rows.
+    """
+    support = support or max(1e-4, min(0.5, 1.0 / (2 * _partitions(df))))
+    found = df.select(key).stat.freqItems([key], support).first()
+    return [v for v in (found[0] if found else []) if v is not None]
 
 
 def with_order_bucket(
-    df: DataFrame, order_col: str, buckets: int | None = None, bucket_col: str = BUCKET
+    df: DataFrame,
+    order_col: str,
+    buckets: int | None = None,
+    bucket_col: str = BUCKET,
+    bounds: tuple[int, int] | None = None,
+    key: str | None = None,
+    hot: Sequence | None = None,
+    support: float | None = None,
 ) -> DataFrame:
-    """Add ``bucket_col``: the equal-width range of ``order_col`` each row falls in.
-
-    The range bounds come from one min/max aggregate over the order column
-    (two scalars reach the driver). Buckets are monotone in the order column,
-    so ordering by (bucket, order) equals ordering by order.
+    """Add ``bucket_col`` (and ``_hot_key``): rows of hot keys get the equal-width
+    range of ``order_col`` they fall in, other rows bucket 0.
+
+    Hot keys are found with ``hot_values`` unless given. Without ``key`` every
+    row counts as hot (the whole order range is bucketed). The range bounds
+    come from one min/max aggregate of the order column (two scalars), or
+    from ``bounds`` when the caller knows them more cheaply; values outside
+    the bounds fall into edge buckets. Buckets are monotone in the order
+    column, so ordering by (bucket, order) equals ordering by order.
     """
     buckets = buckets or default_bucket_count(df)
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if key is None:
+        is_hot = F.lit(True)
+    else:
+        hot = list(hot) if hot is not None else hot_values(df, key, support)
+        is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+        if not hot:
+            return df.withColumn(HOT, F.lit(False)).withColumn(bucket_col, F.lit(0).cast("long"))
+    lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
-        return df.withColumn(bucket_col, F.lit(0).cast("long"))
+        return df.withColumn(HOT, is_hot).withColumn(bucket_col, F.lit(0).cast("long"))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    offset = F.col(order_col) - F.lit(lo)
-    return df.withColumn(bucket_col, F.floor(offset / F.lit(width)).cast("long"))
+    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return df.withColumn(HOT, is_hot).withColumn(bucket_col, F.when(F.col(HOT), bucket).otherwise(F.lit(0).cast("long")))
 
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _fix_up(local: DataFrame, summary: DataFrame, part: list[str]) -> DataFrame:
+    """Attach the per-(hot key, bucket) summary to the rows.
+
+    The summary holds at most (hot keys x buckets) rows, so it is broadcast;
+    rows of cold keys find no match and keep their local values.
+    """
+    return local.join(F.broadcast(summary), on=part, how="left")
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,32 +111,26 @@ def running_sums(
 ) -> DataFrame:
     """Add inclusive running sums per key in ``order``, one column per entry of ``sums``.
 
-    ``df`` must carry ``bucket_col`` (see ``with_order_bucket``) and a total
-    order within each key.
+    ``df`` must carry ``bucket_col`` and ``_hot_key`` (see ``with_order_bucket``)
+    and a total order within each key.
     """
     part = [*keys, bucket_col]
-    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df
     for name, expr in sums.items():
         local = local.withColumn(f"_local_{name}", F.sum(expr.cast("long")).over(local_w))
-    totals = local.groupBy(*part).agg(
-        *[F.sum(expr.cast("long")).alias(f"_total_{name}") for name, expr in sums.items()]
-    )
-    before_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(
-        Window.unboundedPreceding, -1
+    totals = (
+        local.where(F.col(HOT))
+        .groupBy(*part)
+        .agg(*[F.sum(expr.cast("long")).alias(f"_total_{name}") for name, expr in sums.items()])
     )
+    before_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *part,
-        *[
-            F.coalesce(F.sum(f"_total_{name}").over(before_w), F.lit(0)).alias(f"_offset_{name}")
-            for name in sums
-        ],
+        *part, *[F.sum(f"_total_{name}").over(before_w).alias(f"_offset_{name}") for name in sums]
     )
-    out = local.join(offsets, on=list(part), how="inner")
+    out = _fix_up(local, offsets, part)
     for name in sums:
-        out = out.withColumn(name, F.col(f"_local_{name}") + F.col(f"_offset_{name}"))
+        out = out.withColumn(name, F.col(f"_local_{name}") + F.coalesce(F.col(f"_offset_{name}"), F.lit(0)))
     return out.drop(*[f"_local_{n}" for n in sums], *[f"_offset_{n}" for n in sums])
 
 
@@ -104,8 +145,8 @@ def carried(
     """Add, per entry of ``values``, the nearest non-null value strictly before
     (``direction="previous"``) or after (``"next"``) each row within its key.
 
-    Null when no such row exists. ``df`` must carry ``bucket_col`` and a total
-    order within each key.
+    Null when no such row exists. ``df`` must carry ``bucket_col`` and
+    ``_hot_key`` and a total order within each key.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -114,32 +155,30 @@ def carried(
     if direction == "previous":
         local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         bucket_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-        pick_local, pick_bucket = F.last, F.last
+        pick, edge = F.last, F.max_by
     else:
         local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
         bucket_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(1, Window.unboundedFollowing)
-        pick_local, pick_bucket = F.first, F.first
+        pick, edge = F.first, F.min_by
 
     local = df
     for name, expr in values.items():
         local = local.withColumn(f"_value_{name}", expr)
-        local = local.withColumn(
-            f"_local_{name}", pick_local(F.col(f"_value_{name}"), ignorenulls=True).over(local_w)
+        local = local.withColumn(f"_local_{name}", pick(F.col(f"_value_{name}"), ignorenulls=True).over(local_w))
+    summary = (
+        local.where(F.col(HOT))
+        .groupBy(*part)
+        .agg(
+            *[
+                edge(F.col(f"_value_{name}"), F.when(F.col(f"_value_{name}").isNotNull(), ordering)).alias(f"_edge_{name}")
+                for name in values
+            ]
         )
-    edge = F.max_by if direction == "previous" else F.min_by
-    summary = local.groupBy(*part).agg(
-        *[
-            edge(F.col(f"_value_{name}"), F.when(F.col(f"_value_{name}").isNotNull(), ordering)).alias(
-                f"_edge_{name}"
-            )
-            for name in values
-        ]
     )
     carry = summary.select(
-        *part,
-        *[pick_bucket(F.col(f"_edge_{name}"), ignorenulls=True).over(bucket_w).alias(f"_carry_{name}") for name in values],
+        *part, *[pick(F.col(f"_edge_{name}"), ignorenulls=True).over(bucket_w).alias(f"_carry_{name}") for name in values]
     )
-    out = local.join(carry, on=list(part), how="inner")
+    out = _fix_up(local, carry, part)
     for name in values:
         out = out.withColumn(name, F.coalesce(F.col(f"_local_{name}"), F.col(f"_carry_{name}")))
     drop = [f"_{kind}_{n}" for n in values for kind in ("value", "local", "carry")]

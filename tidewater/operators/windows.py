@@ -87,7 +87,12 @@ def window_report(sums: DataFrame, pattern: str = WINDOW_TEXT_PATTERN) -> DataFr
 
 
 def count_window_sums(
-    readings: DataFrame, size: int = 3, slide: int = 5, buckets: int | None = None
+    readings: DataFrame,
+    size: int = 3,
+    slide: int = 5,
+    buckets: int | None = None,
+    hot: list | None = None,
+    support: float | None = None,
 ) -> DataFrame:
     """Count windows per sensor in ``seq`` order: at every ``slide``-th reading,
     the 64-bit sum of ``tem`` over the last ``size`` readings.
@@ -99,7 +104,9 @@ def count_window_sums(
     """
     if not 0 < size <= slide:
         raise ValueError("count windows need 0 < size <= slide")
-    base = sequential.with_order_bucket(readings.select("seq", "name", "tem"), "seq", buckets)
+    base = sequential.with_order_bucket(
+        readings.select("seq", "name", "tem"), "seq", buckets, key="name", hot=hot, support=support
+    )
     base = base.repartition("name", sequential.BUCKET)
     ranked = sequential.running_sums(base, ["name"], ["seq"], {"n": F.lit(1)})
     # Readings n with (n mod slide) among the last `size` positions of a slide.

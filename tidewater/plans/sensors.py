@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import floor_instant
-from tidewater.operators import alerts, readings, windows
+from tidewater.operators import alerts, readings, sequential, windows
 from tidewater.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -16,6 +16,13 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_feed")
 
 
+def _hot_sensors(spark: SparkSession, tables_dir: str) -> list:
+    """Sensors that may hold a large share of the feed, judged by each line's first
+    token (the sensor name of every parsable line). Only used to spread work."""
+    names = _feed(spark, tables_dir).select(F.substring_index("line", " ", 1).alias("name"))
+    return sequential.hot_values(names, "name")
+
+
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of lines ``name tem hum`` (extra fields ignored): ``seq, name, tem, hum``."""
     return readings.parse_readings(_feed(spark, tables_dir).select("seq", "line"))
@@ -77,7 +84,7 @@ def sensor_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size-3, slide-5 count windows of tem per sensor in seq order."""
-    return windows.count_window_sums(parse_readings(spark, tables_dir))
+    return windows.count_window_sums(parse_readings(spark, tables_dir), hot=_hot_sensors(spark, tables_dir))
 
 
 def _alerts(spark: SparkSession, tables_dir: str, keep_arrival: bool = False) -> DataFrame:
@@ -92,7 +99,7 @@ def _alerts(spark: SparkSession, tables_dir: str, keep_arrival: bool = False) ->
     )
     rows = parsed.select("seq", "name", "hum", "time_ms", *keep)
     # Copies share (name, seq); jump_alerts drops them inside its own shuffle.
-    return alerts.jump_alerts(rows, threshold=10)
+    return alerts.jump_alerts(rows, threshold=10, hot=_hot_sensors(spark, tables_dir))
 
 
 def jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
