@@ -201,10 +201,10 @@ def test_replicas_match_sequential_replay(spark, log_case):
 
 def test_strict_replay_does_not_depend_on_hot_key_split(spark, sf001):
     events = cdc._weather_events(spark, sf001)
-    base = rows_of(replica.strict(events, buckets=1, support=0.99))
-    assert rows_of(replica.strict(events, buckets=29, support=0.001)) == base
-    hist = rows_of(replica.history(events, buckets=1, support=0.99).drop("image"))
-    assert rows_of(replica.history(events, buckets=29, support=0.001).drop("image")) == hist
+    base = rows_of(replica.strict(events, piece_rows=10**12, support=0.99))
+    assert rows_of(replica.strict(events, piece_rows=5, support=0.001)) == base
+    hist = rows_of(replica.history(events, piece_rows=10**12, support=0.99).drop("image"))
+    assert rows_of(replica.history(events, piece_rows=5, support=0.001).drop("image")) == hist
 
 
 def test_diff_history_and_compaction(spark, log_case):

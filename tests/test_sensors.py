@@ -41,7 +41,7 @@ def _feed(spark, lines):
 
 
 def test_jump_alerts_fixture(spark, fixture_readings):
-    got = alerts.jump_alerts(fixture_readings, buckets=3, support=0.01).orderBy("seq").collect()
+    got = alerts.jump_alerts(fixture_readings, piece_rows=3, support=0.01).orderBy("seq").collect()
     assert [(r.seq, r.previous) for r in got] == [(2, 0), (4, 15), (6, 26), (7, 35), (8, 10)]
 
 
@@ -52,7 +52,7 @@ def test_event_time_window_fixture(spark, fixture_readings):
 
 
 def test_count_window_fixture(spark, fixture_readings):
-    got = windows.count_window_sums(fixture_readings, buckets=2, support=0.01).collect()
+    got = windows.count_window_sums(fixture_readings, piece_rows=2, support=0.01).collect()
     assert [(r.name, r.n, r.seq, r.tem_sum) for r in got] == [("s1", 5, 8, 69)]
 
 
@@ -140,11 +140,11 @@ def test_sensor_queries_match_reference_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("support", [0.5, 0.01])
 def test_sequential_operators_do_not_depend_on_hot_key_split(spark, sf001, support):
     timed = sensors.parse_timed_readings(spark, sf001)
-    base = rows_of(alerts.jump_alerts(timed, buckets=1, support=0.99).select("seq", "previous"))
-    assert rows_of(alerts.jump_alerts(timed, buckets=13, support=support).select("seq", "previous")) == base
+    base = rows_of(alerts.jump_alerts(timed, piece_rows=10**12, support=0.99).select("seq", "previous"))
+    assert rows_of(alerts.jump_alerts(timed, piece_rows=5, support=support).select("seq", "previous")) == base
     untimed = sensors.parse_readings(spark, sf001)
-    base = rows_of(windows.count_window_sums(untimed, buckets=1, support=0.99))
-    assert rows_of(windows.count_window_sums(untimed, buckets=13, support=support)) == base
+    base = rows_of(windows.count_window_sums(untimed, piece_rows=10**12, support=0.99))
+    assert rows_of(windows.count_window_sums(untimed, piece_rows=5, support=support)) == base
 
 
 def test_window_stats_agree_with_window_sums(spark, sf001):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import utc_day
 from tidewater.operators import sequential
+from tidewater.operators.sequential import HotKeys
 
 # The alert line of the sensor job: key label, six spaces, level label.
 ALERT_KEY_LABEL = "当前key:"
@@ -29,9 +30,9 @@ def with_previous(
     key: str = "name",
     order: Sequence[str] = ("seq",),
     initial: int = 0,
-    buckets: int | None = None,
+    piece_rows: int | None = None,
     dedupe: bool = True,
-    hot: list | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
 ) -> DataFrame:
     """Add ``previous``: the key's preceding ``value_col`` in ``order``, ``initial`` for the first.
@@ -41,7 +42,7 @@ def with_previous(
     same shuffle that groups the key.
     """
     order = list(order)
-    base = sequential.with_order_bucket(readings, order[0], buckets, key=key, hot=hot, support=support)
+    base = sequential.with_order_bucket(readings, order[0], key=key, hot=hot, support=support, piece_rows=piece_rows)
     base = base.repartition(key, sequential.BUCKET)
     if dedupe:
         base = base.dropDuplicates([key, sequential.BUCKET, *order])
@@ -56,10 +57,10 @@ def jump_alerts(
     threshold: int = 10,
     value_col: str = "hum",
     initial: int = 0,
-    buckets: int | None = None,
+    piece_rows: int | None = None,
     dedupe: bool = True,
     order: Sequence[str] = ("seq",),
-    hot: list | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
 ) -> DataFrame:
     """Readings whose ``value_col`` differs from the previous one by more than ``threshold``.
@@ -68,7 +69,7 @@ def jump_alerts(
     absolute difference).
     """
     withprev = with_previous(
-        readings, value_col, order=order, initial=initial, buckets=buckets, dedupe=dedupe, hot=hot, support=support
+        readings, value_col, order=order, initial=initial, piece_rows=piece_rows, dedupe=dedupe, hot=hot, support=support
     )
     step = F.abs(F.col(value_col).cast("long") - F.col("previous").cast("long"))
     return withprev.withColumn("step", step).where(F.col("step") > threshold)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import sequential
+from tidewater.operators.sequential import HotKeys
 from tidewater.operators.cdc import changelog
 from tidewater.operators.cdc.normalize import empty_to_null, typed_image
 from tidewater.operators.cdc.tables import CaptureTable
@@ -93,9 +94,9 @@ def upsert(events: DataFrame, keys: tuple[str, ...] = ("id",), empty_as_null: bo
 
 def strict_applied(
     events: DataFrame,
-    buckets: int | None = None,
+    piece_rows: int | None = None,
     bounds: tuple[int, int] | None = None,
-    hot: list | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
 ) -> DataFrame:
     """Events with ``applied``: whether each takes effect on a keyed target table.
@@ -103,7 +104,9 @@ def strict_applied(
     Copies of an event (same id, seq and sub) count once. ``bounds`` are the
     seq range used for order buckets (computed from ``events`` when omitted).
     """
-    base = sequential.with_order_bucket(events, "seq", buckets, bounds=bounds, key="id", hot=hot, support=support)
+    base = sequential.with_order_bucket(
+        events, "seq", key="id", bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
+    )
     base = base.repartition("id", sequential.BUCKET).dropDuplicates(["id", sequential.BUCKET, "seq", "sub"])
     is_ins = F.col("op").isin(*INSERT_OPS).cast("int")
     counted = sequential.running_sums(base, ["id"], ["seq", "sub"], {"_ins": is_ins})
@@ -117,14 +120,14 @@ def strict_applied(
 
 def strict(
     events: DataFrame,
-    buckets: int | None = None,
+    piece_rows: int | None = None,
     empty_as_null: bool = True,
     bounds: tuple[int, int] | None = None,
-    hot: list | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
 ) -> DataFrame:
     """The replica a keyed target database holds after executing every event in order."""
-    applied = strict_applied(events, buckets, bounds, hot, support).where("applied")
+    applied = strict_applied(events, piece_rows, bounds, hot, support).where("applied")
     winner = F.max_by(F.struct("op", "seq", "image"), F.struct("seq", "sub"))
     latest = applied.groupBy("id").agg(winner.alias("_w")).where(F.col("_w.op") != "d")
     return _finish(latest, ("id",), _image_columns(events), empty_as_null)
@@ -132,14 +135,16 @@ def strict(
 
 def history(
     events: DataFrame,
-    buckets: int | None = None,
+    piece_rows: int | None = None,
     bounds: tuple[int, int] | None = None,
-    hot: list | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
 ) -> DataFrame:
     """Versions of every row: each insert or update opens a version that the key's next
     event closes. Columns: ``id, from_seq, to_seq, deleted`` and the image."""
-    base = sequential.with_order_bucket(events, "seq", buckets, bounds=bounds, key="id", hot=hot, support=support)
+    base = sequential.with_order_bucket(
+        events, "seq", key="id", bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
+    )
     base = base.repartition("id", sequential.BUCKET).dropDuplicates(["id", sequential.BUCKET, "seq", "sub"])
     nxt = sequential.carried(
         base, ["id"], ["seq", "sub"], {"_next": F.struct("seq", "op")}, direction="next"

@@ -5,16 +5,20 @@ by a sequence column. ``Window.partitionBy(key)`` sends every row of a key to
 one task, so a key holding a third of the rows becomes a third of the job on
 one core. These helpers split only the *hot* keys:
 
-1. ``with_order_bucket`` finds hot keys with ``DataFrame.stat.freqItems``
-   (one pass, bounded memory, no false negatives: at most ``1/support`` keys
-   come back) and gives each row of a hot key an *order bucket*, an
-   equal-width range of its sequence column; other keys keep bucket 0.
+1. ``with_order_bucket`` leaves small frames alone (Catalyst's size
+   estimate, no job). For larger ones it finds candidate hot keys with
+   ``DataFrame.stat.freqItems`` (one pass, bounded memory, no false
+   negatives, at most ``1/support`` values), counts them exactly, and gives
+   each row of a key that exceeds one task's worth an *order bucket*: one of
+   ``rows / piece`` equal-width ranges of its sequence column. Other keys
+   keep bucket 0.
 2. Windows run per (key, bucket), so a hot key is spread over many tasks.
 3. The bucket boundaries are fixed up from a per-(hot key, bucket) summary:
    running sums add the totals of the key's earlier buckets, carried values
    take the last (or first) non-null value of the neighbouring buckets. The
-   summary has at most ``hot keys x buckets`` rows, a bound known before the
-   job runs, so it is broadcast to the rows instead of shuffling them again.
+   summary has one row per piece, at most ``rows / piece + hot keys``, a
+   bound known before the job runs, so it is broadcast to the rows instead
+   of shuffling them again.
 
 The result equals the single-window form; the choice of hot keys only affects
 how the work is spread.
@@ -23,28 +27,38 @@ how the work is spread.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
 HOT = "_hot_key"
+# Candidate hot keys: a list, or a callable that finds them only when needed.
+HotKeys = Sequence | Callable[[], Sequence] | None
+_WIDTH = "_bucket_width"
 
-
-def default_bucket_count(df: DataFrame) -> int:
-    """Buckets per hot key: a few per shuffle partition, so a hot key spreads over the cluster."""
-    return max(8, 4 * _partitions(df))
+# A key is split when its rows exceed what one task should hold: the plan's
+# estimated size per piece (bytes), and the whole frame must be larger than
+# SPLIT_MIN_BYTES before any key is looked at.
+PIECE_BYTES = 128 * 1024 * 1024
+SPLIT_MIN_BYTES = 256 * 1024 * 1024
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and projections; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
 def hot_values(df: DataFrame, key: str, support: float | None = None) -> list:
     """Values of ``key`` that may each hold more than ``support`` of the rows.
 
-    ``freqItems`` returns every value above the support (and possibly a few
+    ``freqItems`` returns every value above the support (and possibly some
     below it), never more than ``1/support`` values. The default support is
     half a shuffle partition's share of the rows.
     """
@@ -53,40 +67,73 @@ def hot_values(df: DataFrame, key: str, support: float | None = None) -> list:
     return [v for v in (found[0] if found else []) if v is not None]
 
 
+def split_plan(
+    df: DataFrame,
+    key: str,
+    hot: HotKeys = None,
+    support: float | None = None,
+    piece_rows: int | None = None,
+) -> dict:
+    """Pieces per hot key: ``{value: pieces}`` for keys whose rows exceed one piece.
+
+    Frames estimated under ``SPLIT_MIN_BYTES`` are not split unless
+    ``piece_rows`` is given. Candidates come from ``hot`` (a list, or a
+    callable run only when needed) or ``hot_values``; one aggregate counts their
+    rows and the total exactly (at most ``len(candidates) + 1`` rows reach the
+    driver). Without ``piece_rows`` a piece is ``PIECE_BYTES`` of the frame's
+    estimated size. The pieces sum to at most rows / piece_rows + candidates.
+    """
+    if piece_rows is None and estimated_bytes(df) < SPLIT_MIN_BYTES:
+        return {}
+    if callable(hot):
+        hot = hot()
+    candidates = list(hot) if hot is not None else hot_values(df, key, support)
+    if not candidates:
+        return {}
+    tagged = F.when(F.col(key).isin(candidates), F.col(key))
+    counts = df.groupBy(tagged.alias("_k")).count().collect()
+    total = sum(r["count"] for r in counts)
+    if piece_rows is None:
+        per_row = max(1.0, estimated_bytes(df) / max(total, 1))
+        piece_rows = max(1, int(PIECE_BYTES / per_row))
+    return {r["_k"]: math.ceil(r["count"] / piece_rows) for r in counts if r["_k"] is not None and r["count"] > piece_rows}
+
+
 def with_order_bucket(
     df: DataFrame,
     order_col: str,
-    buckets: int | None = None,
-    bucket_col: str = BUCKET,
+    key: str,
     bounds: tuple[int, int] | None = None,
-    key: str | None = None,
-    hot: Sequence | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
+    piece_rows: int | None = None,
+    bucket_col: str = BUCKET,
 ) -> DataFrame:
-    """Add ``bucket_col`` (and ``_hot_key``): rows of hot keys get the equal-width
-    range of ``order_col`` they fall in, other rows bucket 0.
-
-    Hot keys are found with ``hot_values`` unless given. Without ``key`` every
-    row counts as hot (the whole order range is bucketed). The range bounds
-    come from one min/max aggregate of the order column (two scalars), or
-    from ``bounds`` when the caller knows them more cheaply; values outside
-    the bounds fall into edge buckets. Buckets are monotone in the order
-    column, so ordering by (bucket, order) equals ordering by order.
+    """Add ``bucket_col`` and ``_hot_key``: rows of a hot key get the range of
+    ``order_col`` they fall in, split into as many equal-width pieces as the
+    key needs; other rows get bucket 0.
+
+    Buckets are monotone in the order column, so ordering a key by (bucket,
+    order) equals ordering it by order. The per-key widths reach the rows
+    through a broadcast of at most one row per hot key. The order range
+    comes from one min/max aggregate, or from ``bounds``.
     """
-    buckets = buckets or default_bucket_count(df)
-    if key is None:
-        is_hot = F.lit(True)
-    else:
-        hot = list(hot) if hot is not None else hot_values(df, key, support)
-        is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-        if not hot:
-            return df.withColumn(HOT, F.lit(False)).withColumn(bucket_col, F.lit(0).cast("long"))
+    pieces = split_plan(df, key, hot, support, piece_rows)
+    if not pieces:
+        return df.withColumn(HOT, F.lit(False)).withColumn(bucket_col, F.lit(0).cast("long"))
     lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return df.withColumn(HOT, is_hot).withColumn(bucket_col, F.lit(0).cast("long"))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    return df.withColumn(HOT, is_hot).withColumn(bucket_col, F.when(F.col(HOT), bucket).otherwise(F.lit(0).cast("long")))
+    span = hi - lo + 1
+    key_type = df.schema[key].dataType.simpleString()
+    widths = df.sparkSession.createDataFrame(
+        [(k, max(1, math.ceil(span / n))) for k, n in pieces.items()], f"{key} {key_type}, {_WIDTH} long"
+    )
+    joined = df.join(F.broadcast(widths), on=key, how="left")
+    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.col(_WIDTH)).cast("long")
+    return (
+        joined.withColumn(HOT, F.col(_WIDTH).isNotNull())
+        .withColumn(bucket_col, F.when(F.col(HOT), bucket).otherwise(F.lit(0).cast("long")))
+        .drop(_WIDTH)
+    )
 
 
 def _order_struct(order: Sequence[str]) -> Column:
@@ -96,7 +143,7 @@ def _order_struct(order: Sequence[str]) -> Column:
 def _fix_up(local: DataFrame, summary: DataFrame, part: list[str]) -> DataFrame:
     """Attach the per-(hot key, bucket) summary to the rows.
 
-    The summary holds at most (hot keys x buckets) rows, so it is broadcast;
+    The summary holds one row per piece of a hot key, so it is broadcast;
     rows of cold keys find no match and keep their local values.
     """
     return local.join(F.broadcast(summary), on=part, how="left")

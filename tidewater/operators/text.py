@@ -33,7 +33,7 @@ def word_totals(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def running_totals(
     tokens: DataFrame,
     order: Sequence[str] = ("line_id", "pos"),
-    buckets: int | None = None,
+    piece_rows: int | None = None,
     support: float | None = None,
 ) -> DataFrame:
     """For every token, how many tokens equal to it occur at or before it in ``order``.
@@ -43,7 +43,7 @@ def running_totals(
     """
     order = list(order)
     base = tokens.select(*order, "word")
-    base = sequential.with_order_bucket(base, order[0], buckets, key="word", support=support)
+    base = sequential.with_order_bucket(base, order[0], key="word", support=support, piece_rows=piece_rows)
     base = base.repartition("word", sequential.BUCKET)
     out = sequential.running_sums(base, ["word"], order, {"running_count": F.lit(1)})
     return out.select(*order, "word", "running_count")

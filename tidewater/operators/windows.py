@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import format_utc
 from tidewater.operators import sequential
+from tidewater.operators.sequential import HotKeys
 
 WINDOW_TEXT_PATTERN = "yyyy-MM-dd,HH:mm:ss"
 # The window report line of the sensor job: start label, end label, result label.
@@ -90,8 +91,8 @@ def count_window_sums(
     readings: DataFrame,
     size: int = 3,
     slide: int = 5,
-    buckets: int | None = None,
-    hot: list | None = None,
+    piece_rows: int | None = None,
+    hot: HotKeys = None,
     support: float | None = None,
 ) -> DataFrame:
     """Count windows per sensor in ``seq`` order: at every ``slide``-th reading,
@@ -105,7 +106,7 @@ def count_window_sums(
     if not 0 < size <= slide:
         raise ValueError("count windows need 0 < size <= slide")
     base = sequential.with_order_bucket(
-        readings.select("seq", "name", "tem"), "seq", buckets, key="name", hot=hot, support=support
+        readings.select("seq", "name", "tem"), "seq", key="name", hot=hot, support=support, piece_rows=piece_rows
     )
     base = base.repartition("name", sequential.BUCKET)
     ranked = sequential.running_sums(base, ["name"], ["seq"], {"n": F.lit(1)})

@@ -163,7 +163,7 @@ def apply_changes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_changes_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather replica a keyed target database holds after every statement."""
     events = _weather_events(spark, tables_dir)
-    return replica.strict(events, bounds=_seq_bounds(spark, tables_dir), hot=_hot_ids(spark, tables_dir))
+    return replica.strict(events, bounds=_seq_bounds(spark, tables_dir), hot=lambda: _hot_ids(spark, tables_dir))
 
 
 def compact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def compact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replica_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every weather row."""
     events = _weather_events(spark, tables_dir)
-    versions = replica.history(events, bounds=_seq_bounds(spark, tables_dir), hot=_hot_ids(spark, tables_dir))
+    versions = replica.history(events, bounds=_seq_bounds(spark, tables_dir), hot=lambda: _hot_ids(spark, tables_dir))
     return versions.select(
         "id", "from_seq", "to_seq", "deleted", F.nullif(F.col("image.city"), F.lit("")).alias("city"), F.col("image.hum").alias("hum")
     )
@@ -191,7 +191,7 @@ def replica_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
 def replica_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where the upsert and the strict replica disagree."""
     events = _weather_events(spark, tables_dir)
-    strict = replica.strict(events, bounds=_seq_bounds(spark, tables_dir), hot=_hot_ids(spark, tables_dir))
+    strict = replica.strict(events, bounds=_seq_bounds(spark, tables_dir), hot=lambda: _hot_ids(spark, tables_dir))
     return replica.diff(replica.upsert(events), strict)
 
 

@@ -84,7 +84,7 @@ def sensor_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size-3, slide-5 count windows of tem per sensor in seq order."""
-    return windows.count_window_sums(parse_readings(spark, tables_dir), hot=_hot_sensors(spark, tables_dir))
+    return windows.count_window_sums(parse_readings(spark, tables_dir), hot=lambda: _hot_sensors(spark, tables_dir))
 
 
 def _alerts(spark: SparkSession, tables_dir: str, keep_arrival: bool = False) -> DataFrame:
@@ -99,7 +99,7 @@ def _alerts(spark: SparkSession, tables_dir: str, keep_arrival: bool = False) ->
     )
     rows = parsed.select("seq", "name", "hum", "time_ms", *keep)
     # Copies share (name, seq); jump_alerts drops them inside its own shuffle.
-    return alerts.jump_alerts(rows, threshold=10, hot=_hot_sensors(spark, tables_dir))
+    return alerts.jump_alerts(rows, threshold=10, hot=lambda: _hot_sensors(spark, tables_dir))
 
 
 def jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
