@@ -78,7 +78,7 @@ def test_quote_doubles_quotes_and_backslashes(spark):
 def test_replicas_fixture(spark, fixture_feed, buckets):
     events = replica.events_from_changes(_split(fixture_feed), DEMO)
     upsert = {r.id: (r.city, r.tem) for r in replica.upsert(events).collect()}
-    strict = {r.id: (r.city, r.tem) for r in replica.strict(events, buckets=buckets, support=0.01).collect()}
+    strict = {r.id: (r.city, r.tem) for r in replica.strict(events, piece_rows=buckets, support=0.01).collect()}
     assert upsert == {2: ("Xi'an", 9), 3: ("Lima", 20), 9: ("Rome", 2)}
     assert strict == {2: ("Xi'an", 9), 3: ("Oslo", 6)}
 
