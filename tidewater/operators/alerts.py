@@ -42,14 +42,12 @@ def with_previous(
     same shuffle that groups the key.
     """
     order = list(order)
-    base = sequential.with_order_bucket(readings, order[0], key=key, hot=hot, support=support, piece_rows=piece_rows)
-    base = base.repartition(key, sequential.BUCKET)
-    if dedupe:
-        base = base.dropDuplicates([key, sequential.BUCKET, *order])
-    out = sequential.carried(base, [key], order, {"previous": F.col(value_col)})
-    return out.withColumn(
-        "previous", F.coalesce(F.col("previous"), F.lit(initial)).cast(readings.schema[value_col].dataType)
-    ).drop(sequential.BUCKET, sequential.HOT)
+    base, layout = sequential.partition_for_scan(
+        readings, [key], order[0], dedupe=order if dedupe else None, hot=hot, support=support, piece_rows=piece_rows
+    )
+    out = sequential.carried(base, layout, order, {"previous": F.col(value_col)})
+    previous = F.coalesce(F.col("previous"), F.lit(initial)).cast(readings.schema[value_col].dataType)
+    return sequential.drop_scan_columns(out.withColumn("previous", previous))
 
 
 def jump_alerts(

@@ -104,18 +104,17 @@ def strict_applied(
     Copies of an event (same id, seq and sub) count once. ``bounds`` are the
     seq range used for order buckets (computed from ``events`` when omitted).
     """
-    base = sequential.with_order_bucket(
-        events, "seq", key="id", bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
+    base, layout = sequential.partition_for_scan(
+        events, ["id"], "seq", dedupe=["seq", "sub"], bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
     )
-    base = base.repartition("id", sequential.BUCKET).dropDuplicates(["id", sequential.BUCKET, "seq", "sub"])
     is_ins = F.col("op").isin(*INSERT_OPS).cast("int")
-    counted = sequential.running_sums(base, ["id"], ["seq", "sub"], {"_ins": is_ins})
+    counted = sequential.running_sums(base, layout, ["seq", "sub"], {"_ins": is_ins})
     # Inserts counted up to the latest delete strictly before each event.
     at_delete = F.when(F.col("op") == "d", F.col("_ins"))
-    carried = sequential.carried(counted, ["id"], ["seq", "sub"], {"_ins_at_delete": at_delete})
+    carried = sequential.carried(counted, layout, ["seq", "sub"], {"_ins_at_delete": at_delete}, from_input=False)
     since_delete = F.col("_ins") - F.coalesce(F.col("_ins_at_delete"), F.lit(0))
     applied = F.when(F.col("op").isin(*INSERT_OPS), since_delete == 1).otherwise(since_delete > 0)
-    return carried.withColumn("applied", applied).drop("_ins", "_ins_at_delete", sequential.BUCKET, sequential.HOT)
+    return sequential.drop_scan_columns(carried.withColumn("applied", applied).drop("_ins", "_ins_at_delete"))
 
 
 def strict(
@@ -142,13 +141,10 @@ def history(
 ) -> DataFrame:
     """Versions of every row: each insert or update opens a version that the key's next
     event closes. Columns: ``id, from_seq, to_seq, deleted`` and the image."""
-    base = sequential.with_order_bucket(
-        events, "seq", key="id", bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
-    )
-    base = base.repartition("id", sequential.BUCKET).dropDuplicates(["id", sequential.BUCKET, "seq", "sub"])
-    nxt = sequential.carried(
-        base, ["id"], ["seq", "sub"], {"_next": F.struct("seq", "op")}, direction="next"
+    base, layout = sequential.partition_for_scan(
+        events, ["id"], "seq", dedupe=["seq", "sub"], bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
     )
+    nxt = sequential.carried(base, layout, ["seq", "sub"], {"_next": F.struct("seq", "op")}, direction="next")
     return nxt.where(F.col("op") != "d").select(
         "id",
         F.col("seq").alias("from_seq"),

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,6 +100,26 @@ def split_plan(
     return {r["_k"]: math.ceil(r["count"] / piece_rows) for r in counts if r["_k"] is not None and r["count"] > piece_rows}
 
 
+@dataclass
+class Layout:
+    """How rows of an ordered scan are partitioned: by key, or by key and order bucket.
+
+    ``source`` is the bucketed frame before its shuffle; summaries that depend
+    only on input columns are aggregated from it map-side, so the rows are
+    shuffled once. ``deduped`` tells that repeated rows were dropped after the
+    shuffle, which count-like summaries must see.
+    """
+
+    keys: tuple[str, ...]
+    split: bool
+    source: DataFrame | None = None
+    deduped: bool = False
+
+    @property
+    def part(self) -> list[str]:
+        return [*self.keys, BUCKET] if self.split else list(self.keys)
+
+
 def with_order_bucket(
     df: DataFrame,
     order_col: str,
@@ -107,20 +128,20 @@ def with_order_bucket(
     hot: HotKeys = None,
     support: float | None = None,
     piece_rows: int | None = None,
-    bucket_col: str = BUCKET,
-) -> DataFrame:
-    """Add ``bucket_col`` and ``_hot_key``: rows of a hot key get the range of
-    ``order_col`` they fall in, split into as many equal-width pieces as the
-    key needs; other rows get bucket 0.
+) -> tuple[DataFrame, bool]:
+    """Add ``_order_bucket`` and ``_hot_key`` when some key needs splitting.
 
+    Rows of a hot key get the range of ``order_col`` they fall in, split into
+    as many equal-width pieces as the key needs; other rows get bucket 0.
     Buckets are monotone in the order column, so ordering a key by (bucket,
     order) equals ordering it by order. The per-key widths reach the rows
-    through a broadcast of at most one row per hot key. The order range
-    comes from one min/max aggregate, or from ``bounds``.
+    through a broadcast of one row per hot key. The order range comes from
+    one min/max aggregate, or from ``bounds``. Returns the frame and whether
+    any key was split (when not, the frame comes back unchanged).
     """
     pieces = split_plan(df, key, hot, support, piece_rows)
     if not pieces:
-        return df.withColumn(HOT, F.lit(False)).withColumn(bucket_col, F.lit(0).cast("long"))
+        return df, False
     lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
     span = hi - lo + 1
     key_type = df.schema[key].dataType.simpleString()
@@ -129,17 +150,55 @@ def with_order_bucket(
     )
     joined = df.join(F.broadcast(widths), on=key, how="left")
     bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.col(_WIDTH)).cast("long")
-    return (
+    out = (
         joined.withColumn(HOT, F.col(_WIDTH).isNotNull())
-        .withColumn(bucket_col, F.when(F.col(HOT), bucket).otherwise(F.lit(0).cast("long")))
+        .withColumn(BUCKET, F.when(F.col(HOT), bucket).otherwise(F.lit(0).cast("long")))
         .drop(_WIDTH)
     )
+    return out, True
+
+
+def partition_for_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    dedupe: Sequence[str] | None = None,
+    bounds: tuple[int, int] | None = None,
+    hot: HotKeys = None,
+    support: float | None = None,
+    piece_rows: int | None = None,
+) -> tuple[DataFrame, Layout]:
+    """Bucket hot keys if needed, hash-partition once by the scan's partition
+    columns, and drop rows repeating the ``dedupe`` columns inside that same
+    partitioning. The windows of ``running_sums`` and ``carried`` then need no
+    further shuffle of the rows."""
+    keys = tuple(keys)
+    bucketed, split = with_order_bucket(df, order_col, keys[0], bounds, hot, support, piece_rows) if len(keys) == 1 else (df, False)
+    layout = Layout(keys, split, bucketed if split else None, bool(dedupe))
+    out = bucketed.repartition(*layout.part)
+    if dedupe:
+        out = out.dropDuplicates([*layout.part, *[c for c in dedupe if c not in layout.part]])
+    return out, layout
+
+
+def drop_scan_columns(df: DataFrame) -> DataFrame:
+    return df.drop(BUCKET, HOT)
 
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _any_hot() -> Column:
+    """Whether a (key, bucket) group belongs to a hot key.
+
+    The summaries filter on this aggregate rather than on the row flag: a
+    filter above the aggregate cannot be pushed below the rows' shuffle, so
+    the summary reuses that shuffle instead of repeating it.
+    """
+    return F.max(F.col(HOT)).alias("_hot")
+
+
 def _fix_up(local: DataFrame, summary: DataFrame, part: list[str]) -> DataFrame:
     """Attach the per-(hot key, bucket) summary to the rows.
 
@@ -149,29 +208,29 @@ def _fix_up(local: DataFrame, summary: DataFrame, part: list[str]) -> DataFrame:
     return local.join(F.broadcast(summary), on=part, how="left")
 
 
-def running_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: dict[str, Column],
-    bucket_col: str = BUCKET,
-) -> DataFrame:
+def running_sums(df: DataFrame, layout: Layout, order: Sequence[str], sums: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums per key in ``order``, one column per entry of ``sums``.
 
-    ``df`` must carry ``bucket_col`` and ``_hot_key`` (see ``with_order_bucket``)
-    and a total order within each key.
+    ``df`` comes from ``partition_for_scan``; ``order`` is a total order
+    within each key.
     """
-    part = [*keys, bucket_col]
+    keys, part = list(layout.keys), layout.part
     local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not layout.split:
+        out = df
+        for name, expr in sums.items():
+            out = out.withColumn(name, F.sum(expr.cast("long")).over(local_w))
+        return out
     local = df
     for name, expr in sums.items():
         local = local.withColumn(f"_local_{name}", F.sum(expr.cast("long")).over(local_w))
-    totals = (
-        local.where(F.col(HOT))
-        .groupBy(*part)
-        .agg(*[F.sum(expr.cast("long")).alias(f"_total_{name}") for name, expr in sums.items()])
-    )
-    before_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    aggs = [F.sum(expr.cast("long")).alias(f"_total_{name}") for name, expr in sums.items()]
+    if layout.source is not None and not layout.deduped:
+        # Totals of input columns: partial aggregates before a small shuffle.
+        totals = layout.source.where(F.col(HOT)).groupBy(*part).agg(*aggs)
+    else:
+        totals = local.groupBy(*part).agg(_any_hot(), *aggs).where("_hot")
+    before_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part, *[F.sum(f"_total_{name}").over(before_w).alias(f"_offset_{name}") for name in sums]
     )
@@ -183,45 +242,51 @@ def running_sums(
 
 def carried(
     df: DataFrame,
-    keys: Sequence[str],
+    layout: Layout,
     order: Sequence[str],
     values: dict[str, Column],
     direction: str = "previous",
-    bucket_col: str = BUCKET,
+    from_input: bool = True,
 ) -> DataFrame:
     """Add, per entry of ``values``, the nearest non-null value strictly before
     (``direction="previous"``) or after (``"next"``) each row within its key.
 
-    Null when no such row exists. ``df`` must carry ``bucket_col`` and
-    ``_hot_key`` and a total order within each key.
+    Null when no such row exists. ``df`` comes from ``partition_for_scan``;
+    ``order`` is a total order within each key. ``from_input`` tells that the
+    value expressions use input columns only (repeated rows do not change
+    them), so the bucket edges are aggregated map-side from the input.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
-    part = [*keys, bucket_col]
+    keys, part = list(layout.keys), layout.part
     ordering = _order_struct(order)
     if direction == "previous":
         local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        bucket_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+        bucket_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         pick, edge = F.last, F.max_by
     else:
         local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-        bucket_w = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(1, Window.unboundedFollowing)
+        bucket_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
         pick, edge = F.first, F.min_by
 
+    if not layout.split:
+        out = df
+        for name, expr in values.items():
+            out = out.withColumn(name, pick(expr, ignorenulls=True).over(local_w))
+        return out
     local = df
     for name, expr in values.items():
         local = local.withColumn(f"_value_{name}", expr)
         local = local.withColumn(f"_local_{name}", pick(F.col(f"_value_{name}"), ignorenulls=True).over(local_w))
-    summary = (
-        local.where(F.col(HOT))
-        .groupBy(*part)
-        .agg(
-            *[
-                edge(F.col(f"_value_{name}"), F.when(F.col(f"_value_{name}").isNotNull(), ordering)).alias(f"_edge_{name}")
-                for name in values
-            ]
-        )
-    )
+    if from_input and layout.source is not None:
+        edges = [edge(expr, F.when(expr.isNotNull(), ordering)).alias(f"_edge_{name}") for name, expr in values.items()]
+        summary = layout.source.where(F.col(HOT)).groupBy(*part).agg(*edges)
+    else:
+        edges = [
+            edge(F.col(f"_value_{name}"), F.when(F.col(f"_value_{name}").isNotNull(), ordering)).alias(f"_edge_{name}")
+            for name in values
+        ]
+        summary = local.groupBy(*part).agg(_any_hot(), *edges).where("_hot")
     carry = summary.select(
         *part, *[pick(F.col(f"_edge_{name}"), ignorenulls=True).over(bucket_w).alias(f"_carry_{name}") for name in values]
     )

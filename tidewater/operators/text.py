@@ -42,10 +42,10 @@ def running_totals(
     largest running count equals its total.
     """
     order = list(order)
-    base = tokens.select(*order, "word")
-    base = sequential.with_order_bucket(base, order[0], key="word", support=support, piece_rows=piece_rows)
-    base = base.repartition("word", sequential.BUCKET)
-    out = sequential.running_sums(base, ["word"], order, {"running_count": F.lit(1)})
+    base, layout = sequential.partition_for_scan(
+        tokens.select(*order, "word"), ["word"], order[0], support=support, piece_rows=piece_rows
+    )
+    out = sequential.running_sums(base, layout, order, {"running_count": F.lit(1)})
     return out.select(*order, "word", "running_count")
 
 

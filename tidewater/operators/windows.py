@@ -105,11 +105,10 @@ def count_window_sums(
     """
     if not 0 < size <= slide:
         raise ValueError("count windows need 0 < size <= slide")
-    base = sequential.with_order_bucket(
-        readings.select("seq", "name", "tem"), "seq", key="name", hot=hot, support=support, piece_rows=piece_rows
+    base, layout = sequential.partition_for_scan(
+        readings.select("seq", "name", "tem"), ["name"], "seq", hot=hot, support=support, piece_rows=piece_rows
     )
-    base = base.repartition("name", sequential.BUCKET)
-    ranked = sequential.running_sums(base, ["name"], ["seq"], {"n": F.lit(1)})
+    ranked = sequential.running_sums(base, layout, ["seq"], {"n": F.lit(1)})
     # Readings n with (n mod slide) among the last `size` positions of a slide.
     member = F.pmod(F.col("n") - F.lit(1), F.lit(slide)) >= F.lit(slide - size)
     window_no = F.floor((F.col("n") - F.lit(1)) / F.lit(slide))
