@@ -281,3 +281,24 @@ def test_statements_follow_image_field_order(spark):
         1: "insert into demo.weather(tem,id,extra,city) values('5','7','x''y',null);",
         2: "update demo.weather set city='a\\\\\\\\b',id=7 where id=7;",
     }
+
+
+def test_change_landing_lag(spark, log_case):
+    tables, dec, _ = log_case
+    feed = pd.read_parquet(f"{tables}/change_feed.parquet")
+    first = feed.sort_values("arrived_at").drop_duplicates("seq")
+    arrival = {int(r.seq): r.arrived_at for r in first.itertuples()}
+    exp: dict = {}
+    for s, r in dec.items():
+        if r["reason"] is None and r.get("ts_ms") is not None:
+            lag = int(arrival[s].value // 1_000_000) - r["ts_ms"]
+            hour = r["ts_ms"] // 3_600_000 * 3_600_000
+            exp.setdefault((r["database"], r["table_name"], hour), []).append(lag)
+    got = {
+        (r.database, r.table_name, int(r.hour.timestamp() * 1000)): (r.changes, r.mean_lag_ms, r.max_lag_ms)
+        for r in cdc.change_landing_lag(spark, tables).collect()
+    }
+    assert set(got) == set(exp)
+    for k, lags in exp.items():
+        n, mean, worst = got[k]
+        assert n == len(lags) and worst == max(lags) and abs(mean - sum(lags) / len(lags)) < 1e-6

@@ -131,6 +131,7 @@ def test_sensor_queries_match_brute_force(spark, request, which):
         (sensors.event_time_window_sums, sensors.EVENT_TIME_WINDOW_SUMS_SQL),
         (sensors.sensor_latest_reading, sensors.SENSOR_LATEST_READING_SQL),
         (sensors.late_reading_report, sensors.LATE_READING_REPORT_SQL),
+        (sensors.sensor_hourly_rollup, sensors.SENSOR_HOURLY_ROLLUP_SQL),
     ],
 )
 def test_sensor_queries_match_reference_sql(spark, sf001, query, sql):

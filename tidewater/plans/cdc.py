@@ -195,6 +195,27 @@ def replica_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replica.diff(replica.upsert(events), strict)
 
 
+def change_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replication freshness: per captured table and UTC hour of commit time, the
+    number of valid changes and the mean and worst delay in milliseconds from
+    commit (``ts_ms``) to first arrival."""
+    valid = changelog.valid_changes(
+        changelog.decode(_feed(spark, tables_dir).select("seq", "topic", "payload", "arrived_at"))
+    )
+    lag = F.unix_millis("arrived_at") - F.col("ts_ms")
+    hour = floor_instant(F.timestamp_millis(F.col("ts_ms")), HOUR_MICROS)
+    return (
+        valid.where(F.col("ts_ms").isNotNull())
+        .select("database", "table_name", hour.alias("hour"), lag.alias("_lag"))
+        .groupBy("database", "table_name", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.avg(F.col("_lag").cast("double")).alias("mean_lag_ms"),
+            F.max("_lag").alias("max_lag_ms"),
+        )
+    )
+
+
 def change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid changes per table, op and commit hour, plus dead letters per reason."""
     decoded = decoded_changes(spark, tables_dir)

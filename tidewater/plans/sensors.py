@@ -132,6 +132,23 @@ def reading_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.hum_quantiles(parse_readings(spark, tables_dir))
 
 
+def sensor_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC hour of event time: count, 64-bit tem sum, tem and hum extremes.
+
+    A rollup table a dashboard reads instead of the raw readings; one grouped
+    aggregate, combined map-side.
+    """
+    rows = readings.with_event_time(parse_timed_readings(spark, tables_dir)).where(F.col("event_ts").isNotNull())
+    return rows.groupBy("name", floor_instant(F.col("event_ts"), HOUR_MICROS).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("tem").cast("long")).alias("tem_sum"),
+        F.min("tem").alias("tem_min"),
+        F.max("tem").alias("tem_max"),
+        F.min("hum").alias("hum_min"),
+        F.max("hum").alias("hum_max"),
+    )
+
+
 def distinct_sensors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct sensors per UTC hour of arrival."""
     rows = _arrival_readings(spark, tables_dir)
@@ -249,3 +266,12 @@ FROM (SELECT name, CAST(floor(epoch_us(arrived_at) / 1000) AS BIGINT) - time_ms
       WHERE n_fields >= 4 AND tem IS NOT NULL AND hum IS NOT NULL AND time_ms IS NOT NULL)
 GROUP BY name
 """
+
+SENSOR_HOURLY_ROLLUP_SQL = f"""
+SELECT name, to_timestamp(floor(time_ms / 3600000) * 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS readings, CAST(sum(tem) AS BIGINT) AS tem_sum,
+       min(tem) AS tem_min, max(tem) AS tem_max, min(hum) AS hum_min, max(hum) AS hum_max
+FROM ({PARSE_TIMED_READINGS_SQL})
+WHERE time_ms BETWEEN -62135596800000 AND 253402300799999
+GROUP BY ALL
+"""
