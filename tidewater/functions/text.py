@@ -1,4 +1,4 @@
-"""Tokenizing with the split rule of the reference jobs.
+"""Tokenizing lines into word tokens with a single-space split rule.
 
 Lines split at every single space (U+0020). Leading and inner empty tokens
 stay and trailing empty tokens are dropped, so an empty line gives one empty

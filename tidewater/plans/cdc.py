@@ -232,7 +232,7 @@ def change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries that need no JSON decoding.
+# DuckDB SQL stating what the queries without JSON decoding return, used by the tests.
 TABLE_SNAPSHOT_EVENTS_SQL = """
 SELECT 'meteo' AS database, 'weather' AS table_name, 'r' AS op, CAST(0 AS BIGINT) AS seq, *
 FROM weather_rows

@@ -157,7 +157,7 @@ def distinct_sensors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the sensor queries. Copies of a record are equal
+# DuckDB SQL stating what the sensor queries return, used by the tests. Copies of a record are equal
 # rows, so DISTINCT keeps one per seq. Fields follow the split rule of the
 # text queries; integers must be an optional sign and ASCII digits in range.
 _FIELDS_SQL = """
