@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 _SUMMARY_SCHEMA = "item string, cnt long, seen long"
 
 
@@ -59,6 +61,7 @@ def frequent_items(
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     k = math.ceil(1.0 / error)
+    ship_package(df.sparkSession)
     summaries = (
         df.select(column)
         .mapInPandas(_summarize(column, k), _SUMMARY_SCHEMA)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import readings
+from tidewater.session import ship_package
 from tidewater.sources.tables import SENSOR_FEED, read_stream
 from tidewater.streaming.common import RunOptions, open_aggregate_state, with_trigger
 
@@ -70,6 +71,7 @@ def _alert_step(threshold: int, initial: int):
 
 def jump_alert_stream(timed: DataFrame, threshold: int = 10, initial: int = 0) -> DataFrame:
     """Jump alerts over a stream of timed readings (``seq, name, hum, time_ms``), in append mode."""
+    ship_package(timed.sparkSession)
     return timed.select("seq", "name", "hum", "time_ms").groupBy("name").applyInPandasWithState(
         _alert_step(threshold, initial), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -108,6 +110,7 @@ def count_window_stream(untimed: DataFrame, size: int = 3, slide: int = 5) -> Da
     """
     if not 0 < size <= min(slide, 3):
         raise ValueError("the streaming count window keeps at most three readings")
+    ship_package(untimed.sparkSession)
     return untimed.select("seq", "name", "tem").groupBy("name").applyInPandasWithState(
         _count_step(size, slide), COUNT_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
