@@ -180,3 +180,26 @@ def test_sql_export_job(spark, sf001, tmp_path):
     assert rows_of(out) == rows_of(cdc.changes_to_sql(spark, sf001))
     assert spark.read.parquet(f"{work}/dead_letters").count() == cdc.change_dead_letters(spark, sf001).count()
     assert spark.read.text(f"{work}/sql").count() == out.count()
+
+
+def test_replica_batch_rewrites_only_touched_buckets(spark, sf001, tmp_path):
+    from tidewater.operators.cdc import changelog
+    from tidewater.operators.cdc.tables import METEO_WEATHER
+    from tidewater.sources.tables import read_table
+    from tidewater.streaming.replication import ReplicaStore, apply_changes, replica_rows, seed
+
+    store = ReplicaStore(spark, str(tmp_path / "replicas"), buckets=8)
+    seed(store, METEO_WEATHER, read_table(spark, sf001, "weather_rows"))
+    # A made-up update of one existing row.
+    payload = (
+        '{"op":"u","before":{"id":5},"after":{"id":5,"station":"X","city":"Y","tem":1,"hum":2,"rain":1.5,'
+        '"counter":7,"obs_date":1,"obs_time":0,"observed_at":0,"updated_at":"2026-03-02T00:00:00Z","note":null}}'
+    )
+    feed = spark.createDataFrame([(99, "s.meteo.weather", payload)], "seq long, topic string, payload string")
+    split = changelog.split_keys(changelog.valid_changes(changelog.decode(feed, (METEO_WEATHER,))))
+    apply_changes(store, split, (METEO_WEATHER,), 0)
+    store.commit(0)
+    written = [d for d in os.listdir(tmp_path / "replicas" / "meteo" / "weather" / "v=0") if d.startswith("_bucket=")]
+    assert len(written) == 1
+    rows = {r.id: r.last_seq for r in replica_rows(store, (METEO_WEATHER,)).collect()}
+    assert rows[5] == 99 and len(rows) == read_table(spark, sf001, "weather_rows").count()
