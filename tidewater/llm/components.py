@@ -26,10 +26,10 @@ def aggregate_for_join(rows: DataFrame, key: str, *values: Column) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every node of ``links`` (columns ``a`` and ``b``).
+    """``node`` and ``root`` for the nodes of ``links`` (columns ``a`` and ``b``).
 
-    ``root`` is the smallest node that links lead to. Nodes without a link to
-    another node have no row; links with a null end are ignored.
+    ``root`` is the smallest node that links lead to. A node that is its own root
+    has no row; links with a null end are ignored.
     """
     spark = links.sparkSession
     path = new_work_dir(spark, "components")

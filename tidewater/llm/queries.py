@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, fuzzy_lines, jaccard_join, language, mixing, quality, secret_scan, segmentation
+from tidewater.llm import exact_dedup, fuzzy_lines, jaccard_join, language, mixing, page_text, quality, secret_scan, segmentation, vector_graph
 from tidewater.session import ship_package
 from tidewater.sources.tables import table_path
 
@@ -94,3 +94,16 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two distinct random segmentations of every document."""
     return segmentation.sample_segmentations(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", page_text.main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate links and groups of all embeddings."""
+    return vector_graph.near_vectors(table(spark, tables_dir, "embeddings"))
