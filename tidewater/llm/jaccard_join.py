@@ -35,6 +35,7 @@ SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 BAND_GROWTH = 1.5
 # Rows of one segment that are compared in one task; more are dealt out in blocks.
 BLOCK_ROWS = 4096
+CENTRE_ROUNDS = 1
 
 
 def most_different(n, m, percent: int):
@@ -94,7 +95,7 @@ def _profiles(width: int, percent: int):
                 for own in shingle_sets(part.column("text"), width):
                     found, few = segment_keys(own, percent) if len(own) else (own, False)
                     n.append(len(own))
-                    node.append(mix(own).sum(dtype=np.uint64))
+                    node.append(own)
                     short.append(few)
                     odd = np.bincount((own & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
                     sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
@@ -103,7 +104,7 @@ def _profiles(width: int, percent: int):
                 bits = np.array(sketch, np.int64).reshape(-1, SKETCH_LONGS)
                 flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(mix(np.array(node, np.uint64)).view(np.int64)),
+                    [part.column("doc_id"), pa.array(n, pa.int64()), _nodes(node),
                      pa.array(short, pa.bool_()), *[pa.array(np.ascontiguousarray(b)) for b in bits.T],
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
                     names=["doc_id", "n", "node", "short", *SKETCH, "keys"],
@@ -112,6 +113,12 @@ def _profiles(width: int, percent: int):
     return run
 
 
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    """One number for each set, the same for equal sets."""
+    total = np.array([mix(s.view(np.uint64)).sum(dtype=np.uint64) for s in sets], np.uint64)
+    return pa.array(mix(total).view(np.int64))
+
+
 def _parts(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
@@ -124,9 +131,9 @@ def _sets(width: int):
                 sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), width)]
                 ends = np.cumsum([0, *map(len, sets)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"),
+                    [part.column("doc_id"), _nodes(sets),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))],
-                    names=["doc_id", "shingles"],
+                    names=["doc_id", "node", "shingles"],
                 )
 
     return run
@@ -157,7 +164,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     none and link with nothing. Sets and shingles are compared by 64-bit hashes.
 
     Equal sets are one node of the graph. Nodes that share a segment are first
-    compared with one of them, which joins groups of near copies without
+    compared with a few of them, which joins groups of near copies without
     comparing all pairs; only nodes that are then still in different components
     are compared with each other.
     """
@@ -197,16 +204,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         )
         return sided.where(_may_link("x", "y", percent)).select("a", "b")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs whose exact sets are similar enough."""
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = written(ends.join(facts.select("node", "doc_id"), "node"), f"{name}-ends")
+    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
+        """The exact sets of the given nodes."""
+        wanted = written(nodes.distinct().join(facts.select("node", "doc_id"), "node"), f"{name}-nodes")
         some = flag_marked(texts, F.col("doc_id"), mark_keys(wanted, "doc_id"), "wanted").where("wanted").select("doc_id", "text")
-        sets = some.mapInArrow(_sets(width), f"doc_id {kind}, shingles array<long>")
+        sets = some.mapInArrow(_sets(width), f"doc_id {kind}, node long, shingles array<long>")
         # An id can repeat with another text: the node decides.
-        sets = written(
-            sets.join(wanted, "doc_id").groupBy("node").agg(F.first("shingles").alias("shingles")), f"{name}-sets"
-        )
+        own = sets.join(wanted.select("node"), "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
+        return written(own, f"{name}-sets")
+
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs whose exact sets are similar enough."""
         both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").join(
             sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a"
         )
@@ -215,29 +223,51 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
             f"100 * c >= {percent} * u"
         ).select("a", "b")
 
+    def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+        """The members of segments with three or more nodes in different components, with their roots."""
+        placed = members.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        apart = aggregate_for_join(
+            placed, "key", F.count("*").alias("rows"), F.min("root").alias("r0"), F.max("root").alias("r1")
+        ).where("rows > 2 AND r0 < r1")
+        return placed.join(apart.select("key", "rows"), "key")
+
     tried = written(possible(first.union(second)), "tried")
-    links = written(linked(tried, "first"), "links")
+    links = written(linked(tried, sets_of(tried.select(F.col("a").alias("node")).union(tried.select("b")), "first")), "links")
     roots = connected_components(links)
-
-    # Segments with three or more nodes that are still apart: compare the rest, each pair in one block.
-    placed = members.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    open_keys = aggregate_for_join(
-        placed, "key", F.count("*").alias("rows"), F.min("root").alias("r0"), F.max("root").alias("r1")
-    ).where("rows > 2 AND r0 < r1").select("key", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rest = placed.join(open_keys, "key").join(facts.drop("doc_id", "short"), "node")
-    rest = written(rest.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "rest")
+    rest = written(still_apart(members, roots), "rest")
+    sets = sets_of(rest.select("node"), "rest")
+    for turn in range(CENTRE_ROUNDS):
+        # Another centre for each segment joins most of what is left of a group.
+        if not rest.head(1):
+            break
+        centres = aggregate_for_join(rest, "key", F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("centre"))
+        pairs = rest.join(centres, "key").join(roots.select(F.col("node").alias("centre"), F.col("root").alias("of")), "centre", "left")
+        pairs = pairs.where(F.col("root") != F.coalesce("of", "centre")).select(
+            F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+        )
+        pairs = written(possible(pairs).join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
+        tried, links = tried.union(pairs), written(links.union(linked(pairs, sets)), f"links-{turn}")
+        roots = connected_components(links)
+        rest = written(still_apart(rest, roots), f"rest-{turn}")
+
+    # Compare what is left with each other, every pair in one block of the first segment that both have.
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    own_keys = rest.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("own_keys"))
+    rest = rest.withColumn("blocks", blocks).join(facts.drop("doc_id", "short"), "node").join(own_keys, "node")
+    rest = written(rest.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "blocks")
     spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = rest.withColumn("other", spread).alias("x")
     right = rest.withColumn("other", F.col("block")).withColumn("mine", spread).alias("y")
     met = left.join(
         right,
         (F.col("x.key") == F.col("y.key")) & (F.col("x.other") == F.col("y.other")) & (F.col("x.block") == F.col("y.mine"))
-        & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent),
+        & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent)
+        & (F.element_at(F.array_intersect("x.own_keys", "y.own_keys"), 1) == F.col("x.key")),
     )
     again = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     again = written(again, "again")
     if again.head(1):
-        roots = connected_components(links.union(linked(again, "second")))
+        roots = connected_components(links.union(linked(again, sets)))
 
     grouped = written(
         profiles.select("doc_id", "n", "node").join(roots, "node", "left")
