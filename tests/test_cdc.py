@@ -302,3 +302,24 @@ def test_change_landing_lag(spark, log_case):
     for k, lags in exp.items():
         n, mean, worst = got[k]
         assert n == len(lags) and worst == max(lags) and abs(mean - sum(lags) / len(lags)) < 1e-6
+
+
+def test_records_are_read_as_written(spark):
+    now = dt.datetime(2026, 3, 2)
+    # Envelopes made up for the test; the numbers' text must survive.
+    row = '{"op": "c", "after": {"id": 7, "rain": 1.50, "city": "a 1.50 \\" 2", "hum": -12345678.90, "big": 1E+5}}'
+    payloads = [row, row + " more", row.replace('"', "'"), row[:-1] + ', "ddl": null}', row + "," + row, row.replace("7", "07"), "[1]", "5"]
+    feed = spark.createDataFrame(
+        [(k, "src.demo.weather", p, now) for k, p in enumerate(payloads)], "seq long, topic string, payload string, arrived_at timestamp"
+    )
+    decoded = changelog.decode(feed, (DEMO,))
+    after = {r.seq: r.after for r in changelog.valid_changes(decoded).collect()}
+    assert after == {0: {"id": "7", "rain": "1.50", "city": 'a 1.50 " 2', "hum": "-12345678.90", "big": "1E+5"}}
+    reasons = {r.seq: r.reason for r in changelog.dead_letters(decoded).collect()}
+    assert reasons == {1: "invalid_json", 2: "invalid_json", 3: "schema_change", **{k: "invalid_json" for k in range(4, 8)}}
+
+
+def test_topic_queries_do_not_read_payloads(spark, sf001):
+    for query in (cdc.capture_filter, cdc.route_changes):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in plan and "payload" not in plan

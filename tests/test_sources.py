@@ -10,6 +10,7 @@ from tidewater.operators.cdc.replica import snapshot_events
 from tidewater.operators.cdc.tables import METEO_WEATHER
 from tidewater.sources.streams import jdbc_snapshot, line_stream
 from tidewater.sources.tables import read_table
+from tidewater.sources.text import read_text_files
 
 
 def test_line_stream_reads_text_files(spark, tmp_path):
@@ -34,3 +35,9 @@ def test_jdbc_snapshot_reads_all_rows_in_ranges(spark, sf001):
     assert sorted(snap.select("id").toPandas().id) == sorted(rows.select("id").toPandas().id)
     events = snapshot_events(snap, METEO_WEATHER)
     assert events.where("op = 'r' AND seq = 0 AND database = 'meteo'").count() == rows.count()
+
+
+def test_file_names_keep_their_characters(spark, tmp_path):
+    (tmp_path / "a+b c%20d.txt").write_text("one\ntwo\n")
+    rows = read_text_files(spark, str(tmp_path)).collect()
+    assert [(r.file_path, r.line_no, r.value) for r in rows] == [("a+b c%20d.txt", 1, "one"), ("a+b c%20d.txt", 2, "two")]

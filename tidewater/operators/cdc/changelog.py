@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.cdc.tables import CAPTURED, CaptureTable
 
-ENVELOPE_SCHEMA = (
-    "before map<string,string>, after map<string,string>, op string, "
-    "ts_ms string, ddl string, _corrupt_record string"
-)
+ENVELOPE_SCHEMA = "array<struct<before: map<string,string>, after: map<string,string>, op: string, ts_ms: string>>"
+# From the end of the last match on: all up to a number outside of strings, and the number.
+BARE_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"\d-])*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 OPS = ("r", "c", "u", "d")
 INSERT_OPS = ("r", "c")
 
@@ -79,7 +78,13 @@ def decode(feed: DataFrame, tables: Sequence[CaptureTable] = CAPTURED) -> DataFr
     the first failing check, see ``dead_letter_reason``), ``key_id`` and
     ``new_id``. Tombstones (null payload) get ``tombstone = true``.
     """
-    env = F.from_json(F.col("payload"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    # Numbers are read as strings, which keeps their text (1.50, 12345678.90).
+    # As the only item of an array, an object cannot be followed by other text.
+    quoted = F.regexp_replace("payload", BARE_NUMBER, '$1"$2"')
+    env = F.from_json(
+        F.concat(F.lit("["), quoted, F.lit("]")), ENVELOPE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    )
+    has_ddl = F.when(F.col("payload").contains('"ddl"'), F.array_contains(F.json_object_keys("payload"), "ddl"))
     keyed = {t.qualified: t.key for t in tables}
     # The envelope is parsed once per record: a one-element explode is a
     # Generate node, which the optimizer does not inline into the field
@@ -88,12 +93,13 @@ def decode(feed: DataFrame, tables: Sequence[CaptureTable] = CAPTURED) -> DataFr
         with_topic_parts(feed)
         .select("*", F.explode(F.array(env)).alias("_env"))
         .withColumn("tombstone", F.col("payload").isNull())
-        .withColumn("is_object", F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull())
+        .withColumn("is_object", F.coalesce((F.size("_env") == 1) & F.get("_env", F.lit(0)).isNotNull(), F.lit(False)))
+        .withColumn("_env", F.get("_env", F.lit(0)))
         .withColumn("op", F.when(F.col("is_object"), F.col("_env.op")))
         .withColumn("before", F.when(F.col("is_object"), F.col("_env.before")))
         .withColumn("after", F.when(F.col("is_object"), F.col("_env.after")))
         .withColumn("ts_ms", F.when(F.col("is_object"), F.col("_env.ts_ms").try_cast("bigint")))
-        .withColumn("has_ddl", F.col("is_object") & F.col("_env.ddl").isNotNull())
+        .withColumn("has_ddl", F.col("is_object") & F.coalesce(has_ddl, F.lit(False)))
         .withColumn("captured", F.col("topic_ok") & captured_condition(tables))
         .drop("_env")
     )

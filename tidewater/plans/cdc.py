@@ -31,6 +31,11 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.first_arrivals(raw)
 
 
+def _topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log position and topic of every record (one per seq); payloads are not read."""
+    return changelog.first_arrivals(_raw_feed(spark, tables_dir).select("seq", "topic", "arrived_at")).select("seq", "topic")
+
+
 def decoded_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record (one per seq) decoded and classified."""
     return changelog.decode(_feed(spark, tables_dir).select("seq", "topic", "payload"))
@@ -42,13 +47,13 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the captured databases and tables, chosen by topic alone: ``seq, topic``."""
-    feed = _feed(spark, tables_dir).select("seq", "topic")
+    feed = _topics(spark, tables_dir)
     return changelog.capture_filter(feed, CAPTURE_DATABASES, CAPTURE_TABLES)
 
 
 def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Server, database and table of every record whose topic has three non-empty parts."""
-    feed = _feed(spark, tables_dir).select("seq", "topic")
+    feed = _topics(spark, tables_dir)
     return (
         changelog.with_topic_parts(feed)
         .where("topic_ok")

@@ -185,7 +185,8 @@ def sensor_window_sum_job(
     10-second arrival window, and write one report line per window.
 
     Outputs under the work folder: ``rejects/`` (parquet), ``windows/``
-    (parquet), ``reports/`` (text, one line per window).
+    (parquet), ``reports/`` (text, one line per closed window) and
+    ``open_reports/`` (the same for windows still open when this run ended).
     """
     work = _work(spark, "window-job", work_dir)
     source = source or table_path(tables_dir, "sensor_feed")
@@ -205,6 +206,7 @@ def sensor_window_sum_job(
     schema = "name string, window_start timestamp, window_end timestamp, tem_sum long, report string"
     closed = read_batches(spark, f"{work}/windows", schema).drop("batch_id")
     still_open = windows.window_report(sensor_streams.open_windows(spark, f"{work}/checkpoint").drop("readings"))
+    still_open.select("report").write.mode("overwrite").text(f"{work}/open_reports")
     return closed.unionByName(still_open.select(*closed.columns))
 
 
@@ -320,12 +322,10 @@ def sql_export_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
             "database", "table_name", "seq"
         )
         ordered.write.mode("overwrite").partitionBy("database", "table_name").parquet(f"{work}/statements")
+        ordered.drop("seq").write.mode("overwrite").partitionBy("database", "table_name").text(f"{work}/sql")
     finally:
         decoded.unpersist()
     written = spark.read.parquet(f"{work}/statements")
-    written.select("database", "table_name", "statement").write.mode("overwrite").partitionBy(
-        "database", "table_name"
-    ).text(f"{work}/sql")
     return written.select("seq", "database", "table_name", "statement")
 
 
