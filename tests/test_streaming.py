@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidewater.operators.cdc import replica
@@ -111,11 +114,48 @@ def test_alert_job_outputs(spark, sf001, tmp_path):
     assert spark.read.text(f"{work}/readings_json").count() == sensors.parse_timed_readings(spark, sf001).count()
 
 
-def test_event_time_stream_drops_only_late_rows(spark, sf001, tmp_path):
-    out = _run_in_two_parts(tmp_path, f"{sf001}/sensor_feed.parquet", 4, jobs.event_time_window_stream, spark, sf001, "seq")
-    batch = {(r.name, r.window_start): r.tem_sum for r in sensors.event_time_window_sums(spark, sf001).collect()}
-    for r in out.collect():
-        assert (r.name, r.window_start) in batch
+def _feed_files(folder, batches):
+    """One feed file for each batch of (seq, seconds of arrival, seconds of event time, tem); all made up."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    os.makedirs(folder)
+    for i, batch in enumerate(batches):
+        rows = {
+            "seq": [r[0] for r in batch],
+            "arrived_at": [start + dt.timedelta(seconds=r[1]) for r in batch],
+            "line": [f"gauge {r[3]} 5 {int(start.timestamp() + r[2]) * 1000}" for r in batch],
+        }
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(pa.table(rows, pa.schema([("seq", pa.int64()), ("arrived_at", pa.timestamp("us", "UTC")), ("line", pa.string())])), path)
+        os.utime(path, (time.time() - 1000 + i,) * 2)
+    return start
+
+
+def test_event_time_stream_drops_only_rows_of_closed_windows(spark, sf001, tmp_path):
+    far = 70 * 365 * 86400
+    batches = [
+        [(1, 1, 1, 1)],
+        [(2, 9, 9, 10), (1, 9, 1, 1)],  # the second is a copy
+        [(3, 10, 2, 100), (4, 10, far, 7)],  # late in an open window; a clock far in the future
+        [(5, 12, 12, 1000)],
+        [(6, 12, 3, 10000)],  # behind the watermark, its window still open
+        [(7, 40, 40, 5)],
+        [(8, 41, 41, 6)],
+        [(9, 42, 4, 100000)],  # its window has closed
+    ]
+    start = _feed_files(str(tmp_path / "inbox"), batches)
+    out = jobs.event_time_window_stream(spark, sf001, work_dir=str(tmp_path / "work"), run=RUN, source=str(tmp_path / "inbox"))
+    at = F.unix_seconds("window_start") - int(start.timestamp())
+    assert {r[0]: (r[1], r[2]) for r in out.select(at, "tem_sum", "readings").collect()} == {
+        0: (10111, 4), 10: (1000, 1), 40: (11, 2), far: (7, 1)
+    }
+
+
+def test_unbounded_job_runs_until_its_time_is_over(spark, sf001, tmp_path):
+    _feed_files(str(tmp_path / "inbox"), [[(1, 1, 1, 1)], [(2, 2, 2, 10)]])
+    run = RunOptions(bounded=False, interval="1 second", max_files_per_trigger=1, timeout_seconds=15)
+    out = jobs.sensor_feed_landing(spark, sf001, work_dir=str(tmp_path / "work"), run=run, source=str(tmp_path / "inbox"))
+    assert sorted(r.seq for r in out.collect()) == [1, 2]
+    assert not spark.streams.active
 
 
 @pytest.mark.parametrize(
@@ -174,6 +214,34 @@ def test_jdbc_batch_applied_twice_is_harmless(spark, sf001, tmp_path):
     assert once == rows_of(replica.upsert(events).drop("last_seq"))
 
 
+def test_jdbc_keeps_newer_changes(spark, sf001):
+    from tidewater.operators.cdc.tables import METEO_WEATHER
+    from tidewater.streaming import jdbc
+
+    url = f"jdbc:derby:memory:late_{os.getpid()};create=true"
+    target = jdbc.JdbcTarget(url=url, table="weather_late", staging="weather_late_staging", spec=METEO_WEATHER)
+    events = cdc._weather_events(spark, sf001).persist()
+    jdbc.apply_batch(spark, target, events)
+    last = rows_of(jdbc.read_target(spark, target))
+    middle = events.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    # Old inserts, updates and deletes come again after all later changes.
+    jdbc.apply_batch(spark, target, events.where(F.col("seq") <= middle))
+    assert rows_of(jdbc.read_target(spark, target)) == last == rows_of(replica.upsert(events).drop("last_seq"))
+    events.unpersist()
+
+
+def test_mysql_statement_compares_positions_before_it_sets_them():
+    from tidewater.operators.cdc.tables import METEO_WEATHER
+    from tidewater.streaming import jdbc
+
+    target = jdbc.JdbcTarget(url="jdbc:mysql://db/meteo", table="weather", staging="staged", spec=METEO_WEATHER)
+    sql = jdbc.merge_statement(target)
+    assert sql.startswith("INSERT INTO weather (`id`, ") and " FROM staged s ON DUPLICATE KEY UPDATE " in sql
+    newer = "s.`_seq` > weather.`_seq` OR (s.`_seq` = weather.`_seq` AND s.`_sub` >= weather.`_sub`)"
+    assert f"weather.`note` = IF({newer}, s.`note`, weather.`note`)" in sql
+    assert sql.endswith(f"weather.`_sub` = IF({newer}, s.`_sub`, weather.`_sub`), weather.`_seq` = IF({newer}, s.`_seq`, weather.`_seq`)")
+
+
 def test_sql_export_job(spark, sf001, tmp_path):
     work = str(tmp_path / "export")
     out = jobs.sql_export_job(spark, sf001, work_dir=work)

@@ -2,12 +2,15 @@
 and returns its main result read back from what it wrote.
 
 Streaming jobs take ``RunOptions``; the default is a bounded run that drains
-the input and stops. Running a job again with the same ``work_dir`` resumes
-from its checkpoints.
+the input and stops. With ``bounded=False`` a job goes on, and returns its result
+once it is stopped (``spark.streams.active`` lists its queries) or its time is
+over. Running a job again with the same ``work_dir`` resumes from its checkpoints.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,9 +111,12 @@ def change_feed_landing(
 # ---------------------------------------------------------------- sensor streams
 
 
-def _window_stream(spark, source, work, run, time_col, delay, timed) -> DataFrame:
+def _window_stream(spark, source, work, run, delay, timed) -> DataFrame:
     feed = sensor_streams.feed_stream(spark, source, run)
-    sums = sensor_streams.window_sum_stream(feed, time_col, delay, timed=timed)
+    if timed:
+        sums = sensor_streams.event_window_sum_stream(feed, delay)
+    else:
+        sums = sensor_streams.window_sum_stream(feed, delay)
     query = sensor_streams.start_file_sink(sums, f"{work}/windows", f"{work}/checkpoint", run)
     await_query(query, run)
     closed = spark.read.schema(sensor_streams.WINDOW_SCHEMA).parquet(f"{work}/windows")
@@ -128,7 +134,7 @@ def processing_time_window_stream(
     """
     work = _work(spark, "arrival-windows", work_dir)
     source = source or table_path(tables_dir, "sensor_feed")
-    out = _window_stream(spark, source, work, run, "arrived_at", "0 seconds", timed=False)
+    out = _window_stream(spark, source, work, run, "0 seconds", timed=False)
     return out.select("name", "window_start", "window_end", "tem_sum")
 
 
@@ -137,13 +143,16 @@ def event_time_window_stream(
 ) -> DataFrame:
     """Event-time window sums per sensor with 3 seconds of allowed disorder.
 
-    Windows are emitted when the watermark passes their end; rows behind the
-    watermark are dropped. The newest windows are flushed at the end of a
-    bounded run.
+    Windows are emitted when the watermark passes their end; only readings that
+    come after that are dropped. The newest windows are flushed at the end of a
+    bounded run. The parts of windows ahead of their arrival are added up.
     """
     work = _work(spark, "event-windows", work_dir)
     source = source or table_path(tables_dir, "sensor_feed")
-    return _window_stream(spark, source, work, run, "event_ts", "3 seconds", timed=True)
+    parts = _window_stream(spark, source, work, run, "3 seconds", timed=True)
+    return parts.groupBy("name", "window_start", "window_end").agg(
+        F.sum("tem_sum").alias("tem_sum"), F.sum("readings").alias("readings")
+    )
 
 
 def count_window_stream(
@@ -192,7 +201,7 @@ def sensor_window_sum_job(
     source = source or table_path(tables_dir, "sensor_feed")
     feed = sensor_streams.feed_stream(spark, source, run)
     quarantine = _quarantine(spark, feed, False, f"{work}/rejects", f"{work}/checkpoint-rejects", run)
-    sums = sensor_streams.window_sum_stream(feed, "arrived_at", "0 seconds", timed=False)
+    sums = sensor_streams.window_sum_stream(feed, "0 seconds")
 
     def emit(df: DataFrame, batch_id: int) -> None:
         reported = windows.window_report(df.drop("readings")).select("name", "window_start", "window_end", "tem_sum", "report")
@@ -201,8 +210,7 @@ def sensor_window_sum_job(
 
     writer = sums.writeStream.outputMode("append").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(emit)
     query = with_trigger(writer, run).start()
-    await_query(query, run)
-    await_query(quarantine, run)
+    await_query(query, run, quarantine)
     schema = "name string, window_start timestamp, window_end timestamp, tem_sum long, report string"
     closed = read_batches(spark, f"{work}/windows", schema).drop("batch_id")
     still_open = windows.window_report(sensor_streams.open_windows(spark, f"{work}/checkpoint").drop("readings"))
@@ -241,9 +249,7 @@ def sensor_jump_alert_job(
         write_batch(df.select("alert"), f"{work}/alert_lines", batch_id, fmt="text")
 
     writer = alerts.writeStream.outputMode("append").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(emit)
-    await_query(with_trigger(writer, run).start(), run)
-    await_query(json_query, run)
-    await_query(quarantine, run)
+    await_query(with_trigger(writer, run).start(), run, json_query, quarantine)
     schema = "seq long, name string, hum int, previous int, alert string"
     return read_batches(spark, f"{work}/alerts", schema).drop("batch_id")
 
@@ -294,7 +300,7 @@ def onboard_new_tables(
     source = source or table_path(tables_dir, "change_feed")
     store = ReplicaStore(spark, f"{work}/replicas")
     initial = {METEO_WEATHER: read_table(spark, tables_dir, "weather_rows")}
-    replicate(spark, store, source, f"{work}/checkpoint", (METEO_WEATHER,), initial, run)
+    replicate(spark, store, source, f"{work}/checkpoint", (METEO_WEATHER,), initial, replace(run, bounded=True))
     new_tables = (METEO_STATION, ARCHIVE_WEATHER)
     log = spark.read.schema(CHANGE_FEED).parquet(source)
     onboard(store, log, (METEO_WEATHER, *new_tables))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 @dataclass(frozen=True)
 class RunOptions:
     """How a job runs: ``bounded`` drains the available input and stops
-    (``availableNow``); otherwise a processing-time trigger of ``interval``."""
+    (``availableNow``); otherwise it goes on with a processing-time trigger of
+    ``interval`` until it is stopped or ``timeout_seconds`` have passed."""
 
     bounded: bool = True
     interval: str = "3 seconds"
@@ -26,16 +28,31 @@ def with_trigger(writer: DataStreamWriter, run: RunOptions) -> DataStreamWriter:
     return writer.trigger(processingTime=run.interval)
 
 
-def await_query(query, run: RunOptions) -> None:
-    """Wait for a bounded query to finish; re-raise its failure."""
-    if run.bounded:
-        query.awaitTermination(run.timeout_seconds)
-        if query.isActive:
-            query.stop()
-            raise TimeoutError(f"streaming query {query.name or query.id} did not finish in time")
-    exc = query.exception()
-    if exc is not None:
-        raise exc
+def await_query(query: StreamingQuery, run: RunOptions, *others: StreamingQuery) -> None:
+    """Wait until the queries of a job end; re-raise the failure of any of them.
+
+    Bounded queries end with their input, and one that outlasts
+    ``timeout_seconds`` is an error. Other queries run until one of them is
+    stopped or fails, or until ``timeout_seconds`` have passed; all are stopped then.
+    """
+    queries = (query, *others)
+    end = None if run.timeout_seconds is None else time.monotonic() + run.timeout_seconds
+    try:
+        while any(q.isActive for q in queries) if run.bounded else all(q.isActive for q in queries):
+            if end is not None and time.monotonic() > end:
+                if run.bounded:
+                    raise TimeoutError(f"streaming query {query.name or query.id} did not finish in time")
+                break
+            next(q for q in queries if q.isActive).awaitTermination(0.2)
+            if any(q.exception() for q in queries):
+                break
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -135,24 +135,38 @@ def parsed_stream(feed: DataFrame, timed: bool, keep: tuple[str, ...] = ()) -> D
     return readings.split_fields(feed).where(ok).select(*cols)
 
 
-def window_sum_stream(
-    feed: DataFrame, time_col: str, delay: str, size: str = "10 seconds", timed: bool = False
-) -> DataFrame:
-    """Windowed tem sums per sensor over a feed stream, appended once each window closes.
+def _window_sums(rows: DataFrame, *parts: str) -> DataFrame:
+    return rows.groupBy("name", *parts).agg(F.sum(F.col("tem").cast("long")).alias("tem_sum"), F.count(F.lit(1)).alias("readings"))
+
+
+def window_sum_stream(feed: DataFrame, delay: str, size: str = "10 seconds") -> DataFrame:
+    """Tem sums per sensor and arrival window over a feed stream, appended once each window closes.
 
     Copies of a record (same seq) are dropped within the watermark; a copy
     arriving after the watermark passed it is late and dropped as well.
     """
-    keep = ("arrived_at",)
-    rows = parsed_stream(feed, timed=timed, keep=keep)
-    if time_col == "event_ts":
-        rows = readings.with_event_time(rows).where(F.col("event_ts").isNotNull())
-    rows = rows.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["seq"])
-    return (
-        rows.groupBy("name", F.window(time_col, size).alias("w"))
-        .agg(F.sum(F.col("tem").cast("long")).alias("tem_sum"), F.count(F.lit(1)).alias("readings"))
-        .select("name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tem_sum", "readings")
-    )
+    rows = drop_copies(parsed_stream(feed, timed=False, keep=("arrived_at",)), delay)
+    sums = _window_sums(rows.withColumn("window", F.window("arrived_at", size)), "window")
+    return sums.select("name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tem_sum", "readings")
+
+
+def event_window_sum_stream(feed: DataFrame, delay: str, size: str = "10 seconds") -> DataFrame:
+    """Tem sums per sensor and event-time window over a feed stream, appended once each window closes.
+
+    A reading counts as long as its window is open, even behind the watermark.
+    Copies (same seq) are dropped within their window. A clock that runs ahead
+    of the arrival by more than ``delay`` does not move the watermark: such
+    readings are closed by their arrival time, so one window of theirs can come
+    in several parts, and a copy that arrives in another window counts again.
+    """
+    rows = readings.with_event_time(parsed_stream(feed, timed=True, keep=("arrived_at",))).where("event_ts IS NOT NULL")
+    ahead = F.col("event_ts") > F.col("arrived_at") + F.expr(f"INTERVAL {delay}")
+    rows = rows.withColumn("counted", F.window("event_ts", size)).withColumn("clock", F.when(ahead, F.col("arrived_at")).otherwise(F.col("event_ts")))
+    rows = rows.withWatermark("clock", delay).withColumn("window", F.window("clock", size))
+    # Without a time column of their own, rows are late only once their window has closed.
+    rows = rows.select("seq", "name", "tem", "counted", "window").dropDuplicates(["seq", "window"])
+    sums = _window_sums(rows, "counted", "window")
+    return sums.select("name", F.col("counted.start").alias("window_start"), F.col("counted.end").alias("window_end"), "tem_sum", "readings")
 
 
 def start_file_sink(frame: DataFrame, out_dir: str, checkpoint: str, run: RunOptions, mode: str = "append"):
@@ -167,12 +181,13 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     state = open_aggregate_state(spark, checkpoint)
     if state is None:
         return spark.createDataFrame([], WINDOW_SCHEMA)
+    window = "counted" if "counted" in state.schema["key"].dataType.names else "window"
     # The aggregation buffer holds the sum and the count, in aggregate order.
     sum_field, count_field = [f.name for f in state.schema["value"].dataType.fields][:2]
     return state.select(
         F.col("key.name").alias("name"),
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
+        F.col(f"key.{window}.start").alias("window_start"),
+        F.col(f"key.{window}.end").alias("window_end"),
         F.col("value").getField(sum_field).cast("long").alias("tem_sum"),
         F.col("value").getField(count_field).cast("long").alias("readings"),
     )
