@@ -78,7 +78,7 @@ def test_quote_doubles_quotes_and_backslashes(spark):
 def test_replicas_fixture(spark, fixture_feed, buckets):
     events = replica.events_from_changes(_split(fixture_feed), DEMO)
     upsert = {r.id: (r.city, r.tem) for r in replica.upsert(events).collect()}
-    strict = {r.id: (r.city, r.tem) for r in replica.strict(events, piece_rows=buckets, support=0.01).collect()}
+    strict = {r.id: (r.city, r.tem) for r in replica.strict(events, piece_rows=buckets).collect()}
     assert upsert == {2: ("Xi'an", 9), 3: ("Lima", 20), 9: ("Rome", 2)}
     assert strict == {2: ("Xi'an", 9), 3: ("Oslo", 6)}
 
@@ -201,10 +201,10 @@ def test_replicas_match_sequential_replay(spark, log_case):
 
 def test_strict_replay_does_not_depend_on_hot_key_split(spark, sf001):
     events = cdc._weather_events(spark, sf001)
-    base = rows_of(replica.strict(events, piece_rows=10**12, support=0.99))
-    assert rows_of(replica.strict(events, piece_rows=5, support=0.001)) == base
-    hist = rows_of(replica.history(events, piece_rows=10**12, support=0.99).drop("image"))
-    assert rows_of(replica.history(events, piece_rows=5, support=0.001).drop("image")) == hist
+    base = rows_of(replica.strict(events, piece_rows=10**12))
+    assert rows_of(replica.strict(events, piece_rows=5)) == base
+    hist = rows_of(replica.history(events, piece_rows=10**12).drop("image"))
+    assert rows_of(replica.history(events, piece_rows=5).drop("image")) == hist
 
 
 def test_diff_history_and_compaction(spark, log_case):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.conftest import rows_of, sql_rows
+from tidewater.functions.temporal import format_utc
 from tidewater.operators import alerts, readings, windows
 from tidewater.plans import sensors
 
@@ -41,7 +42,7 @@ def _feed(spark, lines):
 
 
 def test_jump_alerts_fixture(spark, fixture_readings):
-    got = alerts.jump_alerts(fixture_readings, piece_rows=3, support=0.01).orderBy("seq").collect()
+    got = alerts.jump_alerts(fixture_readings, piece_rows=3).orderBy("seq").collect()
     assert [(r.seq, r.previous) for r in got] == [(2, 0), (4, 15), (6, 26), (7, 35), (8, 10)]
 
 
@@ -52,7 +53,7 @@ def test_event_time_window_fixture(spark, fixture_readings):
 
 
 def test_count_window_fixture(spark, fixture_readings):
-    got = windows.count_window_sums(fixture_readings, piece_rows=2, support=0.01).collect()
+    got = windows.count_window_sums(fixture_readings, piece_rows=2).collect()
     assert [(r.name, r.n, r.seq, r.tem_sum) for r in got] == [("s1", 5, 8, 69)]
 
 
@@ -138,14 +139,13 @@ def test_sensor_queries_match_reference_sql(spark, sf001, query, sql):
     assert rows_of(query(spark, sf001)) == sql_rows(sf001, sql)
 
 
-@pytest.mark.parametrize("support", [0.5, 0.01])
-def test_sequential_operators_do_not_depend_on_hot_key_split(spark, sf001, support):
+def test_sequential_operators_do_not_depend_on_hot_key_split(spark, sf001):
     timed = sensors.parse_timed_readings(spark, sf001)
-    base = rows_of(alerts.jump_alerts(timed, piece_rows=10**12, support=0.99).select("seq", "previous"))
-    assert rows_of(alerts.jump_alerts(timed, piece_rows=5, support=support).select("seq", "previous")) == base
+    base = rows_of(alerts.jump_alerts(timed, piece_rows=10**12).select("seq", "previous"))
+    assert rows_of(alerts.jump_alerts(timed, piece_rows=5).select("seq", "previous")) == base
     untimed = sensors.parse_readings(spark, sf001)
-    base = rows_of(windows.count_window_sums(untimed, piece_rows=10**12, support=0.99))
-    assert rows_of(windows.count_window_sums(untimed, piece_rows=5, support=support)) == base
+    base = rows_of(windows.count_window_sums(untimed, piece_rows=10**12))
+    assert rows_of(windows.count_window_sums(untimed, piece_rows=5)) == base
 
 
 def test_window_stats_agree_with_window_sums(spark, sf001):
@@ -198,3 +198,14 @@ def test_event_time_out_of_range_is_null(spark):
     df = spark.createDataFrame([(1, "s", 1, 1, 1000), (2, "s", 1, 1, 10**17)], "seq long, name string, tem int, hum int, time_ms long")
     got = {r.seq: r.event_ts for r in readings.with_event_time(df).collect()}
     assert got[1] is not None and got[2] is None
+
+
+def test_report_text_keeps_hours_that_the_session_zone_lacks(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Oslo")
+    try:
+        # 2026-03-29 02:30:05.25 UTC; Oslo's clocks went from 02:00 to 03:00 that day.
+        row = spark.range(1).select(format_utc(F.timestamp_millis(F.lit(1774751405250)), "yyyy-MM-dd'T'HH:mm:ss.SSS dd/MM")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == "2026-03-29T02:30:05.250 29/03"

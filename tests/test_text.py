@@ -33,7 +33,7 @@ def test_word_count_fixture(spark):
     tokens = text.tokenize(lines)
     totals = {r.word: r["count"] for r in text.word_totals(tokens).collect()}
     assert totals == {"hello": 3, "world": 2, "flink": 2}
-    running = text.running_totals(tokens, piece_rows=3, support=0.01).orderBy("line_id", "pos").collect()
+    running = text.running_totals(tokens, piece_rows=3).orderBy("line_id", "pos").collect()
     assert [(r.word, r.running_count) for r in running] == [
         ("hello", 1), ("world", 1), ("hello", 2), ("flink", 1), ("flink", 2), ("hello", 3), ("world", 2)
     ]
@@ -50,8 +50,8 @@ def test_totals_and_running_totals_match_brute_force(spark, request, which):
 
 def test_running_totals_do_not_depend_on_hot_key_split(spark, sf001):
     tokens = text_plans.tokenize_lines(spark, sf001)
-    unsplit = rows_of(text.running_totals(tokens, piece_rows=10**12, support=0.5))
-    split = rows_of(text.running_totals(tokens, piece_rows=5, support=0.001))
+    unsplit = rows_of(text.running_totals(tokens, piece_rows=10**12))
+    split = rows_of(text.running_totals(tokens, piece_rows=5))
     assert unsplit == split
 
 

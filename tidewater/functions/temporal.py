@@ -7,6 +7,9 @@ zone is.
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,9 +38,22 @@ def utc_wall_clock(ts: Column, offset_seconds: int = 0) -> Column:
     return ntz_from_micros(micros)
 
 
+def format_wall_clock(ntz: Column, pattern: str) -> Column:
+    """Format a zone-less timestamp with ``pattern``.
+
+    ``date_format`` places it in the session zone first, where an hour may be
+    missing. So dates are formatted as such, and times on a day without a clock change.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ntz)
+    clock = F.make_timestamp_ntz(F.lit(2000), F.lit(1), F.lit(1), F.hour(ntz), F.minute(ntz), seconds)
+    fields = re.finditer(r"'(?:[^']|'')*'|([A-Za-z])\1*|[^A-Za-z']+", pattern)
+    parts = groupby(fields, key=lambda field: (field[1] or "y") in "aBhHkKmsSnNA")
+    return F.concat(*[F.date_format(clock if timed else ntz.cast("date"), "".join(f[0] for f in part)) for timed, part in parts])
+
+
 def format_utc(ts: Column, pattern: str, offset_seconds: int = 0) -> Column:
     """Format an instant with ``pattern`` in UTC, or at a fixed offset from it."""
-    return F.date_format(utc_wall_clock(ts, offset_seconds), pattern)
+    return format_wall_clock(utc_wall_clock(ts, offset_seconds), pattern)
 
 
 def instant_from_millis(millis: Column) -> Column:

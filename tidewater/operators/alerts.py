@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import utc_day
 from tidewater.operators import sequential
-from tidewater.operators.sequential import HotKeys
 
 # The alert line of the sensor job: key label, six spaces, level label.
 ALERT_KEY_LABEL = "当前key:"
@@ -32,8 +31,6 @@ def with_previous(
     initial: int = 0,
     piece_rows: int | None = None,
     dedupe: bool = True,
-    hot: HotKeys = None,
-    support: float | None = None,
 ) -> DataFrame:
     """Add ``previous``: the key's preceding ``value_col`` in ``order``, ``initial`` for the first.
 
@@ -43,7 +40,7 @@ def with_previous(
     """
     order = list(order)
     base, layout = sequential.partition_for_scan(
-        readings, [key], order[0], dedupe=order if dedupe else None, hot=hot, support=support, piece_rows=piece_rows
+        readings, [key], order[0], dedupe=order if dedupe else None, piece_rows=piece_rows
     )
     out = sequential.carried(base, layout, order, {"previous": F.col(value_col)})
     previous = F.coalesce(F.col("previous"), F.lit(initial)).cast(readings.schema[value_col].dataType)
@@ -58,8 +55,6 @@ def jump_alerts(
     piece_rows: int | None = None,
     dedupe: bool = True,
     order: Sequence[str] = ("seq",),
-    hot: HotKeys = None,
-    support: float | None = None,
 ) -> DataFrame:
     """Readings whose ``value_col`` differs from the previous one by more than ``threshold``.
 
@@ -67,7 +62,7 @@ def jump_alerts(
     absolute difference).
     """
     withprev = with_previous(
-        readings, value_col, order=order, initial=initial, piece_rows=piece_rows, dedupe=dedupe, hot=hot, support=support
+        readings, value_col, order=order, initial=initial, piece_rows=piece_rows, dedupe=dedupe
     )
     step = F.abs(F.col(value_col).cast("long") - F.col("previous").cast("long"))
     return withprev.withColumn("step", step).where(F.col("step") > threshold)

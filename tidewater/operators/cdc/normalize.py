@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.temporal import MICROS_PER_DAY, format_utc, ntz_from_micros, ntz_from_millis
+from tidewater.functions.temporal import MICROS_PER_DAY, format_utc, format_wall_clock, ntz_from_micros, ntz_from_millis
 from tidewater.operators.cdc.tables import DATE, DATETIME, STRING, TIME, TIMESTAMP, CaptureTable
 
 LONG_MAX = 9223372036854775807
@@ -59,7 +59,7 @@ def format_time(micros: Column, fmt: TemporalFormats = DEFAULT_FORMATS) -> Colum
 
 def format_datetime(ntz: Column, fmt: TemporalFormats = DEFAULT_FORMATS) -> Column:
     """A zone-less wall clock, fractions truncated, no zone shift."""
-    return F.date_format(ntz, fmt.datetime)
+    return format_wall_clock(ntz, fmt.datetime)
 
 
 def format_timestamp(instant: Column, fmt: TemporalFormats = DEFAULT_FORMATS) -> Column:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import sequential
-from tidewater.operators.sequential import HotKeys
 from tidewater.operators.cdc import changelog
 from tidewater.operators.cdc.normalize import empty_to_null, typed_image
 from tidewater.operators.cdc.tables import CaptureTable
@@ -95,17 +94,13 @@ def upsert(events: DataFrame, keys: tuple[str, ...] = ("id",), empty_as_null: bo
 def strict_applied(
     events: DataFrame,
     piece_rows: int | None = None,
-    bounds: tuple[int, int] | None = None,
-    hot: HotKeys = None,
-    support: float | None = None,
 ) -> DataFrame:
     """Events with ``applied``: whether each takes effect on a keyed target table.
 
-    Copies of an event (same id, seq and sub) count once. ``bounds`` are the
-    seq range used for order buckets (computed from ``events`` when omitted).
+    Copies of an event (same id, seq and sub) count once.
     """
     base, layout = sequential.partition_for_scan(
-        events, ["id"], "seq", dedupe=["seq", "sub"], bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
+        events, ["id"], "seq", dedupe=["seq", "sub"], piece_rows=piece_rows
     )
     is_ins = F.col("op").isin(*INSERT_OPS).cast("int")
     counted = sequential.running_sums(base, layout, ["seq", "sub"], {"_ins": is_ins})
@@ -121,12 +116,9 @@ def strict(
     events: DataFrame,
     piece_rows: int | None = None,
     empty_as_null: bool = True,
-    bounds: tuple[int, int] | None = None,
-    hot: HotKeys = None,
-    support: float | None = None,
 ) -> DataFrame:
     """The replica a keyed target database holds after executing every event in order."""
-    applied = strict_applied(events, piece_rows, bounds, hot, support).where("applied")
+    applied = strict_applied(events, piece_rows).where("applied")
     winner = F.max_by(F.struct("op", "seq", "image"), F.struct("seq", "sub"))
     latest = applied.groupBy("id").agg(winner.alias("_w")).where(F.col("_w.op") != "d")
     return _finish(latest, ("id",), _image_columns(events), empty_as_null)
@@ -135,14 +127,11 @@ def strict(
 def history(
     events: DataFrame,
     piece_rows: int | None = None,
-    bounds: tuple[int, int] | None = None,
-    hot: HotKeys = None,
-    support: float | None = None,
 ) -> DataFrame:
     """Versions of every row: each insert or update opens a version that the key's next
     event closes. Columns: ``id, from_seq, to_seq, deleted`` and the image."""
     base, layout = sequential.partition_for_scan(
-        events, ["id"], "seq", dedupe=["seq", "sub"], bounds=bounds, hot=hot, support=support, piece_rows=piece_rows
+        events, ["id"], "seq", dedupe=["seq", "sub"], piece_rows=piece_rows
     )
     nxt = sequential.carried(base, layout, ["seq", "sub"], {"_next": F.struct("seq", "op")}, direction="next")
     return nxt.where(F.col("op") != "d").select(

@@ -5,20 +5,15 @@ by a sequence column. ``Window.partitionBy(key)`` sends every row of a key to
 one task, so a key holding a third of the rows becomes a third of the job on
 one core. These helpers split only the *hot* keys:
 
-1. ``with_order_bucket`` leaves small frames alone (Catalyst's size
-   estimate, no job). For larger ones it finds candidate hot keys with
-   ``DataFrame.stat.freqItems`` (one pass, bounded memory, no false
-   negatives, at most ``1/support`` values), counts them exactly, and gives
-   each row of a key that exceeds one task's worth an *order bucket*: one of
-   ``rows / piece`` equal-width ranges of its sequence column. Other keys
-   keep bucket 0.
+1. ``with_order_bucket`` counts the rows of every key and gives each row of a
+   key with more than ``PIECE_ROWS`` an *order bucket*: one of ``rows / piece``
+   equal-width ranges of its sequence column. Other keys keep bucket 0.
 2. Windows run per (key, bucket), so a hot key is spread over many tasks.
 3. The bucket boundaries are fixed up from a per-(hot key, bucket) summary:
    running sums add the totals of the key's earlier buckets, carried values
    take the last (or first) non-null value of the neighbouring buckets. The
-   summary has one row per piece, at most ``rows / piece + hot keys``, a
-   bound known before the job runs, so it is broadcast to the rows instead
-   of shuffling them again.
+   summary has one row per piece and joins the rows where the windows left
+   them, so they are not shuffled again.
 
 The result equals the single-window form; the choice of hot keys only affects
 how the work is spread.
@@ -26,8 +21,7 @@ how the work is spread.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,19 +29,13 @@ from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
 HOT = "_hot_key"
-# Candidate hot keys: a list, or a callable that finds them only when needed.
-HotKeys = Sequence | Callable[[], Sequence] | None
 _WIDTH = "_bucket_width"
 
-# A key is split when its rows exceed what one task should hold: the plan's
-# estimated size per piece (bytes), and the whole frame must be larger than
-# SPLIT_MIN_BYTES before any key is looked at.
-PIECE_BYTES = 128 * 1024 * 1024
-SPLIT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+# Rows of one key that a single task scans; a key with more is split.
+PIECE_ROWS = 1_000_000
+# At most so many keys are split, the largest first: their widths (a few MB) are
+# broadcast. Any other key then holds less than a hundred thousandth of the rows.
+MAX_HOT_KEYS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -56,50 +44,6 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(size) if isinstance(size, int) else int(size.toString())
 
 
-def hot_values(df: DataFrame, key: str, support: float | None = None) -> list:
-    """Values of ``key`` that may each hold more than ``support`` of the rows.
-
-    ``freqItems`` returns every value above the support (and possibly some
-    below it), never more than ``1/support`` values. The default support is
-    half a shuffle partition's share of the rows.
-    """
-    support = support or max(1e-4, min(0.5, 1.0 / (2 * _partitions(df))))
-    found = df.select(key).stat.freqItems([key], support).first()
-    return [v for v in (found[0] if found else []) if v is not None]
-
-
-def split_plan(
-    df: DataFrame,
-    key: str,
-    hot: HotKeys = None,
-    support: float | None = None,
-    piece_rows: int | None = None,
-) -> dict:
-    """Pieces per hot key: ``{value: pieces}`` for keys whose rows exceed one piece.
-
-    Frames estimated under ``SPLIT_MIN_BYTES`` are not split unless
-    ``piece_rows`` is given. Candidates come from ``hot`` (a list, or a
-    callable run only when needed) or ``hot_values``; one aggregate counts their
-    rows and the total exactly (at most ``len(candidates) + 1`` rows reach the
-    driver). Without ``piece_rows`` a piece is ``PIECE_BYTES`` of the frame's
-    estimated size. The pieces sum to at most rows / piece_rows + candidates.
-    """
-    if piece_rows is None and estimated_bytes(df) < SPLIT_MIN_BYTES:
-        return {}
-    if callable(hot):
-        hot = hot()
-    candidates = list(hot) if hot is not None else hot_values(df, key, support)
-    if not candidates:
-        return {}
-    tagged = F.when(F.col(key).isin(candidates), F.col(key))
-    counts = df.groupBy(tagged.alias("_k")).count().collect()
-    total = sum(r["count"] for r in counts)
-    if piece_rows is None:
-        per_row = max(1.0, estimated_bytes(df) / max(total, 1))
-        piece_rows = max(1, int(PIECE_BYTES / per_row))
-    return {r["_k"]: math.ceil(r["count"] / piece_rows) for r in counts if r["_k"] is not None and r["count"] > piece_rows}
-
-
 @dataclass
 class Layout:
     """How rows of an ordered scan are partitioned: by key, or by key and order bucket.
@@ -120,42 +64,25 @@ class Layout:
         return [*self.keys, BUCKET] if self.split else list(self.keys)
 
 
-def with_order_bucket(
-    df: DataFrame,
-    order_col: str,
-    key: str,
-    bounds: tuple[int, int] | None = None,
-    hot: HotKeys = None,
-    support: float | None = None,
-    piece_rows: int | None = None,
-) -> tuple[DataFrame, bool]:
-    """Add ``_order_bucket`` and ``_hot_key`` when some key needs splitting.
-
-    Rows of a hot key get the range of ``order_col`` they fall in, split into
-    as many equal-width pieces as the key needs; other rows get bucket 0.
-    Buckets are monotone in the order column, so ordering a key by (bucket,
-    order) equals ordering it by order. The per-key widths reach the rows
-    through a broadcast of one row per hot key. The order range comes from
-    one min/max aggregate, or from ``bounds``. Returns the frame and whether
-    any key was split (when not, the frame comes back unchanged).
+def with_order_bucket(df: DataFrame, order_col: str, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Add ``_order_bucket`` and ``_hot_key``.
+
+    Rows of a key with more than ``piece_rows`` rows get the range of
+    ``order_col`` they fall in, out of as many equal-width ranges as the key
+    needs; other rows get bucket 0. Buckets are monotone in the order column, so
+    ordering a key by (bucket, order) equals ordering it by order.
     """
-    pieces = split_plan(df, key, hot, support, piece_rows)
-    if not pieces:
-        return df, False
-    lo, hi = bounds if bounds is not None else df.agg(F.min(order_col), F.max(order_col)).first()
-    span = hi - lo + 1
-    key_type = df.schema[key].dataType.simpleString()
-    widths = df.sparkSession.createDataFrame(
-        [(k, max(1, math.ceil(span / n))) for k, n in pieces.items()], f"{key} {key_type}, {_WIDTH} long"
-    )
-    joined = df.join(F.broadcast(widths), on=key, how="left")
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.col(_WIDTH)).cast("long")
-    out = (
+    low, high = F.min(order_col).alias("_low"), F.max(order_col).alias("_high")
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), low, high).where(F.col("_rows") > piece_rows)
+    largest = counted.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
+    width = F.ceil((F.col("_high") - F.col("_low") + 1) / F.ceil(F.col("_rows") / piece_rows))
+    joined = df.join(F.broadcast(largest.select(key, "_low", width.alias(_WIDTH))), on=key, how="left")
+    bucket = F.floor((F.col(order_col) - F.col("_low")) / F.col(_WIDTH))
+    return (
         joined.withColumn(HOT, F.col(_WIDTH).isNotNull())
-        .withColumn(BUCKET, F.when(F.col(HOT), bucket).otherwise(F.lit(0).cast("long")))
-        .drop(_WIDTH)
+        .withColumn(BUCKET, F.coalesce(bucket, F.lit(0)).cast("long"))
+        .drop("_low", _WIDTH)
     )
-    return out, True
 
 
 def partition_for_scan(
@@ -163,17 +90,15 @@ def partition_for_scan(
     keys: Sequence[str],
     order_col: str,
     dedupe: Sequence[str] | None = None,
-    bounds: tuple[int, int] | None = None,
-    hot: HotKeys = None,
-    support: float | None = None,
     piece_rows: int | None = None,
 ) -> tuple[DataFrame, Layout]:
-    """Bucket hot keys if needed, hash-partition once by the scan's partition
+    """Bucket hot keys (of scans with a single key column), hash-partition once by the scan's partition
     columns, and drop rows repeating the ``dedupe`` columns inside that same
     partitioning. The windows of ``running_sums`` and ``carried`` then need no
     further shuffle of the rows."""
     keys = tuple(keys)
-    bucketed, split = with_order_bucket(df, order_col, keys[0], bounds, hot, support, piece_rows) if len(keys) == 1 else (df, False)
+    split = len(keys) == 1
+    bucketed = with_order_bucket(df, order_col, keys[0], piece_rows or PIECE_ROWS) if split else df
     layout = Layout(keys, split, bucketed if split else None, bool(dedupe))
     out = bucketed.repartition(*layout.part)
     if dedupe:
@@ -202,10 +127,10 @@ def _any_hot() -> Column:
 def _fix_up(local: DataFrame, summary: DataFrame, part: list[str]) -> DataFrame:
     """Attach the per-(hot key, bucket) summary to the rows.
 
-    The summary holds one row per piece of a hot key, so it is broadcast;
-    rows of cold keys find no match and keep their local values.
+    The summary holds one row per piece of a hot key; rows of cold keys find
+    no match and keep their local values.
     """
-    return local.join(F.broadcast(summary), on=part, how="left")
+    return local.join(summary, on=part, how="left")
 
 
 def running_sums(df: DataFrame, layout: Layout, order: Sequence[str], sums: dict[str, Column]) -> DataFrame:

@@ -34,7 +34,6 @@ def running_totals(
     tokens: DataFrame,
     order: Sequence[str] = ("line_id", "pos"),
     piece_rows: int | None = None,
-    support: float | None = None,
 ) -> DataFrame:
     """For every token, how many tokens equal to it occur at or before it in ``order``.
 
@@ -43,7 +42,7 @@ def running_totals(
     """
     order = list(order)
     base, layout = sequential.partition_for_scan(
-        tokens.select(*order, "word"), ["word"], order[0], support=support, piece_rows=piece_rows
+        tokens.select(*order, "word"), ["word"], order[0], piece_rows=piece_rows
     )
     out = sequential.running_sums(base, layout, order, {"running_count": F.lit(1)})
     return out.select(*order, "word", "running_count")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import format_utc
 from tidewater.operators import sequential
-from tidewater.operators.sequential import HotKeys
 
 WINDOW_TEXT_PATTERN = "yyyy-MM-dd,HH:mm:ss"
 # The window report line of the sensor job: start label, end label, result label.
@@ -92,8 +91,6 @@ def count_window_sums(
     size: int = 3,
     slide: int = 5,
     piece_rows: int | None = None,
-    hot: HotKeys = None,
-    support: float | None = None,
 ) -> DataFrame:
     """Count windows per sensor in ``seq`` order: at every ``slide``-th reading,
     the 64-bit sum of ``tem`` over the last ``size`` readings.
@@ -106,7 +103,7 @@ def count_window_sums(
     if not 0 < size <= slide:
         raise ValueError("count windows need 0 < size <= slide")
     base, layout = sequential.partition_for_scan(
-        readings.select("seq", "name", "tem"), ["name"], "seq", hot=hot, support=support, piece_rows=piece_rows
+        readings.select("seq", "name", "tem"), ["name"], "seq", piece_rows=piece_rows
     )
     ranked = sequential.running_sums(base, layout, ["seq"], {"n": F.lit(1)})
     # Readings n with (n mod slide) among the last `size` positions of a slide.

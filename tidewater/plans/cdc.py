@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import floor_instant
-from tidewater.operators import sequential
 from tidewater.operators.cdc import changelog, export, normalize, replica
 from tidewater.operators.cdc.tables import CAPTURED, METEO_WEATHER, CaptureTable
 from tidewater.sources.tables import read_table
@@ -123,19 +122,6 @@ def _weather_events(spark: SparkSession, tables_dir: str, table: CaptureTable =
     )
 
 
-def _seq_bounds(spark: SparkSession, tables_dir: str) -> tuple[int, int]:
-    """Seq range of the log and the snapshot (seq 0), from the raw seq column alone."""
-    lo, hi = _raw_feed(spark, tables_dir).agg(F.min("seq"), F.max("seq")).first()
-    return (min(0, lo if lo is not None else 0), max(0, hi if hi is not None else 0))
-
-
-def _hot_ids(spark: SparkSession, tables_dir: str) -> list:
-    """Row ids that may hold a large share of the log, judged by the record keys
-    (no payload parsing). Only used to spread work."""
-    ids = _raw_feed(spark, tables_dir).select(F.get_json_object("msg_key", "$.id").try_cast("long").alias("id"))
-    return sequential.hot_values(ids, "id")
-
-
 def snapshot_then_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot followed by every split change of meteo.weather."""
     return _weather_events(spark, tables_dir).select("seq", "sub", "op", "id", "from_snapshot")
@@ -168,7 +154,7 @@ def apply_changes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_changes_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather replica a keyed target database holds after every statement."""
     events = _weather_events(spark, tables_dir)
-    return replica.strict(events, bounds=_seq_bounds(spark, tables_dir), hot=lambda: _hot_ids(spark, tables_dir))
+    return replica.strict(events)
 
 
 def compact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +166,7 @@ def compact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replica_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every weather row."""
     events = _weather_events(spark, tables_dir)
-    versions = replica.history(events, bounds=_seq_bounds(spark, tables_dir), hot=lambda: _hot_ids(spark, tables_dir))
+    versions = replica.history(events)
     return versions.select(
         "id", "from_seq", "to_seq", "deleted", F.nullif(F.col("image.city"), F.lit("")).alias("city"), F.col("image.hum").alias("hum")
     )
@@ -196,7 +182,7 @@ def replica_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
 def replica_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where the upsert and the strict replica disagree."""
     events = _weather_events(spark, tables_dir)
-    strict = replica.strict(events, bounds=_seq_bounds(spark, tables_dir), hot=lambda: _hot_ids(spark, tables_dir))
+    strict = replica.strict(events)
     return replica.diff(replica.upsert(events), strict)
 
 
