@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.conftest import rows_of, sql_rows
+from tidewater.functions.temporal import instant_of_wall_clock
 from tidewater.operators.cdc import changelog, export, normalize, replica
 from tidewater.operators.cdc.tables import NUMERIC, STRING, CaptureTable, ColumnSpec
-from tidewater.plans import cdc
+from tidewater.plans import cdc, jobs
 
 DEMO = CaptureTable(
     "demo",
@@ -323,3 +324,67 @@ def test_topic_queries_do_not_read_payloads(spark, sf001):
     for query in (cdc.capture_filter, cdc.route_changes):
         plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema" in plan and "payload" not in plan
+
+
+def test_column_change_audit(spark, log_case):
+    tables, dec, _ = log_case
+
+    def texts(payload, image):
+        """The image's values as text, numbers as written."""
+        values = json.loads(payload, parse_float=str, parse_int=str)[image]
+        return {k: str(v).lower() if isinstance(v, bool) else v for k, v in values.items()}
+
+    expected = set()
+    for seq, r in dec.items():
+        if r["reason"] is None and r["op"] == "u":
+            before, after = texts(r["payload"], "before"), texts(r["payload"], "after")
+            for field in before.keys() | after.keys():
+                old, new = before.get(field), after.get(field)
+                if old != new:
+                    expected.add((seq, r["database"], r["table_name"], r["key_id"], field, old, new))
+    got = cdc.column_change_audit(spark, tables).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_merge_statements(spark, log_case, tmp_path):
+    tables, dec, _ = log_case
+    expected = {}
+    for r in bf.split_changes(dec):
+        table = f"{r['database']}.{r['table_name']}"
+        if r["op"] == "d":
+            statement = f"delete from {table} where id={r['id']};"
+        else:
+            sets = ",".join(f"{c}=values({c})" for c in r["image"])
+            statement = bf.statement(dict(r, op="c")).removesuffix(";") + f" on duplicate key update {sets};"
+        expected[r["database"], r["table_name"], r["id"]] = (r["seq"], statement)
+    got = jobs.mysql_merge_export_job(spark, tables, work_dir=str(tmp_path)).collect()
+    assert {(r.database, r.table_name, r.id): (r.last_seq, r.statement) for r in got} == expected
+    assert spark.read.text(f"{tmp_path}/sql").count() == len(expected)
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Europe/Oslo", "Asia/Shanghai"])
+def test_instants_of_a_server_zone(spark, session_zone):
+    cases = [
+        ("2026-01-02 03:00:00.25", "Asia/Shanghai", "2026-01-01 19:00:00.25"),
+        ("1988-07-01 12:00:00", "Asia/Shanghai", "1988-07-01 03:00:00"),
+        ("2026-03-29 02:30:00", "Europe/Oslo", "2026-03-29 01:30:00"),  # skipped: 03:30
+        ("2026-10-25 02:30:00", "Europe/Oslo", "2026-10-25 00:30:00"),  # occurred twice
+        ("2026-03-29 02:30:00", "UTC", "2026-03-29 02:30:00"),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        for wall, zone, utc in cases:
+            row = spark.range(1).select(F.unix_micros(instant_of_wall_clock(F.lit(wall).cast("timestamp_ntz"), zone)))
+            expected = dt.datetime.fromisoformat(utc).replace(tzinfo=dt.timezone.utc)
+            assert row.first()[0] == round(expected.timestamp() * 1_000_000), (wall, zone)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_server_zone_instants_cover_the_replica(spark, sf001):
+    replica_rows = {r.id: r.observed_at for r in cdc.apply_changes_upsert(spark, sf001).collect()}
+    got = cdc.server_zone_instants(spark, sf001).select("id", F.unix_micros("observed_at").alias("us")).collect()
+    epoch, shift = dt.datetime(1970, 1, 1), dt.timedelta(hours=8)
+    expected = {k: None if v is None else (v - shift - epoch) // dt.timedelta(microseconds=1) for k, v in replica_rows.items()}
+    assert {r.id: r.us for r in got} == expected

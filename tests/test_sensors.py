@@ -133,6 +133,9 @@ def test_sensor_queries_match_brute_force(spark, request, which):
         (sensors.sensor_latest_reading, sensors.SENSOR_LATEST_READING_SQL),
         (sensors.late_reading_report, sensors.LATE_READING_REPORT_SQL),
         (sensors.sensor_hourly_rollup, sensors.SENSOR_HOURLY_ROLLUP_SQL),
+        (sensors.unique_readings, sensors.UNIQUE_READINGS_SQL),
+        (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
+        (sensors.window_reports_in_zone, sensors.WINDOW_REPORTS_IN_ZONE_SQL),
     ],
 )
 def test_sensor_queries_match_reference_sql(spark, sf001, query, sql):
@@ -209,3 +212,29 @@ def test_report_text_keeps_hours_that_the_session_zone_lacks(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row[0] == "2026-03-29T02:30:05.250 29/03"
+
+
+def test_fail_fast_parsing(spark):
+    good = _feed(spark, ["s1 1 2", "s2 3 4 5000"])
+    assert rows_of(readings.fail_on_rejects(good)) == rows_of(readings.parse_readings(good))
+    assert readings.fail_on_rejects(good.limit(0)).count() == 0
+    for line in ("s1 x 2", "", None, "s1 1"):
+        bad = good.union(_feed(spark, [line]).withColumn("seq", F.lit(9).cast("long")))
+        with pytest.raises(Exception, match="malformed sensor line at seq 9"):
+            readings.fail_on_rejects(bad).count()
+
+
+def test_outages_longer_than_the_limit_only(spark):
+    seconds = [("a", 0), ("a", 3600), ("a", 7201), ("b", 7100), ("c", 0), ("c", 3599), ("c", 3601)]
+    rows = spark.createDataFrame(seconds, "name string, s long").select("name", F.timestamp_seconds("s").alias("arrived_at"))
+    latest = F.timestamp_seconds(F.lit(10_702))
+    got = readings.outages(rows, latest).select("name", F.unix_seconds("silent_from"), F.unix_seconds("back_at")).collect()
+    assert sorted(map(tuple, got)) == [("a", 3600, 7201), ("b", 7100, None), ("c", 3601, None)]
+
+
+def test_report_template_leaves_names_alone(spark):
+    start = dt.datetime(2026, 3, 2, 16, tzinfo=UTC)
+    rows = [("{sum} s1", start, start + dt.timedelta(seconds=10), 41)]
+    sums = spark.createDataFrame(rows, "name string, window_start timestamp, window_end timestamp, tem_sum long")
+    got = windows.window_report_in_zone(sums, "Asia/Shanghai", "{name}: {start} - {end} = {sum} {x}").first().report
+    assert got == "{sum} s1: 2026-03-03,00:00:00 - 2026-03-03,00:00:10 = 41 {x}"

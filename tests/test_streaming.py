@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidewater.operators.cdc import replica
+from tidewater.operators.cdc.tables import CAPTURED
 from tidewater.plans import cdc, jobs, sensors, text
+from tidewater.sources.tables import TEXT_LINES, read_stream
+from tidewater.streaming import text as text_streams
 from tidewater.streaming.common import RunOptions
+from tidewater.streaming.replication import ReplicaStore, stored_keys, write_compacted
 
 RUN = RunOptions(bounded=True, max_files_per_trigger=1, timeout_seconds=600)
 
@@ -271,3 +275,42 @@ def test_replica_batch_rewrites_only_touched_buckets(spark, sf001, tmp_path):
     assert len(written) == 1
     rows = {r.id: r.last_seq for r in replica_rows(store, (METEO_WEATHER,)).collect()}
     assert rows[5] == 99 and len(rows) == read_table(spark, sf001, "weather_rows").count()
+
+
+def test_running_totals_stream_equals_batch(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_streams, "MERGE_EVERY", 2)
+    out = _run_in_two_parts(
+        tmp_path, f"{sf001}/text_lines.parquet", 5, jobs.word_running_totals_stream, spark, sf001, "line_id"
+    )
+    assert rows_of(out) == rows_of(text.word_running_totals(spark, sf001))
+    assert len(os.listdir(tmp_path / "work" / "state" / "merged")) == 2
+
+
+def test_jobs_take_any_stream(spark, sf001, tmp_path):
+    stream = read_stream(spark, f"{sf001}/text_lines.parquet", TEXT_LINES).select("value", "line_id", "line_no", "file_path")
+    out = jobs.word_count_stream_job(spark, sf001, work_dir=str(tmp_path / "work"), run=RUN, source=stream)
+    assert rows_of(out) == rows_of(text.word_totals(spark, sf001))
+
+
+def test_tombstone_compaction(spark, sf001, tmp_path):
+    work = str(tmp_path / "work")
+    out = jobs.replica_tombstone_compaction(spark, sf001, work_dir=work)
+    rows = {(r.database, r.table_name, r.id): (r.deleted, r.last_seq) for r in out.collect()}
+    feed = pq.read_table(f"{sf001}/change_feed.parquet").to_pandas()
+    arrived = feed.groupby("seq").arrived_at.min()
+    horizon = feed.arrived_at.max() - dt.timedelta(hours=24)
+    last = {}
+    for r in cdc.split_key_changes(spark, sf001).orderBy("seq", "sub").collect():
+        last[r.database, r.table_name, r.id] = (r.op == "d", r.seq)
+    tombstones = {k: v for k, v in last.items() if v[0]}
+    kept = {k: v for k, v in tombstones.items() if arrived[v[1]] >= horizon}
+    assert 0 < len(kept) < len(tombstones)
+    assert {k: v for k, v in rows.items() if v[0]} == kept
+    live = {(r.database, r.table_name, r.id): (False, r.last_seq) for r in jobs.table_replication_job(spark, sf001).collect()}
+    assert {k: v for k, v in rows.items() if not v[0]} == live
+
+    # Compacting again changes nothing.
+    again = ReplicaStore(spark, f"{work}/again")
+    log = spark.read.parquet(f"{sf001}/change_feed.parquet").select("seq", "arrived_at")
+    write_compacted(ReplicaStore(spark, f"{work}/compacted"), again, CAPTURED, log)
+    assert rows_of(stored_keys(again, CAPTURED)) == rows_of(out)

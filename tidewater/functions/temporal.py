@@ -38,6 +38,21 @@ def utc_wall_clock(ts: Column, offset_seconds: int = 0) -> Column:
     return ntz_from_micros(micros)
 
 
+def wall_clock_in_zone(ts: Column, zone: str) -> Column:
+    """The wall clock of the time zone ``zone`` at an instant, as TIMESTAMP_NTZ."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
+
+
+def instant_of_wall_clock(ntz: Column, zone: str) -> Column:
+    """The instant at which a clock in ``zone`` showed ``ntz``, by the zone's historical rules.
+
+    A time that occurred twice gives the earlier instant; one that a clock change
+    skipped moves forward by the length of the gap.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ntz)
+    return F.make_timestamp_ltz(F.year(ntz), F.month(ntz), F.day(ntz), F.hour(ntz), F.minute(ntz), seconds, F.lit(zone))
+
+
 def format_wall_clock(ntz: Column, pattern: str) -> Column:
     """Format a zone-less timestamp with ``pattern``.
 

@@ -179,6 +179,23 @@ def classify(decoded: DataFrame) -> DataFrame:
     return decoded.where(ok).withColumn("kind", kind).where(F.col("kind").isNotNull())
 
 
+def changed_fields(changes: DataFrame) -> DataFrame:
+    """Each value that an update changed: ``seq, database, table_name, key_id, field, old_value, new_value``.
+
+    The two images of the update are compared as text, with numbers as written.
+    A field that an image lacks counts as null.
+    """
+    fields = F.array_union(F.map_keys("before"), F.map_keys("after"))
+    return (
+        changes.where("op = 'u'")
+        .select("seq", "database", "table_name", "key_id", "before", "after", F.explode(fields).alias("field"))
+        .withColumn("old_value", F.try_element_at("before", "field"))
+        .withColumn("new_value", F.try_element_at("after", "field"))
+        .drop("before", "after")
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def split_keys(changes: DataFrame) -> DataFrame:
     """Expand updates that move a row to a new key into a delete then an insert.
 

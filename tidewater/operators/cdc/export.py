@@ -125,3 +125,31 @@ def _table_statements(table: CaptureTable, where: Column, fmt: TemporalFormats)
     )
     update = F.concat(F.lit(f"update {table.qualified} set "), F.concat_ws(",", *pairs), where)
     return insert, update
+
+
+def merge_statements(
+    split: DataFrame, tables: Sequence[CaptureTable] = CAPTURED, fmt: TemporalFormats = DEFAULT_FORMATS
+) -> DataFrame:
+    """One repeatable MySQL statement per changed key: ``database, table_name, id, last_seq, statement``.
+
+    ``split`` holds key-split changes (``changelog.split_keys``). The last change of
+    a key decides: an upsert of its whole image or a delete. The statements can run
+    in any order and more than once.
+    """
+    keys = ["database", "table_name", "id"]
+    last = F.max_by(F.struct("seq", "op", "image"), F.struct("seq", "sub"))
+    latest = split.groupBy(*keys).agg(last.alias("_l"))
+    rendered = statements(
+        latest.select(
+            *keys,
+            F.col("_l.seq").alias("last_seq"),
+            F.when(F.col("_l.op") == "d", "d").otherwise("c").alias("op"),
+            F.create_map(F.lit("id"), F.col("id").cast("string")).alias("before"),
+            F.col("_l.image").alias("after"),
+        ),
+        tables,
+        fmt,
+    )
+    sets = F.array_join(F.transform(F.map_keys("after"), lambda c: F.concat(c, F.lit("=values("), c, F.lit(")"))), ",")
+    upsert = F.concat(F.rtrim("statement", F.lit(";")), F.lit(" on duplicate key update "), sets, F.lit(";"))
+    return rendered.select(*keys, "last_seq", F.when(F.col("op") == "d", F.col("statement")).otherwise(upsert).alias("statement"))

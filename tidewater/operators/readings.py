@@ -9,7 +9,7 @@ counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import SIGNED_DIGITS, strict_int
@@ -83,6 +83,46 @@ def reading_rejects(feed: DataFrame, timed: bool = True, dedupe: bool = True) ->
     return rejects.dropDuplicates(["seq"]) if dedupe else rejects
 
 
+def fail_on_rejects(feed: DataFrame, timed: bool = False) -> DataFrame:
+    """The readings of a feed in which every line must be well-formed.
+
+    A line that :func:`parse_readings` would leave out fails the job. The check is
+    a filter, which runs whatever columns are read from the result.
+    """
+    accepted = F.coalesce(_accepted(TIMED_FIELDS if timed else UNTIMED_FIELDS), F.lit(False))
+    message = F.concat(F.lit("malformed sensor line at seq "), F.coalesce(F.col("seq").cast("string"), F.lit("null")))
+    checked = split_fields(feed).where(F.when(accepted, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return checked.select("seq", "name", "tem", "hum", *(["time_ms"] if timed else [])).dropDuplicates(["seq"])
+
+
+def unique_readings(readings: DataFrame) -> DataFrame:
+    """Timed readings with lines that were sent again counted in ``sends``; the lowest ``seq`` stays."""
+    same = ["name", "tem", "hum", "time_ms"]
+    return readings.groupBy(*same).agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("sends")).select("seq", *same, "sends")
+
+
+def outages(readings: DataFrame, latest: Column, silence_seconds: int = 3600) -> DataFrame:
+    """Stretches of more than ``silence_seconds`` without a reading: ``name, silent_from, back_at``.
+
+    ``latest`` is the time up to which silence counts; a sensor silent until then
+    has no ``back_at``. Readings less than the limit apart cannot enclose an outage,
+    so each interval of that length is reduced to its first and last reading before
+    the readings of a sensor are put in order.
+    """
+    limit = silence_seconds * 1_000_000
+    interval = F.floor(F.unix_micros("arrived_at") / F.lit(limit))
+    ends = (
+        readings.where(F.col("arrived_at").isNotNull())
+        .groupBy("name", interval.alias("_interval"))
+        .agg(F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("silent_from"))
+    )
+    back = F.lead("_first").over(Window.partitionBy("name").orderBy("_interval"))
+    return (
+        ends.select("name", "silent_from", back.alias("back_at"))
+        .where(F.unix_micros(F.coalesce("back_at", latest)) - F.unix_micros("silent_from") > limit)
+    )
+
+
 def readings_json(readings: DataFrame) -> DataFrame:
     """Each timed reading as a JSON object with members hum, name, tem and time, nulls omitted."""
     doc = F.to_json(
@@ -160,6 +200,9 @@ __all__ = [
     "SIGNED_DIGITS",
     "parse_readings",
     "reading_rejects",
+    "fail_on_rejects",
+    "unique_readings",
+    "outages",
     "readings_json",
     "with_event_time",
     "tem_totals",

@@ -8,10 +8,12 @@ partial sums are combined before the shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.temporal import format_utc
+from tidewater.functions.temporal import format_utc, format_wall_clock, wall_clock_in_zone
 from tidewater.operators import sequential
 
 WINDOW_TEXT_PATTERN = "yyyy-MM-dd,HH:mm:ss"
@@ -86,6 +88,25 @@ def window_report(sums: DataFrame, pattern: str = WINDOW_TEXT_PATTERN) -> DataFr
     return sums.withColumn("start_text", start_text).withColumn("end_text", end_text).withColumn("report", report)
 
 
+def window_report_in_zone(
+    sums: DataFrame, zone: str, template: str = "{name}: {start} - {end} = {sum}", pattern: str = WINDOW_TEXT_PATTERN
+) -> DataFrame:
+    """Add ``report``: the template with ``{name}``, ``{start}``, ``{end}`` and ``{sum}`` filled in.
+
+    The bounds are wall-clock times of ``zone``. Names are inserted as they are,
+    also where they look like a placeholder.
+    """
+    values = {
+        "name": F.col("name"),
+        "start": format_wall_clock(wall_clock_in_zone(F.col("window_start"), zone), pattern),
+        "end": format_wall_clock(wall_clock_in_zone(F.col("window_end"), zone), pattern),
+        "sum": F.col("tem_sum").cast("string"),
+    }
+    # Every second piece is the name of a placeholder.
+    pieces = re.split(r"\{(name|start|end|sum)\}", template)
+    return sums.withColumn("report", F.concat(*[values[p] if i % 2 else F.lit(p) for i, p in enumerate(pieces)]))
+
+
 def count_window_sums(
     readings: DataFrame,
     size: int = 3,

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.temporal import floor_instant
+from tidewater.functions.temporal import floor_instant, instant_of_wall_clock
 from tidewater.operators.cdc import changelog, export, normalize, replica
 from tidewater.operators.cdc.tables import CAPTURED, METEO_WEATHER, CaptureTable
 from tidewater.sources.tables import read_table
@@ -96,6 +96,11 @@ def empty_strings_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.empty_to_null(rows, ["station", "city", "note"])
 
 
+def column_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that an update of a captured table changed, old and new."""
+    return changelog.changed_fields(_valid(spark, tables_dir))
+
+
 def change_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records with their reason: ``seq, topic, op, payload, reason``."""
     return changelog.dead_letters(decoded_changes(spark, tables_dir))
@@ -151,6 +156,12 @@ def apply_changes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replica.upsert(_weather_events(spark, tables_dir))
 
 
+def server_zone_instants(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """The instants of ``observed_at`` in the weather replica, whose database server runs in ``zone``."""
+    rows = apply_changes_upsert(spark, tables_dir)
+    return rows.select("id", "last_seq", instant_of_wall_clock(F.col("observed_at"), zone).alias("observed_at"))
+
+
 def apply_changes_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather replica a keyed target database holds after every statement."""
     events = _weather_events(spark, tables_dir)

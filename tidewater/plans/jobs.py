@@ -32,7 +32,7 @@ from tidewater.streaming.common import (
     with_trigger,
     write_batch,
 )
-from tidewater.streaming.replication import ReplicaStore, onboard, replica_rows, replicate
+from tidewater.streaming.replication import ReplicaStore, onboard, replica_rows, replicate, stored_keys, write_compacted
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -59,14 +59,27 @@ def word_count_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
 
 def word_count_stream_job(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """Streaming word count over text lines; per-word totals survive restarts."""
     work = _work(spark, "word-count-stream", work_dir)
-    source = source or table_path(tables_dir, "text_lines")
+    source = table_path(tables_dir, "text_lines") if source is None else source
     return text_streams.word_count_stream(spark, source, f"{work}/totals", f"{work}/checkpoint", run)
 
 
+def word_running_totals_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    run: RunOptions = RunOptions(),
+    source: str | DataFrame | None = None,
+) -> DataFrame:
+    """Every word occurrence of a stream of lines with the word's total so far, across batches and restarts."""
+    work = _work(spark, "running-totals-stream", work_dir)
+    source = table_path(tables_dir, "text_lines") if source is None else source
+    return text_streams.running_totals_stream(spark, source, work, run)
+
+
 # ---------------------------------------------------------------- landing
 
 
@@ -88,21 +101,21 @@ def _land(spark, source, schema, out_dir, checkpoint, run, first_per_seq):
 
 
 def sensor_feed_landing(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """Land the raw sensor lines once per seq, unchanged: ``seq, arrived_at, line``."""
     work = _work(spark, "sensor-landing", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     _land(spark, source, SENSOR_FEED, f"{work}/landed", f"{work}/checkpoint", run, lambda df: df.dropDuplicates(["seq"]))
     return read_batches(spark, f"{work}/landed", "seq long, arrived_at timestamp, line string").drop("batch_id")
 
 
 def change_feed_landing(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """Land the change records once per seq, first arrival kept, payloads unchanged."""
     work = _work(spark, "change-landing", work_dir)
-    source = source or table_path(tables_dir, "change_feed")
+    source = table_path(tables_dir, "change_feed") if source is None else source
     _land(spark, source, CHANGE_FEED, f"{work}/landed", f"{work}/checkpoint", run, changelog.first_arrivals)
     schema = "seq long, topic string, msg_key string, payload string, arrived_at timestamp"
     return read_batches(spark, f"{work}/landed", schema).drop("batch_id")
@@ -124,7 +137,7 @@ def _window_stream(spark, source, work, run, delay, timed) -> DataFrame:
 
 
 def processing_time_window_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """10-second arrival-time windows per sensor from the feed read as a stream.
 
@@ -133,13 +146,13 @@ def processing_time_window_stream(
     are flushed from the state store.
     """
     work = _work(spark, "arrival-windows", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     out = _window_stream(spark, source, work, run, "0 seconds", timed=False)
     return out.select("name", "window_start", "window_end", "tem_sum")
 
 
 def event_time_window_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """Event-time window sums per sensor with 3 seconds of allowed disorder.
 
@@ -148,7 +161,7 @@ def event_time_window_stream(
     bounded run. The parts of windows ahead of their arrival are added up.
     """
     work = _work(spark, "event-windows", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     parts = _window_stream(spark, source, work, run, "3 seconds", timed=True)
     return parts.groupBy("name", "window_start", "window_end").agg(
         F.sum("tem_sum").alias("tem_sum"), F.sum("readings").alias("readings")
@@ -156,11 +169,11 @@ def event_time_window_stream(
 
 
 def count_window_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """Size-3, slide-5 count windows per sensor from the feed read as a stream."""
     work = _work(spark, "count-windows", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     feed = sensor_streams.feed_stream(spark, source, run)
     counted = sensor_streams.count_window_stream(sensor_streams.parsed_stream(feed, timed=False))
     await_query(sensor_streams.start_file_sink(counted, f"{work}/windows", f"{work}/checkpoint", run), run)
@@ -168,11 +181,11 @@ def count_window_stream(
 
 
 def jump_alerts_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """Jump alerts from the feed read as a stream, per-sensor state kept across restarts."""
     work = _work(spark, "jump-alerts", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     feed = sensor_streams.feed_stream(spark, source, run)
     alerts = sensor_streams.jump_alert_stream(sensor_streams.parsed_stream(feed, timed=True))
     await_query(sensor_streams.start_file_sink(alerts, f"{work}/alerts", f"{work}/checkpoint", run), run)
@@ -188,7 +201,7 @@ def _quarantine(spark, feed: DataFrame, timed: bool, out_dir: str, checkpoint: s
 
 
 def sensor_window_sum_job(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """The sensor window job: parse lines, quarantine rejects, sum tem per sensor per
     10-second arrival window, and write one report line per window.
@@ -198,7 +211,7 @@ def sensor_window_sum_job(
     ``open_reports/`` (the same for windows still open when this run ended).
     """
     work = _work(spark, "window-job", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     feed = sensor_streams.feed_stream(spark, source, run)
     quarantine = _quarantine(spark, feed, False, f"{work}/rejects", f"{work}/checkpoint-rejects", run)
     sums = sensor_streams.window_sum_stream(feed, "0 seconds")
@@ -219,7 +232,7 @@ def sensor_window_sum_job(
 
 
 def sensor_jump_alert_job(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | None = None
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
 ) -> DataFrame:
     """The sensor alert job: parse timed lines, log every reading as JSON, quarantine
     rejects, keep each sensor's previous level in checkpointed state, and write alert lines.
@@ -228,7 +241,7 @@ def sensor_jump_alert_job(
     ``alerts/`` (parquet) and ``alert_lines/`` (text).
     """
     work = _work(spark, "alert-job", work_dir)
-    source = source or table_path(tables_dir, "sensor_feed")
+    source = table_path(tables_dir, "sensor_feed") if source is None else source
     feed = sensor_streams.feed_stream(spark, source, run)
     timed = sensor_streams.parsed_stream(feed, timed=True)
     logged = sensor_streams.drop_copies(sensor_streams.parsed_stream(feed, timed=True, keep=("arrived_at",)))
@@ -262,7 +275,7 @@ def table_replication_job(
     tables_dir: str,
     work_dir: str | None = None,
     run: RunOptions = RunOptions(),
-    source: str | None = None,
+    source: str | DataFrame | None = None,
     tables: tuple = CAPTURED,
 ) -> DataFrame:
     """Continuously replicate the captured tables: meteo.weather from its initial read,
@@ -274,13 +287,29 @@ def table_replication_job(
     rows of the initial read that no change touched).
     """
     work = _work(spark, "replication", work_dir)
-    source = source or table_path(tables_dir, "change_feed")
+    source = table_path(tables_dir, "change_feed") if source is None else source
     store = ReplicaStore(spark, f"{work}/replicas")
     initial = {METEO_WEATHER: read_table(spark, tables_dir, "weather_rows")} if METEO_WEATHER in tables else {}
     replicate(spark, store, source, f"{work}/checkpoint", tables, initial, run)
     return replica_rows(store, tables)
 
 
+def replica_tombstone_compaction(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, horizon_hours: int = 24
+) -> DataFrame:
+    """Replicate the captured tables, then write them anew without tombstones older than the horizon.
+
+    The new tables lie under ``<work>/compacted``. Returns their keys with the
+    remaining tombstones: ``database, table_name, id, deleted, last_seq``.
+    """
+    work = _work(spark, "compaction", work_dir)
+    table_replication_job(spark, tables_dir, work_dir=work)
+    compacted = ReplicaStore(spark, f"{work}/compacted")
+    log = read_table(spark, tables_dir, "change_feed").select("seq", "arrived_at")
+    write_compacted(ReplicaStore(spark, f"{work}/replicas"), compacted, CAPTURED, log, horizon_hours)
+    return stored_keys(compacted, CAPTURED)
+
+
 def onboard_new_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -297,7 +326,7 @@ def onboard_new_tables(
     the new tables.
     """
     work = _work(spark, "onboarding", work_dir)
-    source = source or table_path(tables_dir, "change_feed")
+    source = table_path(tables_dir, "change_feed") if source is None else source
     store = ReplicaStore(spark, f"{work}/replicas")
     initial = {METEO_WEATHER: read_table(spark, tables_dir, "weather_rows")}
     replicate(spark, store, source, f"{work}/checkpoint", (METEO_WEATHER,), initial, replace(run, bounded=True))
@@ -335,12 +364,29 @@ def sql_export_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return written.select("seq", "database", "table_name", "statement")
 
 
+def mysql_merge_export_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export one MySQL statement per changed key that brings the replica tables up to date.
+
+    ``<work>/merges`` holds Parquet and ``<work>/sql`` plain statement text, both
+    partitioned by database and table. The order of the statements does not matter.
+    """
+    work = _work(spark, "merge-export", work_dir)
+    feed = read_table(spark, tables_dir, "change_feed").select("seq", "topic", "payload", "arrived_at")
+    valid = changelog.valid_changes(changelog.decode(changelog.first_arrivals(feed)))
+    merges = export.merge_statements(changelog.split_keys(valid))
+    merges.write.mode("overwrite").partitionBy("database", "table_name").parquet(f"{work}/merges")
+    written = spark.read.parquet(f"{work}/merges").select("database", "table_name", "id", "last_seq", "statement")
+    text_rows = written.select("database", "table_name", "statement")
+    text_rows.write.mode("overwrite").partitionBy("database", "table_name").text(f"{work}/sql")
+    return written
+
+
 def jdbc_replica_sink(
     spark: SparkSession,
     tables_dir: str,
     work_dir: str | None = None,
     run: RunOptions = RunOptions(),
-    source: str | None = None,
+    source: str | DataFrame | None = None,
     url: str | None = None,
 ) -> DataFrame:
     """Replicate meteo.weather into a database table through staged, transactional merges.
@@ -350,7 +396,7 @@ def jdbc_replica_sink(
     only this process can reach. Returns the target table read back.
     """
     work = _work(spark, "jdbc-sink", work_dir)
-    source = source or table_path(tables_dir, "change_feed")
+    source = table_path(tables_dir, "change_feed") if source is None else source
     url = url or f"jdbc:derby:memory:{work.rsplit('/', 1)[-1].replace('-', '_')};create=true"
     target = jdbc.JdbcTarget(url=url, table="weather_replica", staging="weather_staging", spec=METEO_WEATHER)
     seed_events = cdc_replica.events_from_snapshot(read_table(spark, tables_dir, "weather_rows"), METEO_WEATHER)

@@ -31,6 +31,22 @@ def reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.reading_rejects(_feed(spark, tables_dir).select("seq", "line"))
 
 
+def fail_fast_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of :func:`parse_readings`, or a failed job if any line is malformed."""
+    return readings.fail_on_rejects(_feed(spark, tables_dir).select("seq", "line"))
+
+
+def unique_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each measurement once, with the number of times its line was sent."""
+    return readings.unique_readings(parse_timed_readings(spark, tables_dir))
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of over an hour in which a sensor sent nothing, up to the latest line of any sensor."""
+    latest = _feed(spark, tables_dir).agg(F.max("arrived_at")).scalar()
+    return readings.outages(_arrival_readings(spark, tables_dir), latest)
+
+
 def readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each timed reading as a JSON object: ``seq, json``."""
     return readings.readings_json(parse_timed_readings(spark, tables_dir))
@@ -58,6 +74,17 @@ def window_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def window_reports_in_zone(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = "Asia/Shanghai",
+    template: str = "{name}: {start} - {end} = {sum}",
+) -> DataFrame:
+    """Report per sensor window in the given time zone and wording: ``name, window_start, report``."""
+    sums = window_tem_sums(spark, tables_dir)
+    return windows.window_report_in_zone(sums, zone, template).select("name", "window_start", "report")
+
+
 def event_time_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed readings with ``event_ts`` from their epoch-millisecond time."""
     return readings.with_event_time(parse_timed_readings(spark, tables_dir)).select(
@@ -268,3 +295,22 @@ FROM ({PARSE_TIMED_READINGS_SQL})
 WHERE time_ms BETWEEN -62135596800000 AND 253402300799999
 GROUP BY ALL
 """
+
+UNIQUE_READINGS_SQL = f"""
+SELECT min(seq) AS seq, name, tem, hum, time_ms, CAST(count(*) AS BIGINT) AS sends
+FROM ({PARSE_TIMED_READINGS_SQL}) GROUP BY name, tem, hum, time_ms
+"""
+
+SENSOR_OUTAGES_SQL = _FIELDS_SQL + """
+SELECT name, arrived_at AS silent_from, back_at FROM (
+  SELECT name, arrived_at, lead(arrived_at) OVER (PARTITION BY name ORDER BY arrived_at) AS back_at
+  FROM fields WHERE n_fields >= 3 AND tem IS NOT NULL AND hum IS NOT NULL)
+WHERE epoch_us(coalesce(back_at, (SELECT max(arrived_at) FROM sensor_feed))) - epoch_us(arrived_at) > 3600000000
+"""
+
+WINDOW_REPORTS_IN_ZONE_SQL = f"""
+SELECT name, window_start,
+       name || ': ' || strftime(window_start AT TIME ZONE 'Asia/Shanghai', '%Y-%m-%d,%H:%M:%S') || ' - '
+       || strftime(window_end AT TIME ZONE 'Asia/Shanghai', '%Y-%m-%d,%H:%M:%S') || ' = ' || CAST(tem_sum AS VARCHAR) AS report
+FROM ({WINDOW_TEM_SUMS_SQL})
+"""

@@ -97,16 +97,21 @@ def read_table(
 
 def read_stream(
     spark: SparkSession,
-    path: str,
+    path: str | DataFrame,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a Parquet table as a stream of micro-batches.
 
+    A streaming frame (from Kafka, for example) may be given instead of a path; its
+    columns are matched to ``schema`` by name and cast.
+
     ``path`` may be a folder of Parquet files or a single file; a single file
     is read through its folder with a file-name filter, because the streaming
     file source only watches folders. Files are taken oldest first.
     """
+    if isinstance(path, DataFrame):
+        return path.select(*[path[f.name].cast(f.dataType).alias(f.name) for f in schema])
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

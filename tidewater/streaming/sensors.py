@@ -31,7 +31,7 @@ COUNT_SCHEMA = "name string, n long, seq long, tem_sum long"
 COUNT_STATE = "n long, t1 long, t2 long, last_seq long"
 
 
-def feed_stream(spark: SparkSession, source: str, run: RunOptions) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str | DataFrame, run: RunOptions) -> DataFrame:
     return read_stream(spark, source, SENSOR_FEED, run.max_files_per_trigger)
 
 
