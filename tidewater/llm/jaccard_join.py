@@ -250,10 +250,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         roots = connected_components(links)
         rest = written(still_apart(rest, roots), f"rest-{turn}")
 
-    # Compare what is left with each other, every pair in one block of the first segment that both have.
+    # Compare what is left with each other, every pair in one block of the first segment that both have:
+    # there they share no earlier one.
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    own_keys = rest.groupBy("node").agg(F.sort_array(F.collect_set("key")).alias("own_keys"))
-    rest = rest.withColumn("blocks", blocks).join(facts.drop("doc_id", "short"), "node").join(own_keys, "node")
+    own_keys = rest.groupBy("node").agg(F.collect_set("key").alias("own_keys"))
+    rest = rest.select("key", "node", "root", blocks.alias("blocks")).join(facts.drop("doc_id", "short"), "node").join(own_keys, "node")
+    rest = rest.withColumn("earlier", F.filter("own_keys", lambda k: k < F.col("key"))).drop("own_keys")
     rest = written(rest.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "blocks")
     spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = rest.withColumn("other", spread).alias("x")
@@ -262,7 +264,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         right,
         (F.col("x.key") == F.col("y.key")) & (F.col("x.other") == F.col("y.other")) & (F.col("x.block") == F.col("y.mine"))
         & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent)
-        & (F.element_at(F.array_intersect("x.own_keys", "y.own_keys"), 1) == F.col("x.key")),
+        & ~F.arrays_overlap("x.earlier", "y.earlier"),
     )
     again = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     again = written(again, "again")
