@@ -118,6 +118,22 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_among_looser_relatives(spark):
+    r = random.Random(8)
+    notice = made_up_text(r, 30)
+    lines = [edited(r, notice, 2) for _ in range(300)]
+    lines += [line[:-3] + "zzz" for line in lines[:60]]
+    r.shuffle(lines)
+    links = [(a, b) for a in range(len(lines)) for b in range(a) if line_similarity(lines[a], lines[b]) >= 0.8]
+    root = groups(links, list(range(len(lines))))
+    assert len(set(root.values())) > 100
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {x.doc_id for x in drop_repeated_lines(docs).collect()}
+    assert set(root.values()) <= kept
+    # A pair of similarity 0.8 shares no band with a probability of 0.02.
+    assert len(kept) <= 1.05 * len(set(root.values()))
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(0)
     x = r.normal(size=(3000, 32))

@@ -3,7 +3,9 @@
 Lines are compared by the Jaccard similarity of their character shingles. Min-hash
 signatures put similar lines in a common band with high probability, the exact
 similarity then decides, and connected components of the remaining links keep
-their first line only.
+their first line only. The lines of a band are first compared with two of them,
+which joins groups of near copies without comparing all pairs; lines that are
+then still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ SHINGLE = 6
 # Two lines of similarity 0.8 share a band with a probability of 0.98, of 0.9 with 0.9999.
 BANDS, ROWS = 10, 5
 PIECE_CHARACTERS = 1 << 19
+# Lines of one band that are compared in one task; more are dealt out in blocks.
+BLOCK_LINES = 4096
+SKETCH_LONGS = 8
 
 _FACTORS = mix(np.arange(1001, 1001 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 _EMPTY = np.uint64(2**64 - 1)
@@ -101,6 +106,23 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([line_similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def sketches(lines: pa.Array) -> pa.Array:
+    """For each line the size of its set of shingles, and one bit for each class of them, telling if their number is odd."""
+    out = np.zeros((len(lines), 1 + SKETCH_LONGS), np.int64)
+    for row, line in zip(out, lines.to_pylist()):
+        own = np.unique(_shingle_hashes(_characters([line])[0]))
+        odd = np.bincount((own & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+        row[0], row[1:] = len(own), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1) * out.shape[1], pa.int32()), pa.array(out.ravel()))
+
+
+def _may_link(threshold: float) -> Column:
+    """Whether the sketches of ``x`` and ``y`` allow the similarity: they never differ in more bits than the sets do in shingles."""
+    apart = sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in range(1, 1 + SKETCH_LONGS)), F.lit(0))
+    return apart * (1 + threshold) <= (1 - threshold) * (F.col("x.s0") + F.col("y.s0")) + 1e-6
+
+
 @F.arrow_udf(T.StringType())
 def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     """Each text without the lines at the given positions; null if no line with text is left."""
@@ -120,6 +142,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length(F.trim("line")) > 0).withColumn("node", F.xxhash64("line"))
 
 
+def _pairs_apart(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of lines that share a band, are in different components and may be similar enough.
+
+    Every pair meets in one block of the first band that both are in.
+    """
+    own_keys = rest.groupBy("node").agg(F.collect_set("key").alias("own_keys"))
+    facts = texts.join(own_keys, "node").select("node", "own_keys", sketches("line").alias("sketch"))
+    facts = facts.select("node", "own_keys", *[F.col("sketch")[k].alias(f"s{k}") for k in range(1 + SKETCH_LONGS)])
+    rest = rest.withColumn("blocks", F.ceil(F.col("rows") / BLOCK_LINES).cast("int")).join(facts, "node")
+    rest = rest.withColumn("earlier", F.filter("own_keys", lambda k: k < F.col("key"))).drop("own_keys", "rows")
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    path = new_work_dir(rest.sparkSession, "fuzzy-lines-blocks")
+    rest.write.parquet(path)
+    rest = rest.sparkSession.read.parquet(path)
+    spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = rest.withColumn("other", spread).alias("x")
+    right = rest.withColumn("other", F.col("block")).withColumn("mine", spread).alias("y")
+    met = left.join(
+        right,
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.other") == F.col("y.other")) & (F.col("x.block") == F.col("y.mine"))
+        & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_link(threshold)
+        & ~F.arrays_overlap("x.earlier", "y.earlier"),
+    )
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The lines to drop: ``id`` of the document and ``at``, the positions of its lines.
 
@@ -139,7 +187,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = written(shared, "shared")
     likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").select("key", "node")
-    members = likely.distinct().join(shared, "key")
+    members = written(likely.distinct().join(shared, "key"), "members")
     pairs = members.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).union(
         members.where("node <> high").select("node", "high")
     )
@@ -148,12 +196,37 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = flag_marked(_lines(docs), F.col("node"), mark_keys(ends, "node"), "wanted").where("wanted")
     texts = written(wanted.groupBy("node").agg(F.min("line").alias("line")), "texts")
-    both = pairs.join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b").join(
-        texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a"
-    )
-    links = written(both.where(similarity("x", "y") >= threshold).select("a", "b"), "links")
 
-    placed = lines.select("id", "at", "node").join(connected_components(links), "node", "left")
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b").join(
+            texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a"
+        )
+        return both.where(similarity("x", "y") >= threshold).select("a", "b")
+
+    def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+        """The lines of bands with three or more lines in different components, with their roots."""
+        found = members.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+        apart = aggregate_for_join(
+            found, "key", F.count("*").alias("rows"), F.min("root").alias("r0"), F.max("root").alias("r1")
+        ).where("rows > 2 AND r0 < r1")
+        return found.join(apart.select("key", "rows"), "key")
+
+    links = written(linked(pairs), "links")
+    roots = connected_components(links)
+    rest = written(still_apart(members, roots), "rest")
+    if rest.head(1):
+        # Another centre for each band joins most of what is left of a group.
+        centres = aggregate_for_join(rest, "key", F.min_by(F.struct("node", "root"), F.xxhash64("node")).alias("centre"))
+        more = rest.join(centres, "key").where(F.col("root") != F.col("centre.root"))
+        more = written(more.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "more")
+        links = written(links.union(linked(more)), "more-links")
+        roots = connected_components(links)
+        rest = written(still_apart(rest, roots), "last")
+    if rest.head(1):
+        again = written(_pairs_apart(rest, texts, threshold), "again")
+        roots = connected_components(links.union(linked(again)))
+
+    placed = lines.select("id", "at", "node").join(roots, "node", "left")
     placed = written(placed.select("id", "at", F.coalesce("root", "node").alias("root")), "placed")
     groups = aggregate_for_join(
         placed, "root", F.count("*").alias("lines"), F.min(F.struct(F.col("id").isNull().alias("none"), "id", "at")).alias("first")
