@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,8 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements by their part in a page.
 HIDDEN = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "select", "button", "svg", "object"}
+# Elements whose content is no markup: only their own end tag ends them.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
@@ -75,6 +78,18 @@ class Block:
             parent.children.append(self)
 
 
+def markup(page: str) -> Iterator[re.Match]:
+    """The tags and comments of a page, without what looks like one inside a script or another element of raw text."""
+    at = 0
+    while m := TOKEN.search(page, at):
+        yield m
+        at = m.end()
+        end = RAW_END.get((m[2] or "").lower())
+        if end and not m[1] and not m[3].endswith("/"):
+            found = end.search(page, at)
+            at = found.start() if found else len(page)
+
+
 def parse(page: str) -> tuple[list[Block], list[tuple[Block, str]]]:
     """The blocks of a page in order, and its runs of text with the block that each stands in."""
     root = Block("html", None, "", 0)
@@ -94,7 +109,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[Block, str]]]:
                 block.runs += 1
                 seen += len(value)
 
-    for m in TOKEN.finditer(page):
+    for m in markup(page):
         if hidden:
             if m[1] and m[2].lower() == hidden:
                 hidden, at = "", m.end()
