@@ -118,6 +118,14 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_of_rows_without_an_id_of_their_own(spark):
+    r = random.Random(4)
+    a, b, c, d, e, f = (made_up_text(r, 12) for _ in range(6))
+    rows = [(None, f"{a}\n{b}"), (None, f"{c}\n{a}"), (None, d), (1, f"{e}\n{b}"), (1, f), (1, f)]
+    kept = [x.text for x in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted("\n".join(kept).split("\n")) == sorted([a, b, c, d, e, f])
+
+
 def test_repeated_lines_among_looser_relatives(spark):
     r = random.Random(8)
     notice = made_up_text(r, 30)

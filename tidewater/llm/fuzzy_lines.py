@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidewater.llm.bitfilter import flag_marked, mark_keys
 from tidewater.llm.components import aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, number_rows
 
 SHINGLE = 6
 # Two lines of similarity 0.8 share a band with a probability of 0.98, of 0.9 with 0.9999.
@@ -138,7 +138,7 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    lines = docs.select("row", "id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     return lines.where(F.length(F.trim("line")) > 0).withColumn("node", F.xxhash64("line"))
 
 
@@ -169,11 +169,11 @@ def _pairs_apart(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFra
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The lines to drop: ``id`` of the document and ``at``, the positions of its lines.
+    """The lines to drop: ``row`` of the document and ``at``, the positions of its lines.
 
-    ``docs`` has ``id`` and ``text``. Of each group of similar lines the one in
-    the document with the smallest id, and there the first, stays. Blank lines
-    belong to no group.
+    ``docs`` has ``row`` (unique), ``id`` and ``text``. Of each group of similar
+    lines the one in the document with the smallest id, and there the first,
+    stays. Blank lines belong to no group.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "fuzzy-lines")
@@ -182,7 +182,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         frame.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    lines = written(_lines(docs).select("id", "at", "node", band_keys("line").alias("keys")), "lines")
+    lines = written(_lines(docs).select("row", "id", "at", "node", band_keys("line").alias("keys")), "lines")
     published = lines.select("node", F.explode("keys").alias("key"))
     shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = written(shared, "shared")
@@ -226,13 +226,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         again = written(_pairs_apart(rest, texts, threshold), "again")
         roots = connected_components(links.union(linked(again)))
 
-    placed = lines.select("id", "at", "node").join(roots, "node", "left")
-    placed = written(placed.select("id", "at", F.coalesce("root", "node").alias("root")), "placed")
+    placed = lines.select("row", "id", "at", "node").join(roots, "node", "left")
+    placed = written(placed.select("row", "id", "at", F.coalesce("root", "node").alias("root")), "placed")
     groups = aggregate_for_join(
-        placed, "root", F.count("*").alias("lines"), F.min(F.struct(F.col("id").isNull().alias("none"), "id", "at")).alias("first")
+        placed, "root", F.count("*").alias("lines"), F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")).alias("first")
     ).where("lines > 1")
-    extra = placed.join(groups, "root").where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("at") == F.col("first.at"))))
-    return extra.groupBy("id").agg(F.collect_set("at").alias("at"))
+    extra = placed.join(groups, "root").where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
+    return extra.groupBy("row").agg(F.collect_set("at").alias("at"))
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", threshold: float = 0.8) -> DataFrame:
@@ -240,15 +240,15 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
 
     One line of each group of similar lines stays in the whole corpus. A
     document that loses all its lines with text is dropped, as others hold
-    them; one that had none (null, empty or blank) stays. Rows with the same id
-    count as one document: they lose the same positions.
+    them; one that had none (null, empty or blank) stays. Every row is a document
+    of its own, also if its id is null or repeats.
     """
-    gone = repeated_lines(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), threshold)
-    rows = docs.select(F.struct("*").alias("row"))  # so that no column of docs can clash with those added
-    body = F.col("row")[text]
-    marked = rows.join(gone, F.col("row")[doc_id].eqNullSafe(gone["id"]), "left")
+    rows = number_rows(docs, "fuzzy-lines-rows")
+    body = F.col("doc")[text]
+    gone = repeated_lines(rows.select("row", F.col("doc")[doc_id].alias("id"), body.alias("text")), threshold)
+    marked = rows.join(gone, "row", "left")
     # Spark runs Python functions on every row, so only the texts to change are handed over.
     change = F.col("at").isNotNull()
     left = F.when(change, without_lines(F.when(change, body), F.col("at"))).otherwise(body)
-    out = marked.select("row", left.alias("left")).where(F.col("left").isNotNull() | body.isNull())
-    return out.select(*[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    out = marked.select("doc", left.alias("left")).where(F.col("left").isNotNull() | body.isNull())
+    return out.select(*[F.col("left").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -13,7 +13,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -80,6 +81,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def number_rows(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as a written table with a number for each row: ``row``, and ``doc`` with all its columns.
+
+    The numbers are assigned once, so they stay the same however often the table is read.
+    """
+    path = new_work_dir(frame.sparkSession, name)
+    rows = frame.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
