@@ -142,6 +142,16 @@ def test_repeated_lines_among_looser_relatives(spark):
     assert len(kept) <= 1.05 * len(set(root.values()))
 
 
+def test_near_vectors_of_many_equal_ones(spark):
+    r = np.random.default_rng(1)
+    x = r.normal(size=(1500, 32))
+    x[:1000] = x[0] * r.uniform(0.5, 2, size=(1000, 1)) ** (np.arange(1000) % 2)[:, None]  # half of them of another length
+    x[1000] = x[0] + 0.05 * r.normal(size=32)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {v.vec_id: (v.n_links, v.component_id, v.kept) for v in near_vectors(vectors).collect()}
+    assert got == {i: (1000, 0, i == 0) if i <= 1000 else (0, i, True) for i in range(1500)}
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(0)
     x = r.normal(size=(3000, 32))

@@ -6,6 +6,7 @@ to it but not to each other, which leaves short and long edges. The neighbour
 lists of all shards are united. Every vector is then searched for in its shards,
 from the medoid on: greedily at first, and once near vectors are found, through
 all neighbours of every vector in range. Cosines are exact, in double precision.
+Vectors of the same direction are searched for once and then counted.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import aggregate_for_join, connected_components
+from tidewater.llm.textarrays import mix
 from tidewater.session import new_work_dir
 
 # Shards aim at this many vectors; one task never holds more than two blocks of BLOCK.
@@ -141,6 +143,13 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def direction_keys(unit: np.ndarray) -> np.ndarray:
+    """A number for each unit vector, the same for vectors that agree to 12 digits."""
+    places = np.rint(unit * 2.0**40).astype(np.int64).view(np.uint64)
+    own = mix(places + mix(np.arange(1, unit.shape[1] + 1, dtype=np.uint64)))
+    return own.sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Which of the links join parts that the ones before them have not joined."""
     parent: dict[int, int] = {}
@@ -189,8 +198,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, embedding: str = "e
         return alone
     good = rows.where(F.size("x") == usual["n"])
 
-    wanted = min(MAX_CENTRES, -(-usual["count"] // SHARD))
-    sample = good.orderBy(F.xxhash64("row")).limit(min(SAMPLE, 16 * wanted)).select("x").toPandas()
+    def directions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"row": frame["row"], "same": direction_keys(_unit(frame["x"]))})
+
+    # Ties between equal vectors would leave a graph in which few of them are reached: one stands for all.
+    same = written(good.select("row", "x").mapInPandas(directions, "row long, same long"), "same")
+    groups = written(aggregate_for_join(same, "same", F.min("row").alias("first"), F.count("*").alias("copies")), "groups")
+    single = good.join(groups.select(F.col("first").alias("row"), "copies"), "row").select("row", "x", "copies")
+
+    wanted = min(MAX_CENTRES, -(-groups.count() // SHARD))
+    sample = single.orderBy(F.xxhash64("row")).limit(min(SAMPLE, 16 * wanted)).select("x").toPandas()
     centres = choose_centres(_unit(sample["x"]), wanted)
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,8 +216,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, embedding: str = "e
             near = np.argsort(-(_unit(frame["x"]) @ centres.T), axis=1)[:, :overlap]
             yield frame.assign(shards=list(np.sort(near, axis=1).astype(np.int32)))
 
-    dealt = written(good.select("row", "x").mapInPandas(assign, "row long, x array<double>, shards array<int>"), "dealt")
-    members = dealt.select("row", "x", "shards", F.explode("shards").alias("shard"))
+    dealt = written(single.mapInPandas(assign, "row long, x array<double>, copies long, shards array<int>"), "dealt")
+    members = dealt.select("row", "x", "copies", "shards", F.explode("shards").alias("shard"))
     # A shard around a large group is cut into blocks; pairs of blocks are searched in separate tasks.
     blocks = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(F.broadcast(blocks), "shard").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
@@ -234,7 +252,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, embedding: str = "e
         common = np.where((own[q][:, :, None] == theirs[b][:, None, :]).any(axis=2), own[q], np.iinfo(np.int32).max).min(axis=1)
         q, b = q[common == shard], b[common == shard]
         tree = _forest(others[q], ids[b])
-        counts = np.bincount(q, minlength=len(others))
+        counts = np.bincount(q, weights=base["copies"].to_numpy()[b], minlength=len(others)).astype(np.int64)
         return pd.concat([
             pd.DataFrame({"a": others, "b": others, "n": counts})[counts > 0],
             pd.DataFrame({"a": others[q[tree]], "b": ids[b[tree]], "n": 0}),
@@ -243,14 +261,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, embedding: str = "e
     bases = linked.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("turn"), F.lit(True).alias("base"))
     asked = linked.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("turn"), F.lit(False).alias("base"))
     # Key: shard, block searched, block of the queries.
-    both = bases.select("shard", F.col("block").alias("in"), F.col("turn").alias("of"), "row", "x", "shards", "near", "base").union(
-        asked.select("shard", F.col("turn").alias("in"), F.col("block").alias("of"), "row", "x", "shards", F.array().cast("array<long>"), "base")
+    both = bases.select("shard", F.col("block").alias("in"), F.col("turn").alias("of"), "row", "x", "copies", "shards", "near", "base").union(
+        asked.select("shard", F.col("turn").alias("in"), F.col("block").alias("of"), "row", "x", "copies", "shards", F.array().cast("array<long>"), "base")
     )
     found = written(both.groupBy("shard", "in", "of").applyInPandas(search, "a long, b long, n long"), "found")
-    links = found.groupBy(F.col("a").alias("row")).agg(F.sum("n").alias("n_links"))
-    roots = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "row")
+    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
+    roots = connected_components(found.where("a <> b").select("a", "b")).withColumnRenamed("node", "first")
+    facts = written(groups.join(links, "first", "left").join(roots, "first", "left").select(
+        "same", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("root")
+    ), "facts")
     out = written(
-        rows.select("row", "vec_id").join(links, "row", "left").join(roots, "row", "left")
+        rows.select("row", "vec_id").join(same.join(facts, "same").drop("same"), "row", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "row").alias("root")), "out"
     )
     smallest = aggregate_for_join(out, "root", F.min("vec_id").alias("component_id"))
