@@ -83,6 +83,15 @@ def test_segmentations_round_trip(spark):
     assert again == {(r.doc_id, r.sample, tuple(r.ids)) for r in back}
 
 
+def test_similar_documents_leave_one_row_each(spark):
+    a, b, c, d = ("".join(f"{name}{k} " for k in range(30)) for name in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (5, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (3, c), (None, d), (5, None), (5, "")])
+
+
 def test_pipeline_stages(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
