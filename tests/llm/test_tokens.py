@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tidewater.llm import queries
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.segmentation import Vocabulary, decode, sample_segmentations, sample_texts
 from tidewater.llm.textarrays import mix
@@ -83,6 +84,14 @@ def test_segmentations_round_trip(spark):
     assert again == {(r.doc_id, r.sample, tuple(r.ids)) for r in back}
 
 
+def test_segmentations_of_a_table_decode_to_its_texts(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("source_text"))
+    both = queries.document_segmentations(spark, tables).join(docs, "doc_id")
+    assert both.count() >= docs.count()
+    assert both.where("text IS NULL OR text <> source_text").count() == 0
+
+
 def test_similar_documents_leave_one_row_each(spark):
     a, b, c, d = ("".join(f"{name}{k} " for k in range(30)) for name in "abcd")
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (5, None), (5, "")]

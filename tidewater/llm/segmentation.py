@@ -398,9 +398,10 @@ def decode(spark: SparkSession, ids: Column, model_path: str | None = None) -> C
     @F.arrow_udf(T.StringType())
     def text(sequences: pa.Array) -> pa.Array:
         words = _vocabulary(model.value)
+        values, bounds = sequences.values.to_numpy(zero_copy_only=False), sequences.offsets.to_pylist()
         return pa.array([
-            None if s.as_py() is None else b"".join(map(words.raw.__getitem__, s.as_py())).decode("utf-8", "replace")[1:]
-            for s in sequences
+            b"".join(map(words.raw.__getitem__, values[low:high].tolist())).decode("utf-8", "replace")[1:] if known else None
+            for low, high, known in zip(bounds, bounds[1:], sequences.is_valid().to_pylist())
         ], pa.string())
 
     return text(ids)
