@@ -7,11 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.exact_dedup import exact_duplicates
-from tidewater.llm.fuzzy_lines import drop_repeated_lines, line_similarity
+from tidewater.llm.fuzzy_lines import drop_repeated_lines, line_similarity, similar_pairs
 from tidewater.llm.jaccard_join import similar_documents
 from tidewater.llm.vector_graph import link_recall, near_vectors
 
@@ -118,6 +119,27 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_blank_lines_of_windows_texts_stay(spark):
+    rows = [(1, "first words here\r\n\r\nsecond part\r\n\r\n"), (2, "third words there\r\n\r\n\t\r\nlast part"), (3, "\r\n\r\n"), (4, "\r\n\r\n")]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == rows
+
+
+def test_similar_pairs_match_plain_sets():
+    r = random.Random(2)
+    lines = [made_up_text(r, r.randint(1, 30)) for _ in range(40)]
+    a = [r.choice(lines) for _ in range(600)]
+    b = [edited(r, x, r.randint(0, 4)) if r.random() < 0.8 else r.choice(lines) for x in a]
+
+    def shingles(line):
+        line = line.ljust(6, "\0")
+        return {line[k : k + 6] for k in range(len(line) - 5)}
+
+    want = [len(shingles(x) & shingles(y)) >= 0.8 * len(shingles(x) | shingles(y)) for x, y in zip(a, b)]
+    assert similar_pairs(pa.array(a), pa.array(b), 0.8).tolist() == want
+    assert 100 < sum(want) < 500
+
+
 def test_repeated_lines_of_rows_without_an_id_of_their_own(spark):
     r = random.Random(4)
     a, b, c, d, e, f = (made_up_text(r, 12) for _ in range(6))

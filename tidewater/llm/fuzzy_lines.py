@@ -22,12 +22,16 @@ from tidewater.llm.textarrays import mix
 from tidewater.session import new_work_dir, number_rows
 
 SHINGLE = 6
+# A line of only these characters is blank. It separates paragraphs and belongs to no group.
+BLANK = " \t\r\v\f\xa0"
 # Two lines of similarity 0.8 share a band with a probability of 0.98, of 0.9 with 0.9999.
 BANDS, ROWS = 10, 5
-PIECE_CHARACTERS = 1 << 19
+PIECE_CHARACTERS = 1 << 16
 # Lines of one band that are compared in one task; more are dealt out in blocks.
 BLOCK_LINES = 4096
 SKETCH_LONGS = 8
+# Pairs whose lines are held as shingles at once.
+PAIRS = 2000
 
 _FACTORS = mix(np.arange(1001, 1001 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 _EMPTY = np.uint64(2**64 - 1)
@@ -96,24 +100,59 @@ def band_keys(lines: pa.Array) -> pa.Array:
 
 def line_similarity(a: str, b: str) -> float:
     """The Jaccard similarity of two lines' sets of character shingles."""
-    x, y = (np.unique(_shingle_hashes(_characters([line])[0])) for line in (a, b))
+    return _jaccard(*_shingle_sets([a, b]))
+
+
+def _shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    return [np.unique(_shingle_hashes(_characters([line])[0])) for line in lines]
+
+
+def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
     common = len(np.intersect1d(x, y, assume_unique=True))
     return common / (len(x) + len(y) - common)
 
 
-@F.arrow_udf(T.DoubleType())
-def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([line_similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit for each class of shingles and set, telling if their number is odd."""
+    size, classes = np.array([len(s) for s in sets], np.int64), 64 * SKETCH_LONGS
+    places = (np.concatenate([np.zeros(0, np.uint64), *sets]) & np.uint64(classes - 1)).astype(np.int64)
+    odd = np.bincount(places + np.repeat(np.arange(len(sets)) * classes, size), minlength=len(sets) * classes) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH_LONGS)
+
+
+def similar_pairs(a: pa.Array, b: pa.Array, threshold: float) -> np.ndarray:
+    """Whether the lines of each pair are similar enough.
+
+    Every line is hashed once, however many pairs it is in. Two sets never differ in
+    fewer shingles than their parities do in bits, which rules most pairs out.
+    """
+    lines = pa.chunked_array([a, b]).combine_chunks().dictionary_encode()
+    sets = _shingle_sets(lines.dictionary.to_pylist())
+    x, y = lines.indices.to_numpy().reshape(2, -1)
+    size, parities = np.array([len(s) for s in sets], np.int64), _parities(sets)
+    apart = np.bitwise_count((parities[x] ^ parities[y]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    out = apart * (1 + threshold) <= (1 - threshold) * (size[x] + size[y]) + 1e-6
+    for k in np.flatnonzero(out):
+        out[k] = _jaccard(sets[x[k]], sets[y[k]]) >= threshold
+    return out
+
+
+def _similar(threshold: float):
+    """:func:`similar_pairs` as a function of two columns."""
+
+    @F.arrow_udf(T.BooleanType())
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        parts = [similar_pairs(a[k : k + PAIRS], b[k : k + PAIRS], threshold) for k in range(0, len(a), PAIRS)]
+        return pa.array(np.concatenate([np.zeros(0, bool), *parts]))
+
+    return similar
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def sketches(lines: pa.Array) -> pa.Array:
     """For each line the size of its set of shingles, and one bit for each class of them, telling if their number is odd."""
-    out = np.zeros((len(lines), 1 + SKETCH_LONGS), np.int64)
-    for row, line in zip(out, lines.to_pylist()):
-        own = np.unique(_shingle_hashes(_characters([line])[0]))
-        odd = np.bincount((own & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-        row[0], row[1:] = len(own), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    sets = _shingle_sets(lines.to_pylist())
+    out = np.column_stack([np.array([len(s) for s in sets], np.int64), _parities(sets)])
     return pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1) * out.shape[1], pa.int32()), pa.array(out.ravel()))
 
 
@@ -133,13 +172,13 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
             continue
         gone = set(gone)
         kept = [line for i, line in enumerate(text.split("\n")) if i not in gone]
-        out.append("\n".join(kept) if any(map(str.strip, kept)) else None)
+        out.append("\n".join(kept) if any(line.strip(BLANK) for line in kept) else None)
     return pa.array(out, pa.string())
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("row", "id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    return lines.where(F.length(F.trim("line")) > 0).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.length(F.trim("line", F.lit(BLANK))) > 0).withColumn("node", F.xxhash64("line"))
 
 
 def _pairs_apart(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -201,7 +240,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         both = pairs.join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b").join(
             texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a"
         )
-        return both.where(similarity("x", "y") >= threshold).select("a", "b")
+        return both.where(_similar(threshold)("x", "y")).select("a", "b")
 
     def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
         """The lines of bands with three or more lines in different components, with their roots."""

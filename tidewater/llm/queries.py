@@ -93,8 +93,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two distinct random segmentations of every document, each with the text that it decodes to."""
-    found = segmentation.sample_segmentations(table(spark, tables_dir, "documents"))
-    return found.withColumn("text", segmentation.decode(spark, F.col("ids")))
+    return segmentation.sample_segmentations(table(spark, tables_dir, "documents"), decoded=True)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

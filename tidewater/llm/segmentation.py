@@ -28,7 +28,7 @@ from tidewater.llm.textarrays import mix, run_hashes
 
 SPACE = ord(" ")
 MARK = "▁"  # stands for a space in pieces
-PART_CHARACTERS = 1 << 20
+PART_CHARACTERS = 1 << 18
 TABLE = 1 << 20
 # Regions this much (in log probability) below the likeliest change no sum of floats.
 NEGLIGIBLE = 50.0
@@ -102,6 +102,10 @@ class Vocabulary:
             open_ = open_[~hit & (held >= 0)]
         return out
 
+    def spell(self, ids: np.ndarray) -> str:
+        """The text of a sequence of piece ids. Bytes that form no character become U+FFFD."""
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
 
 _LOADED: dict[int, Vocabulary] = {}
 
@@ -351,7 +355,7 @@ def read_model(spark: SparkSession, path: str | None = None):
 
 
 def sample_segmentations(docs: DataFrame, samples: int = 2, model_path: str | None = None, text: str = "text",
-                         doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
+                         doc_id: str = "doc_id", seed: int = 0, decoded: bool = False) -> DataFrame:
     """Distinct random segmentations of every whole text.
 
     One row for each sample: ``doc_id``, ``sample`` (from 1, by falling perturbed
@@ -359,7 +363,8 @@ def sample_segmentations(docs: DataFrame, samples: int = 2, model_path: str | No
     segmentation is among this many samples. Weight a sample by the inverse of
     that for unbiased averages. The choice depends on ``seed``, the row's id and
     its text only. A text with fewer segmentations has fewer rows; a null or
-    empty text has one without pieces.
+    empty text has one without pieces. ``decoded`` adds ``text``, what the pieces
+    of each sample spell.
     """
     model = read_model(docs.sparkSession, model_path)
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -378,17 +383,21 @@ def sample_segmentations(docs: DataFrame, samples: int = 2, model_path: str | No
                 found = list(sample_texts(texts[low:high], keys[low:high], samples, words))
                 rows = [s for own in found for s in own]
                 ends = np.cumsum([0, *(len(ids) for ids, _, _ in rows)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(low, high - low).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))),
-                     pa.array([k for own in found for k in range(1, len(own) + 1)], pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _, _ in rows]))),
-                     pa.array([float(s) for _, s, _ in rows]), pa.array([float(q) for _, _, q in rows])],
-                    names=["doc_id", "sample", "ids", "log_prob", "inclusion"],
-                )
+                columns = {
+                    "doc_id": batch.column("doc_id").slice(low, high - low).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))),
+                    "sample": pa.array([k for own in found for k in range(1, len(own) + 1)], pa.int32()),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _, _ in rows]))),
+                    "log_prob": pa.array([float(s) for _, s, _ in rows]),
+                    "inclusion": pa.array([float(q) for _, _, q in rows]),
+                }
+                if decoded:
+                    columns["text"] = pa.array([words.spell(ids) for ids, _, _ in rows], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 low = high
 
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.lit(seed), F.col(doc_id)).alias("key"), F.col(text).alias("text"))
-    return keyed.mapInArrow(run, f"doc_id {kind}, sample int, ids array<int>, log_prob double, inclusion double")
+    schema = f"doc_id {kind}, sample int, ids array<int>, log_prob double, inclusion double"
+    return keyed.mapInArrow(run, schema + ", text string" * decoded)
 
 
 def decode(spark: SparkSession, ids: Column, model_path: str | None = None) -> Column:
@@ -400,7 +409,7 @@ def decode(spark: SparkSession, ids: Column, model_path: str | None = None) -> C
         words = _vocabulary(model.value)
         values, bounds = sequences.values.to_numpy(zero_copy_only=False), sequences.offsets.to_pylist()
         return pa.array([
-            b"".join(map(words.raw.__getitem__, values[low:high].tolist())).decode("utf-8", "replace")[1:] if known else None
+            words.spell(values[low:high]) if known else None
             for low, high, known in zip(bounds, bounds[1:], sequences.is_valid().to_pylist())
         ], pa.string())
 
