@@ -8,10 +8,13 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +79,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# The folders handed out inside each open ``discarded_work``, innermost last.
+_OPEN_WORK: list[list[str]] = []
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if _OPEN_WORK:
+        _OPEN_WORK[-1].append(path)
+    return path
+
+
+@contextmanager
+def discarded_work(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that :func:`new_work_dir` hands out inside, once the block ends.
+
+    For steps whose result is written elsewhere: frames that read those folders
+    cannot be used afterwards. Shuffle files are deleted when the JVM finds that
+    nothing refers to them, so it is asked to look.
+    """
+    _OPEN_WORK.append([])
+    try:
+        yield
+    finally:
+        for path in _OPEN_WORK.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        gc.collect()
+        spark._jvm.System.gc()
 
 
 def number_rows(frame: DataFrame, name: str) -> DataFrame:
