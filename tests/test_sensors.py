@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as bf
 from tests.conftest import rows_of, sql_rows
 from tidewater.functions.temporal import format_utc
-from tidewater.operators import alerts, readings, windows
+from tidewater.operators import alerts, readings, sequential, windows
 from tidewater.plans import sensors
 
 UTC = dt.timezone.utc
@@ -151,6 +151,20 @@ def test_sequential_operators_do_not_depend_on_hot_key_split(spark, sf001):
     assert rows_of(windows.count_window_sums(untimed, piece_rows=5)) == base
 
 
+@pytest.mark.parametrize(("rows", "cuts", "largest"), [(1000, 256, 110), (5000, 16, 5000 / 16 + 10)])
+def test_hot_keys_are_cut_by_their_own_distribution(spark, monkeypatch, rows, cuts, largest):
+    """One row of the initial read at 0, all others far away and close together."""
+    monkeypatch.setattr(sequential, "MAX_CUTS", cuts)
+    log = spark.range(rows).select(F.lit(1).alias("id"), F.when(F.col("id") == 0, 0).otherwise(F.lit(177 * 10**15) + 1000 * F.col("id")).alias("seq"))
+    cold = spark.range(50).select(F.lit(2).alias("id"), F.col("id").alias("seq"))
+    out = sequential.with_order_bucket(log.union(cold), "seq", "id", piece_rows=100)
+    sizes = {(r.id, r[1]): r["count"] for r in out.groupBy("id", sequential.BUCKET).count().collect()}
+    assert sizes.pop((2, 0)) == 50
+    assert rows / 100 <= len(sizes) <= 1.3 * rows / 100 and max(sizes.values()) <= largest
+    ends = out.where("id = 1").groupBy(sequential.BUCKET).agg(F.min("seq"), F.max("seq")).orderBy(sequential.BUCKET).collect()
+    assert all(a[2] < b[1] for a, b in zip(ends, ends[1:]))
+
+
 def test_window_stats_agree_with_window_sums(spark, sf001):
     stats = sensors.sensor_window_stats(spark, sf001)
     sums = sensors.event_time_window_sums(spark, sf001)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
+from tidewater.operators import sequential, windows
 from tidewater.operators.cdc import replica
 from tidewater.operators.cdc.tables import CAPTURED
 from tidewater.plans import cdc, jobs, sensors, text
@@ -92,6 +94,13 @@ def test_stateful_sensor_streams_equal_batch(spark, sf001, tmp_path, job, batch)
     assert rows_of(out) == rows_of(batch(spark, sf001))
 
 
+def test_large_count_windows_of_a_split_sensor(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequential, "PIECE_ROWS", 50)
+    job = partial(jobs.count_window_stream, size=17, slide=20)
+    out = _run_in_two_parts(tmp_path, f"{sf001}/sensor_feed.parquet", 3, job, spark, sf001, "seq")
+    assert rows_of(out) == rows_of(windows.count_window_sums(sensors.parse_readings(spark, sf001), 17, 20))
+
+
 def test_arrival_window_stream_equals_batch(spark, sf001, tmp_path):
     out = _run_in_two_parts(
         tmp_path, f"{sf001}/sensor_feed.parquet", 4, jobs.processing_time_window_stream, spark, sf001, "seq"

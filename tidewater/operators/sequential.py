@@ -7,7 +7,9 @@ one core. These helpers split only the *hot* keys:
 
 1. ``with_order_bucket`` counts the rows of every key and gives each row of a
    key with more than ``PIECE_ROWS`` an *order bucket*: one of ``rows / piece``
-   equal-width ranges of its sequence column. Other keys keep bucket 0.
+   ranges of its sequence column. They are cut at quantiles of that key's own
+   values, so they hold about as many rows each however the values are spread.
+   Other keys keep bucket 0.
 2. Windows run per (key, bucket), so a hot key is spread over many tasks.
 3. The bucket boundaries are fixed up from a per-(hot key, bucket) summary:
    running sums add the totals of the key's earlier buckets, carried values
@@ -29,13 +31,16 @@ from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
 HOT = "_hot_key"
-_WIDTH = "_bucket_width"
+_CUTS = "_bucket_cuts"
 
 # Rows of one key that a single task scans; a key with more is split.
 PIECE_ROWS = 1_000_000
-# At most so many keys are split, the largest first: their widths (a few MB) are
-# broadcast. Any other key then holds less than a hundred thousandth of the rows.
-MAX_HOT_KEYS = 100_000
+# At most so many keys are split, the largest first: their cuts are broadcast. Any
+# other key then holds less than a ten thousandth of the rows.
+MAX_HOT_KEYS = 10_000
+# A key is cut at up to so many quantiles. If it needs more pieces than that, each
+# range between two quantiles is divided into parts of equal width.
+MAX_CUTS = 256
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -68,20 +73,29 @@ def with_order_bucket(df: DataFrame, order_col: str, key: str, piece_rows: int =
     """Add ``_order_bucket`` and ``_hot_key``.
 
     Rows of a key with more than ``piece_rows`` rows get the range of
-    ``order_col`` they fall in, out of as many equal-width ranges as the key
-    needs; other rows get bucket 0. Buckets are monotone in the order column, so
-    ordering a key by (bucket, order) equals ordering it by order.
+    ``order_col`` they fall in, out of as many as the key needs; other rows get
+    bucket 0. Buckets are monotone in the order column, so ordering a key by
+    (bucket, order) equals ordering it by order.
     """
-    low, high = F.min(order_col).alias("_low"), F.max(order_col).alias("_high")
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), low, high).where(F.col("_rows") > piece_rows)
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > piece_rows)
     largest = counted.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
-    width = F.ceil((F.col("_high") - F.col("_low") + 1) / F.ceil(F.col("_rows") / piece_rows))
-    joined = df.join(F.broadcast(largest.select(key, "_low", width.alias(_WIDTH))), on=key, how="left")
-    bucket = F.floor((F.col(order_col) - F.col("_low")) / F.col(_WIDTH))
+    # Without a hot key, adaptive execution finds this join empty and reads nothing for it.
+    quantiles = F.percentile_approx(order_col, [k / MAX_CUTS for k in range(MAX_CUTS + 1)])
+    hot = df.select(key, order_col).join(F.broadcast(largest), on=key).groupBy(key, "_rows").agg(quantiles.alias(_CUTS))
+    pieces = F.ceil(F.col("_rows") / piece_rows)
+    ranges = F.least(pieces, F.lit(MAX_CUTS))
+    # Keep every so manyth quantile, the smallest and largest value among them.
+    chosen = F.transform(F.sequence(F.lit(0), ranges), lambda k: F.get(_CUTS, F.floor(k * MAX_CUTS / ranges).cast("int")))
+    hot = hot.select(key, chosen.alias(_CUTS), F.ceil(pieces / ranges).alias("_parts"))
+    value, parts = F.col(order_col), F.col("_parts")
+    inner = F.slice(_CUTS, F.lit(2), F.size(_CUTS) - 2)
+    joined = df.join(F.broadcast(hot), on=key, how="left").withColumn("_range", F.size(F.filter(inner, lambda c: c <= value)))
+    low, high = F.get(_CUTS, F.col("_range")), F.get(_CUTS, F.col("_range") + 1)
+    part = F.when(parts == 1, 0).otherwise(F.least(F.greatest(F.floor((value - low) * parts / (high - low + 1)), F.lit(0)), parts - 1))
     return (
-        joined.withColumn(HOT, F.col(_WIDTH).isNotNull())
-        .withColumn(BUCKET, F.coalesce(bucket, F.lit(0)).cast("long"))
-        .drop("_low", _WIDTH)
+        joined.withColumn(HOT, F.col(_CUTS).isNotNull())
+        .withColumn(BUCKET, F.coalesce(F.col("_range") * parts + part, F.lit(0)).cast("long"))
+        .drop(_CUTS, "_range", "_parts")
     )
 
 
@@ -185,24 +199,22 @@ def carried(
         raise ValueError("direction must be 'previous' or 'next'")
     keys, part = list(layout.keys), layout.part
     ordering = _order_struct(order)
-    if direction == "previous":
-        local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        bucket_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        pick, edge = F.last, F.max_by
-    else:
-        local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-        bucket_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
-        pick, edge = F.first, F.min_by
+    # The next value is the previous one in falling order. A frame that reaches to the
+    # end of the key would be read anew for every row.
+    turn, edge = (F.asc, F.max_by) if direction == "previous" else (F.desc, F.min_by)
+    before = (Window.unboundedPreceding, -1)
+    local_w = Window.partitionBy(*part).orderBy(*map(turn, order)).rowsBetween(*before)
+    bucket_w = Window.partitionBy(*keys).orderBy(turn(BUCKET)).rowsBetween(*before)
 
     if not layout.split:
         out = df
         for name, expr in values.items():
-            out = out.withColumn(name, pick(expr, ignorenulls=True).over(local_w))
+            out = out.withColumn(name, F.last(expr, ignorenulls=True).over(local_w))
         return out
     local = df
     for name, expr in values.items():
         local = local.withColumn(f"_value_{name}", expr)
-        local = local.withColumn(f"_local_{name}", pick(F.col(f"_value_{name}"), ignorenulls=True).over(local_w))
+        local = local.withColumn(f"_local_{name}", F.last(F.col(f"_value_{name}"), ignorenulls=True).over(local_w))
     if from_input and layout.source is not None:
         edges = [edge(expr, F.when(expr.isNotNull(), ordering)).alias(f"_edge_{name}") for name, expr in values.items()]
         summary = layout.source.where(F.col(HOT)).groupBy(*part).agg(*edges)
@@ -213,7 +225,7 @@ def carried(
         ]
         summary = local.groupBy(*part).agg(_any_hot(), *edges).where("_hot")
     carry = summary.select(
-        *part, *[pick(F.col(f"_edge_{name}"), ignorenulls=True).over(bucket_w).alias(f"_carry_{name}") for name in values]
+        *part, *[F.last(F.col(f"_edge_{name}"), ignorenulls=True).over(bucket_w).alias(f"_carry_{name}") for name in values]
     )
     out = _fix_up(local, carry, part)
     for name in values:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.temporal import floor_instant, instant_of_wall_clock
 from tidewater.operators.cdc import changelog, export, normalize, replica
 from tidewater.operators.cdc.tables import CAPTURED, METEO_WEATHER, CaptureTable
+from tidewater.session import new_work_dir
 from tidewater.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -127,6 +128,13 @@ def _weather_events(spark: SparkSession, tables_dir: str, table: CaptureTable =
     )
 
 
+def _written_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events as a written table: operators that read them several times parse the log once."""
+    path = new_work_dir(spark, "weather-events")
+    _weather_events(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def snapshot_then_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot followed by every split change of meteo.weather."""
     return _weather_events(spark, tables_dir).select("seq", "sub", "op", "id", "from_snapshot")
@@ -164,8 +172,7 @@ def server_zone_instants(spark: SparkSession, tables_dir: str, zone: str = "Asia
 
 def apply_changes_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather replica a keyed target database holds after every statement."""
-    events = _weather_events(spark, tables_dir)
-    return replica.strict(events)
+    return replica.strict(_written_events(spark, tables_dir))
 
 
 def compact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,8 +183,7 @@ def compact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replica_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every weather row."""
-    events = _weather_events(spark, tables_dir)
-    versions = replica.history(events)
+    versions = replica.history(_written_events(spark, tables_dir))
     return versions.select(
         "id", "from_seq", "to_seq", "deleted", F.nullif(F.col("image.city"), F.lit("")).alias("city"), F.col("image.hum").alias("hum")
     )
@@ -192,7 +198,7 @@ def replica_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
 
 def replica_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where the upsert and the strict replica disagree."""
-    events = _weather_events(spark, tables_dir)
+    events = _written_events(spark, tables_dir)
     strict = replica.strict(events)
     return replica.diff(replica.upsert(events), strict)
 

@@ -169,15 +169,24 @@ def event_time_window_stream(
 
 
 def count_window_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run: RunOptions = RunOptions(), source: str | DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    run: RunOptions = RunOptions(),
+    source: str | DataFrame | None = None,
+    size: int = 3,
+    slide: int = 5,
 ) -> DataFrame:
-    """Size-3, slide-5 count windows per sensor from the feed read as a stream."""
+    """At every ``slide``-th reading of a sensor the tem sum of its last ``size``, from the feed read as a stream."""
     work = _work(spark, "count-windows", work_dir)
     source = table_path(tables_dir, "sensor_feed") if source is None else source
     feed = sensor_streams.feed_stream(spark, source, run)
-    counted = sensor_streams.count_window_stream(sensor_streams.parsed_stream(feed, timed=False))
-    await_query(sensor_streams.start_file_sink(counted, f"{work}/windows", f"{work}/checkpoint", run), run)
-    return spark.read.schema(sensor_streams.COUNT_SCHEMA).parquet(f"{work}/windows")
+    parsed = sensor_streams.parsed_stream(feed, timed=False)
+    writer = parsed.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(
+        lambda df, batch_id: sensor_streams.add_count_windows(df, batch_id, f"{work}/windows", f"{work}/state", size, slide)
+    )
+    await_query(with_trigger(writer, run).start(), run)
+    return read_batches(spark, f"{work}/windows", sensor_streams.COUNT_SCHEMA).drop("batch_id")
 
 
 def jump_alerts_stream(
@@ -187,9 +196,12 @@ def jump_alerts_stream(
     work = _work(spark, "jump-alerts", work_dir)
     source = table_path(tables_dir, "sensor_feed") if source is None else source
     feed = sensor_streams.feed_stream(spark, source, run)
-    alerts = sensor_streams.jump_alert_stream(sensor_streams.parsed_stream(feed, timed=True))
-    await_query(sensor_streams.start_file_sink(alerts, f"{work}/alerts", f"{work}/checkpoint", run), run)
-    return spark.read.schema(sensor_streams.ALERT_SCHEMA).parquet(f"{work}/alerts")
+    parsed = sensor_streams.parsed_stream(feed, timed=True)
+    writer = parsed.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(
+        lambda df, batch_id: sensor_streams.add_jump_alerts(df, batch_id, f"{work}/alerts", f"{work}/state")
+    )
+    await_query(with_trigger(writer, run).start(), run)
+    return read_batches(spark, f"{work}/alerts", sensor_streams.ALERT_SCHEMA).drop("batch_id")
 
 
 def _quarantine(spark, feed: DataFrame, timed: bool, out_dir: str, checkpoint: str, run: RunOptions):
@@ -253,18 +265,15 @@ def sensor_jump_alert_job(
     )
     json_query = with_trigger(json_writer, run).start()
     quarantine = _quarantine(spark, feed, True, f"{work}/rejects", f"{work}/checkpoint-rejects", run)
-    alerts = alert_lines(sensor_streams.jump_alert_stream(timed)).select(
-        "seq", "name", "hum", "previous", F.col("line").alias("alert")
-    )
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{work}/alerts", batch_id)
-        write_batch(df.select("alert"), f"{work}/alert_lines", batch_id, fmt="text")
+        found = sensor_streams.add_jump_alerts(df, batch_id, f"{work}/alerts", f"{work}/state")
+        write_batch(alert_lines(found).select("line"), f"{work}/alert_lines", batch_id, fmt="text")
 
-    writer = alerts.writeStream.outputMode("append").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(emit)
+    writer = timed.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(emit)
     await_query(with_trigger(writer, run).start(), run, json_query, quarantine)
-    schema = "seq long, name string, hum int, previous int, alert string"
-    return read_batches(spark, f"{work}/alerts", schema).drop("batch_id")
+    found = alert_lines(read_batches(spark, f"{work}/alerts", sensor_streams.ALERT_SCHEMA))
+    return found.select("seq", "name", "hum", "previous", F.col("line").alias("alert"))
 
 
 # ---------------------------------------------------------------- change data capture

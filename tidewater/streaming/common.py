@@ -67,6 +67,44 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long").parquet(folder)
 
 
+# The state tables of so many micro-batches are merged into one.
+MERGE_EVERY = 16
+
+
+@dataclass(frozen=True)
+class KeyedState:
+    """The latest row of every key over the micro-batches of a job, kept as tables under ``root``.
+
+    ``schema`` lists the columns, ``key`` first. A micro-batch writes the rows it
+    changed; reading takes the last merged table and the batches since, at most
+    ``MERGE_EVERY`` in all, so the cost of a batch does not grow with their number.
+    Every table is named by its batch and replaced when the batch is tried again.
+    """
+
+    spark: SparkSession
+    root: str
+    key: str
+    schema: str
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows as all micro-batches before ``batch_id`` left them."""
+        merged = batch_id // MERGE_EVERY * MERGE_EVERY
+        paths = [f"{self.root}/merged/before={merged}"] if merged else []
+        paths += [f"{self.root}/changed/batch={n}" for n in range(merged, batch_id)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return latest_per_key(self.spark.read.schema(f"{self.schema}, as_of long").parquet(*paths), [self.key], "as_of")
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that the micro-batch changed, one for each key."""
+        rows.withColumn("as_of", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.root}/changed/batch={batch_id}")
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            changed = self.spark.read.schema(self.schema).parquet(f"{self.root}/changed/batch={batch_id}")
+            so_far = self.before(batch_id).withColumn("as_of", F.lit(-1)).unionByName(changed.withColumn("as_of", F.lit(0)))
+            merged = latest_per_key(so_far, [self.key], "as_of").withColumn("as_of", F.lit(batch_id).cast("long"))
+            merged.write.mode("overwrite").parquet(f"{self.root}/merged/before={batch_id + 1}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

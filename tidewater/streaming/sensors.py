@@ -3,117 +3,100 @@ jump alerts with per-sensor state.
 
 Windowed sums use Spark's streaming aggregation in append mode: a window is
 emitted once, when the watermark passes its end. Count windows and jump alerts
-need each sensor's readings in sequence order, so they keep a small per-sensor
-state (``applyInPandasWithState``): the last level, the last two values, the
-reading count and the last sequence number processed. A record seen again
-(same or lower sequence number) is skipped, so redelivered copies count once.
+need each sensor's readings in sequence order. Every micro-batch is an ordered
+scan like the batch form, to which one row per sensor adds what earlier batches
+left: the last sequence number and level, or the reading count and the open sum. A
+record seen again (same or lower sequence number) is skipped, so copies count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.operators import readings
-from tidewater.session import ship_package
+from tidewater.operators import readings, sequential
 from tidewater.sources.tables import SENSOR_FEED, read_stream
-from tidewater.streaming.common import RunOptions, open_aggregate_state, with_trigger
+from tidewater.streaming.common import KeyedState, RunOptions, open_aggregate_state, with_trigger, write_batch
 
 WINDOW_SCHEMA = "name string, window_start timestamp, window_end timestamp, tem_sum long, readings long"
 ALERT_SCHEMA = "seq long, name string, hum int, previous int, time_ms long"
-ALERT_STATE = "previous int, last_seq long"
+ALERT_STATE = "name string, seq long, hum int"
 COUNT_SCHEMA = "name string, n long, seq long, tem_sum long"
-COUNT_STATE = "n long, t1 long, t2 long, last_seq long"
+COUNT_STATE = "name string, seq long, total long, open_sum long"
 
 
 def feed_stream(spark: SparkSession, source: str | DataFrame, run: RunOptions) -> DataFrame:
     return read_stream(spark, source, SENSOR_FEED, run.max_files_per_trigger)
 
 
-def _fresh_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
-    """A sensor's rows of this micro-batch in seq order, without copies or rows seen before."""
-    frame = pd.concat(list(pdfs), ignore_index=True)
-    frame = frame.drop_duplicates("seq").sort_values("seq", kind="stable")
-    if last_seq is not None:
-        frame = frame[frame["seq"] > last_seq]
-    return frame
-
-
-def _alert_step(threshold: int, initial: int):
-    def step(key, pdfs, state: GroupState):
-        prev, last_seq = state.get if state.exists else (initial, None)
-        rows = _fresh_rows(pdfs, last_seq)
-        if rows.empty:
-            return
-        hum = rows["hum"].to_numpy(dtype=np.int64)
-        previous = np.concatenate(([prev], hum[:-1]))
-        hit = np.abs(hum - previous) > threshold
-        state.update((int(hum[-1]), int(rows["seq"].iloc[-1])))
-        out = rows[hit]
-        if len(out):
-            yield pd.DataFrame(
-                {
-                    "seq": out["seq"].to_numpy(np.int64),
-                    "name": out["name"].to_numpy(object),
-                    "hum": out["hum"].to_numpy(np.int32),
-                    "previous": previous[hit].astype(np.int32),
-                    "time_ms": out["time_ms"].to_numpy(np.int64),
-                }
-            )
-
-    return step
-
-
-def jump_alert_stream(timed: DataFrame, threshold: int = 10, initial: int = 0) -> DataFrame:
-    """Jump alerts over a stream of timed readings (``seq, name, hum, time_ms``), in append mode."""
-    ship_package(timed.sparkSession)
-    return timed.select("seq", "name", "hum", "time_ms").groupBy("name").applyInPandasWithState(
-        _alert_step(threshold, initial), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+@contextmanager
+def _kept(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` held in memory or on disk for the block, as several steps of a micro-batch read it."""
+    frame = frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
 
+def _after_state(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, sequential.Layout]:
+    """The rows of a micro-batch that follow what their sensor sent before, and one row (``held``) with its state.
 
-def _count_step(size: int, slide: int):
-    def step(key, pdfs, state: GroupState):
-        n, t1, t2, last_seq = state.get if state.exists else (0, None, None, None)
-        rows = _fresh_rows(pdfs, last_seq)
-        if rows.empty:
-            return
-        tem = rows["tem"].to_numpy(dtype=np.int64)
-        history = [v for v in (t1, t2) if v is not None]
-        values = np.concatenate((np.array(history, dtype=np.int64), tem))
-        ordinals = n + np.arange(1, len(tem) + 1)
-        offset = len(history)
-        hits = np.nonzero(ordinals % slide == 0)[0]
-        out = []
-        for i in hits:
-            j = i + offset
-            out.append((key[0], int(ordinals[i]), int(rows["seq"].iloc[i]), int(values[j - size + 1 : j + 1].sum())))
-        tail = values[-2:].tolist()
-        tail = [None] * (2 - len(tail)) + tail
-        state.update((int(ordinals[-1]), tail[0], tail[1], int(rows["seq"].iloc[-1])))
-        if out:
-            yield pd.DataFrame(out, columns=["name", "n", "seq", "tem_sum"])
-
-    return step
-
-
-def count_window_stream(untimed: DataFrame, size: int = 3, slide: int = 5) -> DataFrame:
-    """Count windows over a stream of readings (``seq, name, tem``), in append mode.
-
-    The state keeps the last two values, which covers windows of up to three
-    readings.
+    The state takes its place in the sensor's order, so what comes before it was
+    seen already and is left out. No join by sensor is needed, and a busy sensor is
+    cut into pieces like in any ordered scan.
     """
-    if not 0 < size <= min(slide, 3):
-        raise ValueError("the streaming count window keeps at most three readings")
-    ship_package(untimed.sparkSession)
-    return untimed.select("seq", "name", "tem").groupBy("name").applyInPandasWithState(
-        _count_step(size, slide), COUNT_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    rows = rows.withColumn("held", F.lit(False)).unionByName(state.withColumn("held", F.lit(True)), allowMissingColumns=True)
+    base, layout = sequential.partition_for_scan(rows, ["name"], "seq", dedupe=["seq", "held"])
+    seen = sequential.carried(base, layout, ["seq", "held"], {"_seen": F.when(F.col("held"), True)}, "next", from_input=False)
+    return seen.where("_seen IS NULL").drop("_seen"), layout
+
+
+def add_jump_alerts(rows: DataFrame, batch_id: int, out_dir: str, state_dir: str, threshold: int = 10, initial: int = 0) -> DataFrame:
+    """Write the jump alerts of a micro-batch of timed readings (``seq, name, hum, time_ms``) and return them as written."""
+    spark = rows.sparkSession
+    state = KeyedState(spark, state_dir, "name", ALERT_STATE)
+    with _kept(rows.select("seq", "name", "hum", "time_ms")) as rows:
+        after, layout = _after_state(rows, state.before(batch_id))
+        carried = sequential.carried(after, layout, ["seq", "held"], {"previous": F.col("hum")}, from_input=False)
+        previous = F.coalesce("previous", F.lit(initial)).cast("int")
+        with _kept(sequential.drop_scan_columns(carried.withColumn("previous", previous))) as levels:
+            jump = F.abs(F.col("hum").cast("long") - F.col("previous")) > threshold
+            write_batch(levels.where(~F.col("held") & jump).select("seq", "name", "hum", "previous", "time_ms"), out_dir, batch_id)
+            latest = F.max_by("hum", F.struct("seq", "held")).alias("hum")
+            state.update(levels.groupBy("name").agg(F.max("seq").alias("seq"), latest), batch_id)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/batch_id={batch_id}")
+
+
+def add_count_windows(rows: DataFrame, batch_id: int, out_dir: str, state_dir: str, size: int = 3, slide: int = 5) -> None:
+    """Write the count windows that a micro-batch of readings (``seq, name, tem``) completes.
+
+    A sensor's state is its number of readings and the sum so far of its open
+    window, so windows may be of any size.
+    """
+    if not 0 < size <= slide:
+        raise ValueError("count windows need 0 < size <= slide")
+    state = KeyedState(rows.sparkSession, state_dir, "name", COUNT_STATE)
+    with _kept(rows.select("seq", "name", "tem")) as rows:
+        after, layout = _after_state(rows, state.before(batch_id))
+        counted = sequential.running_sums(after, layout, ["seq", "held"], {"n": F.when(F.col("held"), F.col("total")).otherwise(1)})
+        # The window that the next reading belongs to, for a state; the reading's own otherwise.
+        window = F.floor(F.when(F.col("held"), F.col("n")).otherwise(F.col("n") - 1) / slide)
+        member = F.pmod(F.col("n") - 1, F.lit(slide)) >= slide - size
+        windows = counted.groupBy("name", window.alias("window")).agg(
+            F.max("n").alias("n"), F.max("seq").alias("seq"),
+            F.sum(F.when(F.col("held"), F.col("open_sum")).when(member, F.col("tem").cast("long"))).alias("tem_sum"),
+        )
+        complete = F.col("n") == (F.col("window") + 1) * slide
+        with _kept(windows) as windows:
+            write_batch(windows.where(complete).select("name", "n", "seq", "tem_sum"), out_dir, batch_id)
+            last = F.max_by(F.struct("seq", "n", F.when(~complete, F.col("tem_sum")).alias("open_sum")), "window")
+            latest = windows.groupBy("name").agg(last.alias("s"))
+            latest = latest.select("name", "s.seq", F.col("s.n").alias("total"), F.coalesce("s.open_sum", F.lit(0)).alias("open_sum"))
+            state.update(latest, batch_id)
 
 
 def drop_copies(rows: DataFrame, delay: str = "1 minute") -> DataFrame:
