@@ -21,7 +21,9 @@ from tidewater.operators.cdc import replica as cdc_replica
 from tidewater.operators.cdc.tables import ARCHIVE_WEATHER, CAPTURED, METEO_STATION, METEO_WEATHER
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import CHANGE_FEED, SENSOR_FEED, read_stream, read_table, table_path
+from tidewater.sources.text import text_lines
 from tidewater.streaming import jdbc
+from tidewater.streaming import lines as line_streams
 from tidewater.streaming import sensors as sensor_streams
 from tidewater.streaming import text as text_streams
 from tidewater.streaming.common import (
@@ -80,6 +82,34 @@ def word_running_totals_stream(
     return text_streams.running_totals_stream(spark, source, work, run)
 
 
+def text_folder_feed(spark: SparkSession, folder: str, work_dir: str | None = None, run: RunOptions = RunOptions()) -> DataFrame:
+    """Number the lines of text files that keep landing in ``folder``: ``n, value``.
+
+    With ``streaming.lines.follow_lines(spark, work_dir)`` as their ``source``, the
+    word count and sensor jobs run on the numbered lines.
+    """
+    work = _work(spark, "text-feed", work_dir)
+    return line_streams.number_landed_lines(spark, folder, work, run).select("n", "value")
+
+
+def live_sensor_windows(
+    spark: SparkSession, folder: str, work_dir: str | None = None, run: RunOptions = RunOptions(), size_seconds: int = 10
+) -> DataFrame:
+    """Sum tem per sensor and window of the job's own clock, straight from sensor lines that land in ``folder``.
+
+    A window is written once the clock has passed its end, whether or not more lines
+    come. A bounded run ends when the folder is silent and every window is closed.
+    """
+    work = _work(spark, "live-windows", work_dir)
+    reader = spark.readStream.option("latestFirst", "false")
+    if run.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(run.max_files_per_trigger))
+    lines = text_lines(reader, folder).select(F.lit(0).alias("seq"), F.col("value").alias("line"))
+    parsed = sensor_streams.parsed_stream(lines, timed=False)
+    sensor_streams.run_clock_windows(parsed, f"{work}/windows", f"{work}/checkpoint", run, size_seconds)
+    return spark.read.schema(sensor_streams.WINDOW_SCHEMA).parquet(f"{work}/windows")
+
+
 # ---------------------------------------------------------------- landing
 
 

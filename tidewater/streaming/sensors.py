@@ -11,15 +11,22 @@ record seen again (same or lower sequence number) is skipped, so copies count on
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewater.operators import readings, sequential
+from tidewater.session import ship_package
 from tidewater.sources.tables import SENSOR_FEED, read_stream
-from tidewater.streaming.common import KeyedState, RunOptions, open_aggregate_state, with_trigger, write_batch
+from tidewater.streaming.common import KeyedState, RunOptions, await_query, open_aggregate_state, with_trigger, write_batch
 
 WINDOW_SCHEMA = "name string, window_start timestamp, window_end timestamp, tem_sum long, readings long"
 ALERT_SCHEMA = "seq long, name string, hum int, previous int, time_ms long"
@@ -152,6 +159,84 @@ def event_window_sum_stream(feed: DataFrame, delay: str, size: str = "10 seconds
     return sums.select("name", F.col("counted.start").alias("window_start"), F.col("counted.end").alias("window_end"), "tem_sum", "readings")
 
 
+class ClockWindows(StatefulProcessor):
+    """Sums of a sensor in windows of the processing clock. A timer closes each window at its end."""
+
+    def __init__(self, size_seconds: int):
+        self.size = 1000 * size_seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.sums = handle.getMapState("sums", "window_start long", "tem_sum long, readings long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        now = timerValues.getCurrentProcessingTimeInMs()
+        start = now - now % self.size
+        tem_sum, readings = self.sums.getValue((start,)) if self.sums.containsKey((start,)) else (0, 0)
+        for part in rows:
+            tem_sum, readings = tem_sum + int(part["tem_sum"].sum()), readings + int(part["readings"].sum())
+        self.sums.updateValue((start,), (tem_sum, readings))
+        self.handle.registerTimer(start + self.size)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs()
+        start = end - self.size
+        if self.sums.containsKey((start,)):
+            tem_sum, readings = self.sums.getValue((start,))
+            self.sums.removeKey((start,))
+            bounds = {name: pd.to_datetime([at], unit="ms", utc=True) for name, at in (("window_start", start), ("window_end", end))}
+            yield pd.DataFrame({"name": [key[0]], **bounds, "tem_sum": [tem_sum], "readings": [readings]})
+
+    def close(self) -> None:
+        pass
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each sensor of an Arrow batch, so that a busy one sends few rows to its state."""
+    for batch in batches:
+        sums = pa.Table.from_batches([batch]).group_by("name").aggregate([("tem", "sum"), ("tem", "count")])
+        yield from sums.select(["name", "tem_sum", "tem_count"]).rename_columns(["name", "tem_sum", "readings"]).to_batches()
+
+
+def run_clock_windows(rows: DataFrame, out_dir: str, checkpoint: str, run: RunOptions, size_seconds: int = 10) -> None:
+    """Write the tem sum of every sensor and window of the processing clock as the clock passes the window's end."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    partial = rows.select("name", F.col("tem").cast("long").alias("tem")).mapInArrow(_partial_sums, "name string, tem_sum long, readings long")
+    closed = partial.groupBy("name").transformWithStateInPandas(ClockWindows(size_seconds), WINDOW_SCHEMA, "append", "ProcessingTime")
+    # Timers need this kind of state store; a query keeps the one that it started with.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = start_file_sink(closed, out_dir, checkpoint, replace(run, bounded=False))
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+    if not run.bounded:
+        await_query(query, run)
+        return
+    end = None if run.timeout_seconds is None else time.monotonic() + run.timeout_seconds
+    try:
+        open_until = time.time() + size_seconds
+        while query.isActive:
+            query.awaitTermination(0.5)
+            progress = query.lastProgress
+            if progress is None:
+                continue
+            at = dt.datetime.fromisoformat(progress.timestamp).timestamp()
+            if progress.numInputRows:
+                open_until = max(open_until, at + size_seconds)
+            elif at > open_until and not query.status["isTriggerActive"]:
+                break
+            if end is not None and time.monotonic() > end:
+                raise TimeoutError("the feed did not fall silent in time")
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def start_file_sink(frame: DataFrame, out_dir: str, checkpoint: str, run: RunOptions, mode: str = "append"):
     writer = (
         frame.writeStream.outputMode(mode).format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
