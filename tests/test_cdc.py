@@ -14,7 +14,7 @@ from tests import brute_force as bf
 from tests.conftest import rows_of, sql_rows
 from tidewater.functions.temporal import instant_of_wall_clock
 from tidewater.operators.cdc import changelog, export, normalize, replica
-from tidewater.operators.cdc.tables import NUMERIC, STRING, CaptureTable, ColumnSpec
+from tidewater.operators.cdc.tables import METEO_WEATHER, NUMERIC, STRING, CaptureTable, ColumnSpec
 from tidewater.plans import cdc, jobs
 
 DEMO = CaptureTable(
@@ -388,3 +388,19 @@ def test_server_zone_instants_cover_the_replica(spark, sf001):
     epoch, shift = dt.datetime(1970, 1, 1), dt.timedelta(hours=8)
     expected = {k: None if v is None else (v - shift - epoch) // dt.timedelta(microseconds=1) for k, v in replica_rows.items()}
     assert {r.id: r.us for r in got} == expected
+
+
+def test_lost_change_audit(spark, log_case):
+    tables, _, _ = log_case
+    events = replica.with_expected_image(changelog.split_keys(changelog.valid_changes(cdc.decoded_changes(spark, tables))), METEO_WEATHER)
+    left = {r.id: (0, r.image) for r in replica.events_from_snapshot(spark.read.parquet(f"{tables}/weather_rows.parquet"), METEO_WEATHER).collect()}
+    want = {}
+    for e in sorted(events.collect(), key=lambda e: (e.seq, e["sub"])):
+        before, row = left.get(e.id, (None, None))
+        lost = None if e.op == "r" else ("delete" if row else None) if e.op == "c" else "insert" if row is None else "update" if row != e.expected else None
+        if lost:
+            want[e.seq, e["sub"]] = (e.id, before, lost)
+        left[e.id] = (e.seq, e.image)
+    got = cdc.lost_change_audit(spark, tables)
+    assert {(r.seq, r["sub"]): (r.id, r.prev_seq, r.missing) for r in got.collect()} == want
+    assert {missing for *_, missing in want.values()} == {"insert", "update", "delete"}

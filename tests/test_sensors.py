@@ -135,6 +135,7 @@ def test_sensor_queries_match_brute_force(spark, request, which):
         (sensors.sensor_hourly_rollup, sensors.SENSOR_HOURLY_ROLLUP_SQL),
         (sensors.unique_readings, sensors.UNIQUE_READINGS_SQL),
         (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
+        (sensors.late_window_corrections, sensors.LATE_WINDOW_CORRECTIONS_SQL),
         (sensors.window_reports_in_zone, sensors.WINDOW_REPORTS_IN_ZONE_SQL),
     ],
 )
@@ -252,3 +253,26 @@ def test_report_template_leaves_names_alone(spark):
     sums = spark.createDataFrame(rows, "name string, window_start timestamp, window_end timestamp, tem_sum long")
     got = windows.window_report_in_zone(sums, "Asia/Shanghai", "{name}: {start} - {end} = {sum} {x}").first().report
     assert got == "{sum} s1: 2026-03-03,00:00:00 - 2026-03-03,00:00:10 = 41 {x}"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_hourly_levels_match_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    feed = pd.read_parquet(f"{tables}/sensor_feed.parquet")
+    arrived = {r.seq: r.arrived_at.value // 1000 for r in feed.itertuples()}
+    until, hour, by_name = max(arrived.values()), 3_600_000_000, {}
+    for seq, r in bf.parse_feed(feed, timed=False).items():
+        if "reason" not in r:
+            by_name.setdefault(r["name"], []).append((arrived[seq], seq, r["hum"]))
+    want = {}
+    for name, rows in by_name.items():
+        rows.sort()
+        for (at, _, hum), (end, *_) in zip(rows, [*rows[1:], (until,)]):
+            own = at - at % hour
+            for start in range(own, max(end, at + 1), hour):
+                area, known, count = want.get((name, start), (0, 0, 0))
+                held = min(end, start + hour) - max(at, start)
+                want[name, start] = (area + hum * held, known + held, count + (start == own))
+    got = {(r.name, r.at): (r.mean_level, r.readings) for r in sensors.sensor_hourly_level(spark, tables).withColumn("at", F.unix_micros("hour")).collect()}
+    assert got == {k: (pytest.approx(area / known), count) for k, (area, known, count) in want.items() if known}
+    assert any(count == 0 for _, count in got.values())

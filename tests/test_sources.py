@@ -40,4 +40,4 @@ def test_jdbc_snapshot_reads_all_rows_in_ranges(spark, sf001):
 def test_file_names_keep_their_characters(spark, tmp_path):
     (tmp_path / "a+b c%20d.txt").write_text("one\ntwo\n")
     rows = read_text_files(spark, str(tmp_path)).collect()
-    assert [(r.file_path, r.line_no, r.value) for r in rows] == [("a+b c%20d.txt", 1, "one"), ("a+b c%20d.txt", 2, "two")]
+    assert sorted((r.file_path, r.line_no, r.value) for r in rows) == [("a+b c%20d.txt", 1, "one"), ("a+b c%20d.txt", 2, "two")]

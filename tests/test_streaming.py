@@ -20,7 +20,16 @@ from tidewater.plans import cdc, jobs, sensors, text
 from tidewater.sources.tables import TEXT_LINES, read_stream
 from tidewater.streaming import text as text_streams
 from tidewater.streaming.common import RunOptions
-from tidewater.streaming.replication import ReplicaStore, stored_keys, write_compacted
+from tidewater.streaming.replication import (
+    ReplicaStore,
+    replica_rows,
+    replicate_batch,
+    restore,
+    save_point,
+    seed,
+    stored_keys,
+    write_compacted,
+)
 
 RUN = RunOptions(bounded=True, max_files_per_trigger=1, timeout_seconds=600)
 
@@ -323,3 +332,44 @@ def test_tombstone_compaction(spark, sf001, tmp_path):
     log = spark.read.parquet(f"{sf001}/change_feed.parquet").select("seq", "arrived_at")
     write_compacted(ReplicaStore(spark, f"{work}/compacted"), again, CAPTURED, log)
     assert rows_of(stored_keys(again, CAPTURED)) == rows_of(out)
+
+
+def test_restored_replication_equals_the_saved_one(spark, sf001, tmp_path):
+    """Back to one point twice, the second time from a batch that failed half way."""
+    files, inbox = _staged(tmp_path, f"{sf001}/change_feed.parquet", 3, "arrived_at")
+    work = str(tmp_path / "work")
+    store = ReplicaStore(spark, f"{work}/replicas")
+
+    def run(checkpoint):
+        return rows_of(jobs.table_replication_job(spark, sf001, work_dir=work, run=RUN, source=inbox, checkpoint=f"{work}/{checkpoint}"))
+
+    _deliver(files, inbox, 1)
+    saved = run("a")
+    invalid = store.dead_letters().count()
+    save_point(store, f"{work}/a", "first")
+    _deliver(files, inbox, 3)
+    end = run("a")
+    assert end != saved
+    for checkpoint in ("b", "c"):
+        restore(store, "first", f"{work}/{checkpoint}")
+        assert rows_of(replica_rows(store, CAPTURED)) == saved and store.dead_letters().count() == invalid
+        assert run(checkpoint) == end
+        assert store.dead_letters().count() == cdc.change_dead_letters(spark, sf001).count()
+        store.write(CAPTURED[0], store.read(CAPTURED[0]).drop("_bucket").limit(5), 50)  # never committed
+
+
+def test_unfinished_first_version_is_written_again(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/weather_rows.parquet")
+    store = ReplicaStore(spark, str(tmp_path / "store"), buckets=2)
+    seed(store, CAPTURED[0], rows.limit(3))
+    os.rename(f"{store.table_dir(CAPTURED[0])}/_synced", tmp_path / "marker")  # as if the write had stopped before its end
+    seed(store, CAPTURED[0], rows)
+    assert store.read(CAPTURED[0]).count() == rows.count()
+
+
+def test_redelivered_dead_letters_are_reported_once(spark, tmp_path):
+    store = ReplicaStore(spark, str(tmp_path / "store"))
+    bad = spark.createDataFrame([(7, "s.meteo.weather", None, "{", dt.datetime(2026, 3, 1))], "seq long, topic string, msg_key string, payload string, arrived_at timestamp")
+    for batch in (0, 1, 1):
+        replicate_batch(store, bad, batch, CAPTURED)
+    assert [r.reason for r in store.dead_letters().collect()] == ["invalid_json"]

@@ -63,6 +63,7 @@ def test_running_totals_do_not_depend_on_hot_key_split(spark, sf001):
         (text_plans.word_running_totals, text_plans.WORD_RUNNING_TOTALS_SQL),
         (text_plans.top_words, text_plans.TOP_WORDS_SQL),
         (text_plans.word_count_per_file, text_plans.WORD_COUNT_PER_FILE_SQL),
+        (text_plans.file_keywords, text_plans.FILE_KEYWORDS_SQL),
         (text_plans.document_lines, text_plans.DOCUMENT_LINES_SQL),
         (text_plans.document_word_count, text_plans.DOCUMENT_WORD_COUNT_SQL),
     ],

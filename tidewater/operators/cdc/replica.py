@@ -55,8 +55,8 @@ def events_from_snapshot(rows: DataFrame, table: CaptureTable) -> DataFrame:
     )
 
 
-def events_from_changes(split: DataFrame, table: CaptureTable) -> DataFrame:
-    """Key-split valid changes of one table as events with typed images."""
+def events_from_changes(split: DataFrame, table: CaptureTable, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key-split valid changes of one table as events with typed images; ``keep`` names columns to carry along."""
     mine = split.where((F.col("database") == table.database) & (F.col("table_name") == table.table))
     return mine.select(
         "seq",
@@ -66,9 +66,38 @@ def events_from_changes(split: DataFrame, table: CaptureTable) -> DataFrame:
         F.when(F.col("image").isNotNull(), typed_image(F.col("image"), table)).alias("image"),
         "ts_ms",
         F.lit(False).alias("from_snapshot"),
+        *keep,
     )
 
 
+def with_expected_image(split: DataFrame, table: CaptureTable) -> DataFrame:
+    """The events of one table with ``expected``: the typed image that an update or delete says it found."""
+    events = events_from_changes(split.withColumn("found", F.when(F.col("op").isin("u", "d"), F.col("before"))), table, keep=("found",))
+    return events.withColumn("expected", F.when(F.col("found").isNotNull(), typed_image(F.col("found"), table))).drop("found")
+
+
+def lost_changes(events: DataFrame, piece_rows: int | None = None) -> DataFrame:
+    """Events that do not fit the row which the events of their key before them left.
+
+    An insert should find no row, an update or delete the image it names
+    (``expected``). Rows of the initial read are not checked. Returns ``seq, sub, id,
+    prev_seq`` (of the key's previous event) and ``missing``, the kind of change that
+    would explain it: ``insert``, ``delete`` or ``update``.
+    """
+    base, layout = sequential.partition_for_scan(events, ["id"], "seq", dedupe=["seq", "sub"], piece_rows=piece_rows)
+    order = ["seq", "sub"]
+    left = sequential.carried(base, layout, order, {"left": F.struct("seq", "image")}, from_input=False)
+    row = F.col("left.image")
+    missing = (
+        F.when(F.col("op") == "r", None)
+        .when(F.col("op") == "c", F.when(row.isNotNull(), "delete"))
+        .when(row.isNull(), "insert")
+        .when(~row.eqNullSafe(F.col("expected")), "update")
+    )
+    found = left.select("seq", "sub", "id", F.col("left.seq").alias("prev_seq"), missing.alias("missing"))
+    return found.where("missing IS NOT NULL")
+
+
 def _image_columns(events: DataFrame) -> list[str]:
     return [f.name for f in events.schema["image"].dataType.fields]
 
@@ -199,6 +228,8 @@ __all__ = [
     "history",
     "compact",
     "diff",
+    "with_expected_image",
+    "lost_changes",
     "decoded_weather_events",
     "T",
 ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import SIGNED_DIGITS, strict_int
 from tidewater.functions.temporal import instant_from_millis
+from tidewater.operators import sequential
 
 UNTIMED_FIELDS = 3
 TIMED_FIELDS = 4
@@ -123,6 +124,39 @@ def outages(readings: DataFrame, latest: Column, silence_seconds: int = 3600) ->
     )
 
 
+def interval_levels(readings: DataFrame, until: Column, seconds: int = 3600, piece_rows: int | None = None) -> DataFrame:
+    """Mean level of each sensor per interval, weighted by how long each level held: ``name, start, mean_level, readings``.
+
+    A level (``hum``) holds from its arrival to the sensor's next one, the last one
+    to ``until``. Intervals are aligned to the epoch and appear where the level is
+    known for some time; ``readings`` counts those that arrived within. Each reading
+    is weighed within its own interval first, so one row per sensor and interval is
+    left before silent intervals are filled in.
+    """
+    size = seconds * 1_000_000
+    rows = readings.select("name", "seq", "hum", F.unix_micros("arrived_at").alias("at"))
+    base, layout = sequential.partition_for_scan(rows, ["name"], "at", piece_rows=piece_rows)
+    following = sequential.carried(base, layout, ["at", "seq"], {"next": F.col("at")}, direction="next")
+    held = following.withColumn("next", F.coalesce("next", F.unix_micros(until)))
+    start = F.col("at") - F.pmod(F.col("at"), F.lit(size))
+    inside = F.least("next", start + size) - F.col("at")
+    weighed = held.groupBy("name", start.alias("start")).agg(
+        F.sum(F.col("hum").cast("decimal(12,0)") * inside).alias("area"), F.sum(inside).alias("known"), F.count(F.lit(1)).alias("readings"),
+        F.max_by(F.struct("hum", "next"), F.struct("at", "seq")).alias("last"),
+    )
+    # The last level of an interval goes on through all intervals up to the next reading.
+    later = F.filter(F.sequence(F.col("start") + size, F.greatest("last.next", F.col("start") + size), F.lit(size)), lambda s: s < F.col("last.next"))
+    own = F.array(F.struct("start", "area", "known", "readings"))
+    filled = F.transform(later, lambda s: F.struct(
+        s.alias("start"), (F.col("last.hum").cast("decimal(12,0)") * (F.least("last.next", s + size) - s)).alias("area"),
+        (F.least("last.next", s + size) - s).alias("known"), F.lit(0).cast("long").alias("readings"),
+    ))
+    parts = weighed.select("name", F.inline(own)).unionByName(weighed.select("name", F.inline(filled)))
+    sums = parts.groupBy("name", "start").agg(F.sum("area").alias("area"), F.sum("known").alias("known"), F.sum("readings").alias("readings"))
+    mean = F.col("area").cast("double") / F.col("known")
+    return sums.where("known > 0").select("name", F.timestamp_micros("start").alias("start"), mean.alias("mean_level"), "readings")
+
+
 def readings_json(readings: DataFrame) -> DataFrame:
     """Each timed reading as a JSON object with members hum, name, tem and time, nulls omitted."""
     doc = F.to_json(
@@ -203,6 +237,7 @@ __all__ = [
     "fail_on_rejects",
     "unique_readings",
     "outages",
+    "interval_levels",
     "readings_json",
     "with_event_time",
     "tem_totals",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import space_split
@@ -60,6 +60,21 @@ def top_words(totals: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
+def distinctive_words(totals: DataFrame, documents: Column, by: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each group apart: ``by, rank, word, occurrences, files, score``.
+
+    ``totals`` has the ``count`` of each ``word`` per group, ``documents`` is the number
+    of groups. The score is the count times the logarithm of how rare the word is among
+    groups, to six decimals; ties are in code point order.
+    """
+    spread = totals.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("occurrences") * F.log(documents / F.col("files")), 6)
+    scored = totals.withColumnRenamed("count", "occurrences").join(spread, "word").withColumn("score", score)
+    # Spark keeps only the first k rows of a group in each task before it shuffles them.
+    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(by, "rank", "word", "occurrences", "files", "score")
+
+
 def distinct_words_estimate(tokens: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words: one row, ``distinct_words``.
 

@@ -44,6 +44,26 @@ def window_sums(
     )
 
 
+def late_corrections(readings: DataFrame, size_seconds: int = 10, disorder_seconds: int = 3) -> DataFrame:
+    """Windows of event time whose report missed readings: ``name, window_start, window_end, reported_sum, corrected_sum, late``.
+
+    A window is reported ``disorder_seconds`` after its end by the arrival clock.
+    Readings (``name, tem, event_ts, arrived_at``) that arrive later are late; the
+    reported sum is null if all were.
+    """
+    window = F.window("event_ts", f"{size_seconds} seconds")
+    tem = F.col("tem").cast("long")
+    late = F.unix_micros("arrived_at") > F.unix_micros("w.end") + disorder_seconds * 1_000_000
+    return (
+        readings.where("event_ts IS NOT NULL")
+        .withColumn("w", window)
+        .groupBy("name", "w")
+        .agg(F.sum(F.when(~late, tem)).alias("reported_sum"), F.sum(tem).alias("corrected_sum"), F.count(F.when(late, 1)).alias("late"))
+        .where("late > 0")
+        .select("name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reported_sum", "corrected_sum", "late")
+    )
+
+
 def window_stats(readings: DataFrame, time_col: str = "event_ts", size: str = "10 seconds") -> DataFrame:
     """Per sensor and window: count, 64-bit tem sum, tem and hum extremes and mean hum."""
     return (

@@ -203,6 +203,15 @@ def replica_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replica.diff(replica.upsert(events), strict)
 
 
+def lost_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of meteo.weather that do not fit the row before them, a sign that the log has lost others."""
+    changes = replica.with_expected_image(changelog.split_keys(_valid(spark, tables_dir)), METEO_WEATHER)
+    first = replica.events_from_snapshot(_weather_rows(spark, tables_dir), METEO_WEATHER)
+    path = new_work_dir(spark, "change-audit")
+    first.unionByName(changes, allowMissingColumns=True).write.parquet(path)
+    return replica.lost_changes(spark.read.parquet(path))
+
+
 def change_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replication freshness: per captured table and UTC hour of commit time, the
     number of valid changes and the mean and worst delay in milliseconds from

@@ -316,11 +316,12 @@ def table_replication_job(
     run: RunOptions = RunOptions(),
     source: str | DataFrame | None = None,
     tables: tuple = CAPTURED,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Continuously replicate the captured tables: meteo.weather from its initial read,
     every table from the change stream. Replica tables, dead letters and commits
     are written under ``<work>/replicas``; progress is checkpointed every
-    trigger (3 s by default when not bounded).
+    trigger (3 s by default when not bounded), in ``<work>/checkpoint`` or the given folder.
 
     Returns the live rows: ``database, table_name, id, last_seq`` (null for
     rows of the initial read that no change touched).
@@ -329,7 +330,7 @@ def table_replication_job(
     source = table_path(tables_dir, "change_feed") if source is None else source
     store = ReplicaStore(spark, f"{work}/replicas")
     initial = {METEO_WEATHER: read_table(spark, tables_dir, "weather_rows")} if METEO_WEATHER in tables else {}
-    replicate(spark, store, source, f"{work}/checkpoint", tables, initial, run)
+    replicate(spark, store, source, checkpoint or f"{work}/checkpoint", tables, initial, run)
     return replica_rows(store, tables)
 
 

@@ -97,6 +97,18 @@ def event_time_window_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.window_sums(event_time_readings(spark, tables_dir), "event_ts", with_count=True)
 
 
+def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-time windows whose report, 3 seconds after their end, missed late readings: the sum then and now."""
+    rows = readings.with_event_time(_arrival_readings(spark, tables_dir, timed=True))
+    return windows.late_corrections(rows)
+
+
+def sensor_hourly_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean water level per sensor and UTC hour, weighted by how long each level held."""
+    latest = _feed(spark, tables_dir).agg(F.max("arrived_at")).scalar()
+    return readings.interval_levels(_arrival_readings(spark, tables_dir), latest).withColumnRenamed("start", "hour")
+
+
 def sensor_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, sum, extremes and mean per sensor per 10-second event-time window."""
     return windows.window_stats(event_time_readings(spark, tables_dir))
@@ -314,3 +326,15 @@ SELECT name, window_start,
        || strftime(window_end AT TIME ZONE 'Asia/Shanghai', '%Y-%m-%d,%H:%M:%S') || ' = ' || CAST(tem_sum AS VARCHAR) AS report
 FROM ({WINDOW_TEM_SUMS_SQL})
 """
+
+LATE_WINDOW_CORRECTIONS_SQL = rf"""
+WITH r AS (
+  SELECT name, tem, make_timestamp(1000 * time_ms) AS t, arrived_at AT TIME ZONE 'UTC' AS arrived
+  FROM ({PARSE_TIMED_READINGS_SQL}) JOIN (SELECT DISTINCT seq, arrived_at FROM sensor_feed) USING (seq)
+  WHERE time_ms BETWEEN -62135596800000 AND 253402300799999
+), w AS (SELECT *, time_bucket(INTERVAL 10 SECONDS, t, TIMESTAMP '1970-01-01') AS s FROM r)
+SELECT name, s AS window_start, s + INTERVAL 10 SECONDS AS window_end,
+       CAST(sum(tem) FILTER (arrived <= s + INTERVAL 13 SECONDS) AS BIGINT) AS reported_sum,
+       CAST(sum(tem) AS BIGINT) AS corrected_sum, count(*) FILTER (arrived > s + INTERVAL 13 SECONDS) AS late
+FROM w GROUP BY ALL HAVING late > 0
+"""

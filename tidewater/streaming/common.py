@@ -121,6 +121,16 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder, such as a checkpoint, to one that does not exist yet."""
+    if path_exists(spark, target):
+        raise FileExistsError(target)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    here, there = hadoop.Path(source), hadoop.Path(target)
+    there.getFileSystem(conf).mkdirs(there.getParent())
+    hadoop.FileUtil.copy(here.getFileSystem(conf), here, there.getFileSystem(conf), there, False, conf)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
