@@ -104,11 +104,24 @@ def line_similarity(a: str, b: str) -> float:
 
 
 def _shingle_sets(lines: list[str]) -> list[np.ndarray]:
-    return [np.unique(_shingle_hashes(_characters([line])[0])) for line in lines]
+    """The sorted distinct shingle hashes of each line."""
+    if not lines:
+        return []
+    points, bounds = _characters(lines)
+    hashes, out = _shingle_hashes(points), []
+    for low, high in zip(bounds[:-1].tolist(), (bounds[1:] - SHINGLE + 1).tolist()):
+        own = hashes[low:high]
+        own.sort()
+        first = np.ones(len(own), bool)
+        np.not_equal(own[1:], own[:-1], out=first[1:])
+        out.append(own[first])
+    return out
 
 
 def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
-    common = len(np.intersect1d(x, y, assume_unique=True))
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")  # merges the two sorted runs
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
     return common / (len(x) + len(y) - common)
 
 
