@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import time
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidewater.operators import sequential, windows
-from tidewater.operators.cdc import replica
+from tidewater.operators.cdc import changelog, replica
 from tidewater.operators.cdc.tables import CAPTURED
 from tidewater.plans import cdc, jobs, sensors, text
 from tidewater.sources.tables import TEXT_LINES, read_stream
@@ -22,6 +23,9 @@ from tidewater.streaming import text as text_streams
 from tidewater.streaming.common import RunOptions
 from tidewater.streaming.replication import (
     ReplicaStore,
+    apply_changes,
+    bucket_before,
+    bucket_of,
     replica_rows,
     replicate_batch,
     restore,
@@ -273,10 +277,8 @@ def test_sql_export_job(spark, sf001, tmp_path):
 
 
 def test_replica_batch_rewrites_only_touched_buckets(spark, sf001, tmp_path):
-    from tidewater.operators.cdc import changelog
     from tidewater.operators.cdc.tables import METEO_WEATHER
     from tidewater.sources.tables import read_table
-    from tidewater.streaming.replication import ReplicaStore, apply_changes, replica_rows, seed
 
     store = ReplicaStore(spark, str(tmp_path / "replicas"), buckets=8)
     seed(store, METEO_WEATHER, read_table(spark, sf001, "weather_rows"))
@@ -355,14 +357,14 @@ def test_restored_replication_equals_the_saved_one(spark, sf001, tmp_path):
         assert rows_of(replica_rows(store, CAPTURED)) == saved and store.dead_letters().count() == invalid
         assert run(checkpoint) == end
         assert store.dead_letters().count() == cdc.change_dead_letters(spark, sf001).count()
-        store.write(CAPTURED[0], store.read(CAPTURED[0]).drop("_bucket").limit(5), 50)  # never committed
+        store.write(CAPTURED[0], store.read(CAPTURED[0]).limit(5), 50)  # never committed
 
 
 def test_unfinished_first_version_is_written_again(spark, sf001, tmp_path):
     rows = spark.read.parquet(f"{sf001}/weather_rows.parquet")
     store = ReplicaStore(spark, str(tmp_path / "store"), buckets=2)
     seed(store, CAPTURED[0], rows.limit(3))
-    os.rename(f"{store.table_dir(CAPTURED[0])}/_synced", tmp_path / "marker")  # as if the write had stopped before its end
+    os.rename(f"{store.table_dir(CAPTURED[0])}/_layout", tmp_path / "layout")  # as if the write had stopped before its end
     seed(store, CAPTURED[0], rows)
     assert store.read(CAPTURED[0]).count() == rows.count()
 
@@ -373,3 +375,47 @@ def test_redelivered_dead_letters_are_reported_once(spark, tmp_path):
     for batch in (0, 1, 1):
         replicate_batch(store, bad, batch, CAPTURED)
     assert [r.reason for r in store.dead_letters().collect()] == ["invalid_json"]
+
+
+def test_more_buckets_take_keys_from_their_origin_alone(spark):
+    counts = (1, 2, 3, 5, 8, 13)
+    keys = spark.range(500).select(*[bucket_of(F.col("id"), n).alias(str(n)) for n in counts]).collect()
+    for few, many in itertools.combinations(counts, 2):
+        assert {r[str(many)] for r in keys} == set(range(many))
+        assert all(bucket_before(r[str(many)], few) == r[str(few)] for r in keys)
+
+
+def test_buckets_split_as_a_replica_grows(spark, sf001, tmp_path):
+    """From three rows to all, over several batches, one of which is tried twice."""
+    weather = CAPTURED[0]
+    store = ReplicaStore(spark, str(tmp_path / "store"), bucket_bytes=20_000)
+    seed(store, weather, spark.read.parquet(f"{sf001}/weather_rows.parquet").limit(3))
+    log = spark.read.parquet(f"{sf001}/change_feed.parquet")
+    parts, counts = log.randomSplit([1.0, 1.0, 1.0], seed=1), [len(store.layout(weather))]
+    for batch, part in ((0, parts[0]), (1, parts[1]), (2, parts[2]), (3, parts[0])):
+        if batch == 2:
+            split = changelog.split_keys(changelog.valid_changes(changelog.decode(changelog.first_arrivals(part.limit(50)), CAPTURED)))
+            apply_changes(store, split, CAPTURED, batch)  # not committed
+        replicate_batch(store, part, batch, CAPTURED)
+        counts.append(len(store.layout(weather)))
+    assert counts[0] == 1 and counts == sorted(counts) and counts[-1] > 2
+    rows = store.read(weather)
+    assert rows.count() == rows.select("id").distinct().count()
+    whole = ReplicaStore(spark, str(tmp_path / "whole"))
+    seed(whole, weather, spark.read.parquet(f"{sf001}/weather_rows.parquet").limit(3))
+    replicate_batch(whole, log, 0, CAPTURED)
+    assert rows_of(stored_keys(store, CAPTURED)) == rows_of(stored_keys(whole, CAPTURED))
+
+
+def test_landing_reads_only_folders_that_overlap(spark, tmp_path):
+    """Three batches of made-up lines; the last repeats one old line, of the first batch."""
+    inbox, work = tmp_path / "inbox", tmp_path / "work"
+    start = dt.datetime(2026, 3, 1)
+    for n, seqs in enumerate((range(100), range(100_000, 100_100), [7, *range(200_000, 200_100)])):
+        rows = spark.createDataFrame([(s, start, f"s {s} 1") for s in seqs], "seq long, arrived_at timestamp, line string")
+        rows.coalesce(1).write.mode("append").parquet(str(inbox))
+        if n == 2:
+            os.rename(work / "landed" / "batch_id=1", tmp_path / "away")  # would fail if it were read
+        landed = jobs.sensor_feed_landing(spark, str(tmp_path), work_dir=str(work), run=RUN, source=str(inbox))
+    assert sorted(r.seq for r in landed.collect()) == [*range(100), *range(200_000, 200_100)]
+    assert jobs.seq_ranges(landed.limit(0)) == []

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+PLAIN_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def _epoch_ntz() -> Column:
@@ -58,7 +59,10 @@ def format_wall_clock(ntz: Column, pattern: str) -> Column:
 
     ``date_format`` places it in the session zone first, where an hour may be
     missing. So dates are formatted as such, and times on a day without a clock change.
+    The usual pattern is that of Spark's own text form, which is several times cheaper.
     """
+    if pattern == PLAIN_PATTERN:
+        return F.substring_index(ntz.cast("string"), ".", 1)
     seconds = F.date_part(F.lit("SECOND"), ntz)
     clock = F.make_timestamp_ntz(F.lit(2000), F.lit(1), F.lit(1), F.hour(ntz), F.minute(ntz), seconds)
     fields = re.finditer(r"'(?:[^']|'')*'|([A-Za-z])\1*|[^A-Za-z']+", pattern)

@@ -114,8 +114,13 @@ def _table_statements(table: CaptureTable, where: Column, fmt: TemporalFormats)
     """Insert and update statements of ``table`` built column by column."""
     values, pairs = [], []
     for c in table.columns:
-        raw = F.col("after").getItem(c.name)
-        v = text_value(raw, c.sql_class, fmt) if c.sql_class in TEMPORAL else raw
+        v = F.col("after").getItem(c.name)
+        if c.sql_class in TEMPORAL:
+            # Formatted text is never empty; naming it once formats it once.
+            value = F.coalesce(quote_literal(text_value(v, c.sql_class, fmt)), F.lit("null"))
+            values.append(value)
+            pairs.append(F.concat(F.lit(f"{c.name}="), value))
+            continue
         values.append(F.when(_is_blank(v), F.lit("null")).otherwise(quote_literal(v)))
         rendered = v if c.sql_class == NUMERIC else quote_literal(v)
         pairs.append(F.concat(F.lit(f"{c.name}="), F.when(_is_blank(v), F.lit("null")).otherwise(rendered)))

@@ -27,6 +27,7 @@ from tidewater.streaming import lines as line_streams
 from tidewater.streaming import sensors as sensor_streams
 from tidewater.streaming import text as text_streams
 from tidewater.streaming.common import (
+    KeyedState,
     RunOptions,
     await_query,
     path_exists,
@@ -113,20 +114,46 @@ def live_sensor_windows(
 # ---------------------------------------------------------------- landing
 
 
-def _land(spark, source, schema, out_dir, checkpoint, run, first_per_seq):
-    """Append each record once per seq: within a micro-batch one row per seq, and
-    seqs already landed by earlier batches are skipped (anti join on the seq
-    column of the landing table, which is pruned to the seq column)."""
+def seq_ranges(rows: DataFrame) -> list[tuple[int, int]]:
+    """Ranges that hold every ``seq`` of the rows, at most 130 however many rows there are.
+
+    Rows are grouped by the order of magnitude of their distance from the median,
+    so that a few old records delivered again do not stretch the range of the new ones.
+    """
+    middle = rows.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    if middle is None:
+        return []
+    away = F.col("seq").cast("double") - F.lit(float(middle))
+    group = F.signum(away) * F.floor(F.log2(F.abs(away) + 1) + 1)
+    found = rows.where("seq IS NOT NULL").groupBy(group).agg(F.min("seq"), F.max("seq")).collect()
+    return sorted((r[1], r[2]) for r in found)
+
+
+def _land(spark, source, schema, work, run, first_per_seq):
+    """Append each record once per seq to ``<work>/landed``: within a micro-batch one row
+    per seq, and seqs landed by earlier batches are skipped. An index of the seq ranges
+    of every batch tells which earlier folders can hold them, and only those are read."""
     stream = read_stream(spark, source, schema, run.max_files_per_trigger)
+    index = KeyedState(spark, f"{work}/ranges", "batch_id", "batch_id long, ranges array<struct<first: long, last: long>>")
+    out_dir = f"{work}/landed"
 
     def land_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = first_per_seq(df)
-        if path_exists(spark, out_dir):
-            landed = spark.read.parquet(out_dir).where(F.col("batch_id") != batch_id).select("seq")
-            fresh = fresh.join(landed, "seq", "left_anti")
-        write_batch(fresh, out_dir, batch_id)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land_batch)
+        fresh = first_per_seq(df).persist()
+        try:
+            ranges = seq_ranges(fresh)
+            index.update(spark.createDataFrame([(batch_id, ranges)], index.schema), batch_id)
+            own = F.lit([r[0] for r in ranges]), F.lit([r[1] for r in ranges])
+            meets = lambda r: F.exists(F.arrays_zip(*own), lambda o: (r["first"] <= o["1"]) & (o["0"] <= r["last"]))
+            earlier = index.before(batch_id).where(F.exists("ranges", meets)).select("batch_id").collect() if ranges else []
+            if earlier:
+                landed = spark.read.schema("seq long").parquet(*[f"{out_dir}/batch_id={r.batch_id}" for r in earlier])
+                write_batch(fresh.join(landed, "seq", "left_anti"), out_dir, batch_id)
+            else:
+                write_batch(fresh, out_dir, batch_id)
+        finally:
+            fresh.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(land_batch)
     await_query(with_trigger(writer, run).start(), run)
 
 
@@ -136,7 +163,7 @@ def sensor_feed_landing(
     """Land the raw sensor lines once per seq, unchanged: ``seq, arrived_at, line``."""
     work = _work(spark, "sensor-landing", work_dir)
     source = table_path(tables_dir, "sensor_feed") if source is None else source
-    _land(spark, source, SENSOR_FEED, f"{work}/landed", f"{work}/checkpoint", run, lambda df: df.dropDuplicates(["seq"]))
+    _land(spark, source, SENSOR_FEED, work, run, lambda df: df.dropDuplicates(["seq"]))
     return read_batches(spark, f"{work}/landed", "seq long, arrived_at timestamp, line string").drop("batch_id")
 
 
@@ -146,7 +173,7 @@ def change_feed_landing(
     """Land the change records once per seq, first arrival kept, payloads unchanged."""
     work = _work(spark, "change-landing", work_dir)
     source = table_path(tables_dir, "change_feed") if source is None else source
-    _land(spark, source, CHANGE_FEED, f"{work}/landed", f"{work}/checkpoint", run, changelog.first_arrivals)
+    _land(spark, source, CHANGE_FEED, work, run, changelog.first_arrivals)
     schema = "seq long, topic string, msg_key string, payload string, arrived_at timestamp"
     return read_batches(spark, f"{work}/landed", schema).drop("batch_id")
 

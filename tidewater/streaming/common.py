@@ -141,6 +141,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The sub-folders of ``path`` with the bytes of their files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return {f.getName(): fs.getContentSummary(f).getLength() for f in folders}
+
+
 def open_aggregate_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Groups still held in the state of a streaming aggregation (``key``, ``value``).
 
