@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.boosting import BoostedTrees, fit_trees
-from tidewater.llm.page_layouts import layout
+from tidewater.llm.page_layouts import known_labels, layout
 
 TRAINING_PAGES = 600
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements by their part in a page.
@@ -55,15 +55,12 @@ MAIN_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "t
 
 
 class Block:
-    __slots__ = ("tag", "parent", "depth", "side", "main", "above_side", "above_main", "label", "text", "links", "inside", "children", "runs", "begins")
+    __slots__ = ("tag", "parent", "depth", "side", "main", "above_side", "above_main", "attributes", "text", "links", "inside", "children", "runs", "begins")
 
     def __init__(self, tag: str, parent: "Block | None", attributes: str, begins: int):
         self.tag, self.parent, self.begins = tag, parent, begins
-        self.side, self.main, self.label = 0, 0, None if parent is None else parent.label
-        for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
-            if name.lower() == "data-main":
-                self.label = int(value.strip("\"'"))
-                continue
+        self.attributes, self.side, self.main = attributes, 0, 0
+        for _, value in ATTRIBUTE.findall(attributes) if attributes else ():
             words = {w.lower() for w in WORD.findall(value)}
             self.side += len(words & SIDE_WORDS)
             self.main += len(words & MAIN_WORDS)
@@ -159,14 +156,17 @@ def features(blocks: list[Block]) -> np.ndarray:
         for sums in (text, links, count):
             sums[id(b.parent)] += sums[id(b)]
     whole = max(text[id(blocks[0])], 1)
+    telling = sum(b.side + b.main > 0 for b in blocks) / len(blocks)
     rows = []
     for b in blocks:
         size, siblings = text[id(b)], b.parent.children if b.parent else [b]
         near = text[id(b.parent)] if b.parent else whole
+        above = b.parent or b
         rows.append((
             b.side, b.main, b.above_side, b.above_main, b.tag in TEXT_TAGS, b.tag in ("li", "ul", "ol"), b.depth,
             np.log1p(size), np.log1p(b.text), min(links[id(b)] / max(size, 1), 1.0), np.log1p(size / count[id(b)]), size / whole,
             size / max(near, 1), len(siblings), b.begins / whole,
+            telling, links[id(above)] / max(text[id(above)], 1), max(text[id(c)] for c in siblings[:1] + siblings[-1:]) / whole,
         ))
     return np.array(rows, float)
 
@@ -201,9 +201,10 @@ def page_model() -> BoostedTrees:
     x, y = [], []
     for seed in range(TRAINING_PAGES):
         blocks, _ = parse(layout(seed))
-        told = [i for i, b in enumerate(blocks) if b.label is not None]
+        labels = known_labels(blocks)
+        told = [i for i, b in enumerate(blocks) if id(b) in labels]
         x.append(features(blocks)[told])
-        y += [blocks[i].label for i in told]
+        y += [labels[id(blocks[i])] for i in told]
     return fit_trees(np.concatenate(x), np.array(y, float))
 
 

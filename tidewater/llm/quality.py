@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.llm.bitfilter import flag_marked, mark_keys
+
 from tidewater.llm.textarrays import text_bytes, word_hashes
 
 STATISTICS = (
@@ -154,8 +156,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     """Fit the model on the documents that ``labels`` marks.
 
     Rows join on ``doc_id``; a null id joins nothing, and a repeated label
-    counts once.
+    counts once. Only texts whose id has a label (and, by the fixed size of the bit
+    filter, some others) are described.
     """
-    described = docs.select(F.col(doc_id).alias("id"), text_statistics(F.col(text)).alias("statistics"))
     marks = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")).distinct()
-    return fit_discriminant(described.join(marks, "id"))
+    known = mark_keys(marks.select(F.col("id").cast("string")), "id")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    texts = flag_marked(texts, F.col("id").cast("string"), known, "labelled").where("labelled")
+    return fit_discriminant(texts.select("id", text_statistics("text").alias("statistics")).join(marks, "id"))

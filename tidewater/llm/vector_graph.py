@@ -140,6 +140,8 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshol
 
 def _unit(vectors: pd.Series) -> np.ndarray:
     x = np.stack(vectors.to_numpy()).astype(np.float64)
+    # Scaled by powers of two, which is exact, so that no square overflows or vanishes.
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
