@@ -198,3 +198,10 @@ def test_near_vectors(spark):
     for i, _ in odd:
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_extreme_length(spark):
+    """Two directions, each with a tiny, a usual and a huge vector."""
+    rows = [(3 * way + i, [size * x for x in v]) for way, v in enumerate(([1.0, 2.0], [2.0, -1.0])) for i, size in enumerate((1e-170, 1.0, 1e200))]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (2, i // 3 * 3) for i in range(6)}
