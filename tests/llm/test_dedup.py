@@ -5,16 +5,19 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.fuzzy_lines import drop_repeated_lines, line_similarity, similar_pairs
-from tidewater.llm.jaccard_join import similar_documents
+from tidewater.llm.jaccard_join import fold, parities, similar_documents
 from tidewater.llm.vector_graph import link_recall, near_vectors
+from tidewater.session import checkpoint_root
 
 
 def made_up_text(r: random.Random, words: int) -> str:
@@ -101,6 +104,26 @@ def test_similar_documents_match_brute_force(spark, width, percent):
     assert len(set(root.values())) < len(ids) - 40
 
 
+def test_similar_documents_leave_neither_published_hashes_nor_sets(spark):
+    texts = [" ".join(f"w{k % 97}x{k // 97 + j // 2}" for k in range(400)) + f" end{j}" for j in range(4)]
+    root = Path(checkpoint_root(spark))
+    before = set(root.iterdir())
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(0, 0), (1, 0), (2, 2), (3, 2)]
+    left = {c for folder in set(root.iterdir()) - before for path in folder.glob("**/*.parquet") for c in pq.read_schema(path).names}
+    assert {"a", "b", "node"} <= left and not left & {"keys", "shingles"}
+
+
+def test_parities_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for n, m, common in ((40, 50, 38), (700, 500, 450), (3000, 2500, 2400)):
+        hashes = rng.integers(0, 2**64, n + m - common, np.uint64)
+        x, y = parities(hashes[:n]), parities(hashes[n - common :])
+        least = min(len(x), len(y))
+        apart = np.bitwise_count(fold(x, least) ^ fold(y, least)).sum()
+        assert 0.7 * (n + m - 2 * common) <= apart <= n + m - 2 * common
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidewater.llm.bitfilter import flag_marked, mark_keys
 from tidewater.llm.components import aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix
-from tidewater.session import new_work_dir, number_rows
+from tidewater.session import discarded_work, new_work_dir, number_rows
 
 SHINGLE = 6
 # A line of only these characters is blank. It separates paragraphs and belongs to no group.
@@ -297,7 +297,10 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     """
     rows = number_rows(docs, "fuzzy-lines-rows")
     body = F.col("doc")[text]
-    gone = repeated_lines(rows.select("row", F.col("doc")[doc_id].alias("id"), body.alias("text")), threshold)
+    path = new_work_dir(docs.sparkSession, "fuzzy-lines-gone")
+    with discarded_work(docs.sparkSession):  # all that led to the positions makes room before whole texts are joined
+        repeated_lines(rows.select("row", F.col("doc")[doc_id].alias("id"), body.alias("text")), threshold).write.parquet(path)
+    gone = docs.sparkSession.read.parquet(path)
     marked = rows.join(gone, "row", "left")
     # Spark runs Python functions on every row, so only the texts to change are handed over.
     change = F.col("at").isNotNull()

@@ -12,7 +12,7 @@ Sets are handled in size bands, each with its own number of segments:
   of its shingles; a segment then stands for two differences instead of one.
 
 What a band costs (hashes published against chance meetings) decides between
-the two. All pairs found are verified with the exact sets.
+the two. Pairs that their parities allow are verified with the exact sets.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.llm.bitfilter import flag_marked, mark_keys
 from tidewater.llm.components import aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix, shingle_sets
-from tidewater.session import new_work_dir
+from tidewater.session import discarded_work, new_work_dir
 
 SKETCH_LONGS = 8
 SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
@@ -87,27 +88,40 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
     return np.unique(np.concatenate(keys)), short
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each class of shingles, telling if their number is odd; at least two classes for each shingle."""
+    classes = max(64 * SKETCH_LONGS, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def fold(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parities of the same shingles in fewer classes, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size))
+
+
 def _profiles(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _parts(batch):
-                n, node, short, sketch, keys, ends = [], [], [], [], [], [0]
+                n, node, short, sketch, parity, keys, ends = [], [], [], [], [], [], [0]
                 for own in shingle_sets(part.column("text"), width):
                     found, few = segment_keys(own, percent) if len(own) else (own, False)
                     n.append(len(own))
                     node.append(own)
                     short.append(few)
-                    odd = np.bincount((own & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-                    sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    bits = parities(own)
+                    sketch.append(fold(bits, 8 * SKETCH_LONGS).view(np.int64))
+                    parity.append(bits.tobytes())
                     keys.append(found)
                     ends.append(ends[-1] + len(found))
                 bits = np.array(sketch, np.int64).reshape(-1, SKETCH_LONGS)
                 flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), _nodes(node),
-                     pa.array(short, pa.bool_()), *[pa.array(np.ascontiguousarray(b)) for b in bits.T],
+                     pa.array(short, pa.bool_()), *[pa.array(np.ascontiguousarray(b)) for b in bits.T], pa.array(parity, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                    names=["doc_id", "n", "node", "short", *SKETCH, "keys"],
+                    names=["doc_id", "n", "node", "short", *SKETCH, "parity", "keys"],
                 )
 
     return run
@@ -153,6 +167,21 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _near(percent: int):
+    """Like :func:`_may_link`, by all parities of two sets with ``total`` shingles together."""
+
+    @F.arrow_udf(T.BooleanType())
+    def near(total: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+        out = []
+        for size, a, b in zip(total.to_pylist(), x.to_pylist(), y.to_pylist()):
+            least = min(len(a), len(b))
+            apart = fold(np.frombuffer(a, np.uint8), least) ^ fold(np.frombuffer(b, np.uint8), least)
+            out.append(int(np.bitwise_count(apart.view(np.uint64)).sum()) * (100 + percent) <= (100 - percent) * size)
+        return pa.array(out, pa.bool_())
+
+    return near
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The groups of documents linked by similar texts: one row per row of ``docs``.
 
@@ -171,73 +200,76 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     spark = docs.sparkSession
     path = new_work_dir(spark, "jaccard")
 
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
+    def written(frame: DataFrame, name: str, folder: str = path) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n long, node long, short boolean, {', '.join(f'{s} long' for s in SKETCH)}, keys array<long>"
-    profiles = written(texts.mapInArrow(_profiles(width, percent), schema), "profiles")
-
-    published = profiles.select("node", F.explode("keys").alias("key"))
-    shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = written(shared, "shared")
-    likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").drop("likely")
-    members = written(likely.join(shared, "key").distinct(), "members")
+    schema = f"doc_id {kind}, n long, node long, short boolean, {', '.join(f'{s} long' for s in SKETCH)}, parity binary, keys array<long>"
+    with discarded_work(spark):  # the published hashes take more room than all that is kept of them
+        work = new_work_dir(spark, "jaccard-keys")
+        profiles = written(texts.mapInArrow(_profiles(width, percent), schema), "profiles", work)
+        published = profiles.select("node", F.explode("keys").alias("key"))
+        shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        shared = written(shared.select("key", "low"), "shared", work)
+        likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").drop("likely")
+        members = written(likely.join(shared, "key").distinct(), "members")
+        facts = profiles.where("n > 0").groupBy("node").agg(
+            F.min("n").alias("n"), F.min("doc_id").alias("doc_id"), F.max("short").alias("short"),
+            *[F.min(s).alias(s) for s in SKETCH], F.min("parity").alias("parity"),
+        )
+        facts = written(facts, "facts")
+        placed = written(profiles.select("doc_id", "n", "node"), "placed")
 
-    facts = profiles.where("n > 0").groupBy("node").agg(
-        F.min("n").alias("n"), F.min("doc_id").alias("doc_id"), F.max("short").alias("short"), *[F.min(s).alias(s) for s in SKETCH]
-    )
-    facts = written(facts, "facts")
-    first = members.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b"))
-    second = members.where("node <> high").select(F.least("high", "node").alias("a"), F.greatest("high", "node").alias("b"))
+    # Each node is first compared with the smallest one that it shares a segment with.
+    pairs = members.where("node <> low").groupBy("node").agg(F.min("low").alias("a")).select("a", F.col("node").alias("b"))
     few = facts.where("short")
     if few.head(1):  # their links need not show in any segment
         rare = few.alias("x").join(facts.alias("y"), _may_link("x", "y", percent) & (F.col("x.node") != F.col("y.node")))
-        second = second.union(rare.select(F.least("x.node", "y.node"), F.greatest("x.node", "y.node")))
+        pairs = pairs.union(rare.select(F.least("x.node", "y.node"), F.greatest("x.node", "y.node")))
 
     def possible(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct()
-        sided = pairs.join(facts.select(F.col("node").alias("a"), F.struct("n", *SKETCH).alias("x")), "a").join(
-            facts.select(F.col("node").alias("b"), F.struct("n", *SKETCH).alias("y")), "b"
+        sided = pairs.join(facts.select(F.col("node").alias("a"), F.struct("n", *SKETCH, "parity").alias("x")), "a").join(
+            facts.select(F.col("node").alias("b"), F.struct("n", *SKETCH, "parity").alias("y")), "b"
         )
-        return sided.where(_may_link("x", "y", percent)).select("a", "b")
-
-    def sets_of(nodes: DataFrame, name: str) -> DataFrame:
-        """The exact sets of the given nodes."""
-        wanted = written(nodes.distinct().join(facts.select("node", "doc_id"), "node"), f"{name}-nodes")
-        some = flag_marked(texts, F.col("doc_id"), mark_keys(wanted, "doc_id"), "wanted").where("wanted").select("doc_id", "text")
-        sets = some.mapInArrow(_sets(width), f"doc_id {kind}, node long, shingles array<long>")
-        # An id can repeat with another text: the node decides.
-        own = sets.join(wanted.select("node"), "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
-        return written(own, f"{name}-sets")
-
-    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs whose exact sets are similar enough."""
-        both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").join(
-            sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a"
-        )
-        common = F.size(F.array_intersect("x", "y"))
-        return both.select("a", "b", common.alias("c"), (F.size("x") + F.size("y") - common).alias("u")).where(
-            f"100 * c >= {percent} * u"
-        ).select("a", "b")
+        allowed = sided.where(_may_link("x", "y", percent))
+        return allowed.where(_near(percent)(F.col("x.n") + F.col("y.n"), F.col("x.parity"), F.col("y.parity"))).select("a", "b")
 
-    def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members of segments with three or more nodes in different components, with their roots."""
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose exact sets are similar enough."""
+        with discarded_work(spark):
+            work = new_work_dir(spark, "jaccard-sets")
+            ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+            wanted = written(ends.join(facts.select("node", "doc_id"), "node"), "nodes", work)
+            some = flag_marked(texts, F.col("doc_id"), mark_keys(wanted, "doc_id"), "wanted").where("wanted").select("doc_id", "text")
+            sets = written(some.mapInArrow(_sets(width), f"doc_id {kind}, node long, shingles array<long>"), "sets", work)
+
+            def side(end: str, shingles: str) -> DataFrame:
+                # An id can repeat, also with another text: the node decides.
+                own = flag_marked(sets, F.col("node"), mark_keys(pairs, end), "wanted").where("wanted")
+                return aggregate_for_join(own, "node", F.first("shingles").alias(shingles)).withColumnRenamed("node", end)
+
+            both = pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
+            common = F.size(F.array_intersect("x", "y"))
+            sizes = both.select("a", "b", common.alias("c"), (F.size("x") + F.size("y") - common).alias("u"))
+            return written(sizes.where(f"100 * c >= {percent} * u").select("a", "b"), name)
+
+    def still_apart(members: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+        """The members of segments with ``least`` or more nodes, in different components, with their roots."""
         placed = members.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
         apart = aggregate_for_join(
             placed, "key", F.count("*").alias("rows"), F.min("root").alias("r0"), F.max("root").alias("r1")
-        ).where("rows > 2 AND r0 < r1")
+        ).where(f"rows >= {least} AND r0 < r1")
         return placed.join(apart.select("key", "rows"), "key")
 
-    tried = written(possible(first.union(second)), "tried")
-    links = written(linked(tried, sets_of(tried.select(F.col("a").alias("node")).union(tried.select("b")), "first")), "links")
+    tried = written(possible(pairs), "tried")
+    links = linked(tried, "links")
     roots = connected_components(links)
-    rest = written(still_apart(members, roots), "rest")
-    sets = sets_of(rest.select("node"), "rest")
+    rest = written(still_apart(members, roots, 2), "rest")
     for turn in range(CENTRE_ROUNDS):
-        # Another centre for each segment joins most of what is left of a group.
+        # Another centre for each segment joins most of what is left of a group, and decides on segments of two.
         if not rest.head(1):
             break
         centres = aggregate_for_join(rest, "key", F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("centre"))
@@ -246,15 +278,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
             F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
         )
         pairs = written(possible(pairs).join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        tried, links = tried.union(pairs), written(links.union(linked(pairs, sets)), f"links-{turn}")
+        tried, links = tried.union(pairs), links.union(linked(pairs, f"links-{turn}"))
         roots = connected_components(links)
-        rest = written(still_apart(rest, roots), f"rest-{turn}")
+        rest = written(still_apart(rest, roots, 3), f"rest-{turn}")
 
     # Compare what is left with each other, every pair in one block of the first segment that both have:
     # there they share no earlier one.
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     own_keys = rest.groupBy("node").agg(F.collect_set("key").alias("own_keys"))
-    rest = rest.select("key", "node", "root", blocks.alias("blocks")).join(facts.drop("doc_id", "short"), "node").join(own_keys, "node")
+    rest = rest.select("key", "node", "root", blocks.alias("blocks")).join(facts.select("node", "n", *SKETCH), "node").join(own_keys, "node")
     rest = rest.withColumn("earlier", F.filter("own_keys", lambda k: k < F.col("key"))).drop("own_keys")
     rest = written(rest.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "blocks")
     spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -266,13 +298,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent)
         & ~F.arrays_overlap("x.earlier", "y.earlier"),
     )
-    again = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    again = written(again, "again")
+    again = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).join(tried, ["a", "b"], "left_anti")
+    again = written(possible(again), "again")
     if again.head(1):
-        roots = connected_components(links.union(linked(again, sets)))
+        roots = connected_components(links.union(linked(again, "last-links")))
 
     grouped = written(
-        profiles.select("doc_id", "n", "node").join(roots, "node", "left")
+        placed.join(roots, "node", "left")
         .select("doc_id", "n", F.coalesce("root", "node").alias("root")), "grouped"
     )
     smallest = aggregate_for_join(grouped.where("n > 0"), "root", F.min("doc_id").alias("component_id"))
