@@ -81,3 +81,19 @@ def test_windows_of_the_clock_close_while_the_feed_is_silent(spark, tmp_path):
     assert sorted((r.name, r.tem_sum) for r in both) == [("a", 3), ("a", 10), ("b", 5)]
     assert all((r.window_end - r.window_start).total_seconds() == 2 for r in both)
     assert len({(r.name, r.window_start) for r in both}) == 3
+
+
+def test_windows_of_the_clock_end_though_batches_follow_without_a_pause(spark, tmp_path):
+    inbox, work = str(tmp_path / "inbox"), tmp_path / "work"
+    _land(inbox, 1, "a 1 0\nb 5 0\n")  # made-up sensor lines
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run = RunOptions(interval="0 seconds", timeout_seconds=60)
+        rows = jobs.live_sensor_windows(spark, inbox, str(work), run, size_seconds=2).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r.name, r.tem_sum) for r in rows} == {("a", 1), ("b", 5)}
+    stores = [d for d in (work / "checkpoint" / "state" / "0").iterdir() if d.name.isdigit()]
+    assert len(stores) == max(4, spark.sparkContext.defaultParallelism)

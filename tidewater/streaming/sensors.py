@@ -205,14 +205,21 @@ def run_clock_windows(rows: DataFrame, out_dir: str, checkpoint: str, run: RunOp
     ship_package(spark)
     partial = rows.select("name", F.col("tem").cast("long").alias("tem")).mapInArrow(_partial_sums, "name string, tem_sum long, readings long")
     closed = partial.groupBy("name").transformWithStateInPandas(ClockWindows(size_seconds), WINDOW_SCHEMA, "append", "ProcessingTime")
-    # Timers need this kind of state store; a query keeps the one that it started with.
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Timers need this kind of state store. Every batch starts a Python function and writes a store for each partition,
+    # empty or not, so there are no more of them than can run at once. A query keeps the settings that it started with.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(4, spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = start_file_sink(closed, out_dir, checkpoint, replace(run, bounded=False))
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if not run.bounded:
         await_query(query, run)
         return
@@ -227,7 +234,9 @@ def run_clock_windows(rows: DataFrame, out_dir: str, checkpoint: str, run: RunOp
             at = dt.datetime.fromisoformat(progress.timestamp).timestamp()
             if progress.numInputRows:
                 open_until = max(open_until, at + size_seconds)
-            elif at > open_until and not query.status["isTriggerActive"]:
+            elif at > open_until:
+                # This batch closed the last windows. The next one may have begun: where a batch takes longer than the
+                # interval, there is no pause between them.
                 break
             if end is not None and time.monotonic() > end:
                 raise TimeoutError("the feed did not fall silent in time")
