@@ -21,6 +21,8 @@ from tidewater.session import discarded_work, new_work_dir, number_rows, ship_pa
 from tidewater.sources.tables import table_path
 
 MIN_QUALITY = 0.3
+# Distinct segmentations of each text, so that a model sees more than one way to write its words.
+SAMPLES = 4
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -83,9 +85,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode every text as one random segmentation."""
+    """Encode every text as up to ``SAMPLES`` distinct random segmentations."""
     ship_package(spark)
-    return segmentation.sample_segmentations(docs, samples=1)
+    return segmentation.sample_segmentations(docs, samples=SAMPLES)
 
 
 STAGES = [

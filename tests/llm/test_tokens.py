@@ -101,6 +101,13 @@ def test_similar_documents_leave_one_row_each(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (3, c), (None, d), (5, None), (5, "")])
 
 
+def test_pipeline_samples_several_segmentations_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "several ways to write these words"), (2, None)], "doc_id long, text string")
+    found = corpus_pipeline.sample_segmentations(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.sample) for r in found) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+    assert len({tuple(r.ids) for r in found}) == 5
+
+
 def test_pipeline_stages(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
