@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tidewater.llm.components import connected_components
+from tidewater.llm.components import add_links, connected_components
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.fuzzy_lines import drop_repeated_lines, line_similarity, similar_pairs
 from tidewater.llm.jaccard_join import fold, parities, similar_documents
@@ -56,6 +56,26 @@ def test_components_of_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_added_to_components(spark):
+    r = random.Random(2)
+    parts = [[(r.randrange(300), r.randrange(300)) for _ in range(n)] for n in (120, 60, 0, 1)] + [[(0, k) for k in range(290, 400)]]
+    roots = connected_components(spark.createDataFrame(parts[0], "a long, b long"))
+    for part in parts[1:]:
+        roots = add_links(roots, spark.createDataFrame(part, "a long, b long"))
+    want = groups(sum(parts, []), sorted({n for part in parts for pair in part for n in pair}))
+    got = [(x.node, x.root) for x in roots.collect()]
+    assert sorted(got) == sorted((n, root) for n, root in want.items() if n != root)
+
+
+def test_finished_components_take_no_further_round(spark):
+    stars = spark.createDataFrame([(k % 3, k) for k in range(3, 60)], "a long, b long")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("components-*"))
+    assert connected_components(stars).count() == 57
+    (new,) = set(folder.glob("components-*")) - before
+    assert [table.name for table in new.iterdir()] == ["0"]
+
+
 def test_exact_duplicates(spark):
     long = "x" * 300
     rows = [(5, "a  b"), (3, "a\tb"), (9, "a b"), (4, None), (7, ""), (8, long + "1"), (2, long + "2"), (6, long + "1"),

@@ -34,14 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     path = new_work_dir(spark, "components")
 
-    def written(frame: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+    def written(frame: DataFrame, name: str) -> DataFrame:
         frame.distinct().write.parquet(f"{path}/{name}")
-        out = spark.read.parquet(f"{path}/{name}")
-        return out, tuple(out.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+        return spark.read.parquet(f"{path}/{name}")
 
-    edges, state = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "0")
+    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "0")
     turn = 0
-    while state[0]:
+    while not _settled(edges):
         turn += 1
         # Every larger neighbour of a node points at the smallest one (or at the node itself).
         around = edges.union(edges.select("b", "a"))
@@ -51,8 +50,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Then a node and its smaller neighbours point at the smallest of these.
         least = aggregate_for_join(far, "a", F.min("b").alias("low"))
         near = far.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges, now = written(near.union(least.select("a", "low")), str(turn))
-        if now == state:
-            break
-        state = now
+        edges = written(near.union(least.select("a", "low")), str(turn))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points at one other at most, and none that is pointed at points further."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return not nodes.agg(F.max(F.expr("out > 0 AND out + into > 1"))).first()[0]
+
+
+def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components that ``links`` make of those in ``roots``, in the form of :func:`connected_components`.
+
+    Only the roots that the new links join are looked at again, not the links that led to them.
+    """
+    ends = links.join(roots.select(F.col("node").alias("a"), F.col("root").alias("x")), "a", "left").join(
+        roots.select(F.col("node").alias("b"), F.col("root").alias("y")), "b", "left"
+    )
+    joined = connected_components(ends.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+    path = new_work_dir(roots.sparkSession, "components-joined")
+    moved.select("node", F.coalesce("top", "root").alias("root")).union(joined).write.parquet(path)
+    return roots.sparkSession.read.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.bitfilter import flag_marked, mark_keys
-from tidewater.llm.components import aggregate_for_join, connected_components
+from tidewater.llm.components import add_links, aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix
 from tidewater.session import discarded_work, new_work_dir, number_rows
 
@@ -263,20 +263,18 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         ).where("rows > 2 AND r0 < r1")
         return found.join(apart.select("key", "rows"), "key")
 
-    links = written(linked(pairs), "links")
-    roots = connected_components(links)
+    roots = connected_components(linked(pairs))
     rest = written(still_apart(members, roots), "rest")
     if rest.head(1):
         # Another centre for each band joins most of what is left of a group.
         centres = aggregate_for_join(rest, "key", F.min_by(F.struct("node", "root"), F.xxhash64("node")).alias("centre"))
         more = rest.join(centres, "key").where(F.col("root") != F.col("centre.root"))
         more = written(more.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "more")
-        links = written(links.union(linked(more)), "more-links")
-        roots = connected_components(links)
+        roots = add_links(roots, written(linked(more), "more-links"))
         rest = written(still_apart(rest, roots), "last")
     if rest.head(1):
         again = written(_pairs_apart(rest, texts, threshold), "again")
-        roots = connected_components(links.union(linked(again)))
+        roots = add_links(roots, written(linked(again), "last-links"))
 
     placed = lines.select("row", "id", "at", "node").join(roots, "node", "left")
     placed = written(placed.select("row", "id", "at", F.coalesce("root", "node").alias("root")), "placed")
@@ -301,9 +299,12 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     with discarded_work(docs.sparkSession):  # all that led to the positions makes room before whole texts are joined
         repeated_lines(rows.select("row", F.col("doc")[doc_id].alias("id"), body.alias("text")), threshold).write.parquet(path)
     gone = docs.sparkSession.read.parquet(path)
-    marked = rows.join(gone, "row", "left")
+    # Only texts that may have to change are moved to look up their positions.
+    marked = flag_marked(rows, F.col("row"), mark_keys(gone, "row"), "marked")
+    found = marked.where("marked").join(gone, "row", "left")
     # Spark runs Python functions on every row, so only the texts to change are handed over.
     change = F.col("at").isNotNull()
     left = F.when(change, without_lines(F.when(change, body), F.col("at"))).otherwise(body)
-    out = marked.select("doc", left.alias("left")).where(F.col("left").isNotNull() | body.isNull())
-    return out.select(*[F.col("left").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
+    out = found.select("doc", left.alias("left")).where(F.col("left").isNotNull() | body.isNull())
+    out = out.select(*[F.col("left").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
+    return marked.where("NOT marked").select("doc.*").union(out)

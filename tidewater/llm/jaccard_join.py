@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.bitfilter import flag_marked, mark_keys
-from tidewater.llm.components import aggregate_for_join, connected_components
+from tidewater.llm.components import add_links, aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix, shingle_sets
 from tidewater.session import discarded_work, new_work_dir
 
@@ -265,8 +265,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         return placed.join(apart.select("key", "rows"), "key")
 
     tried = written(possible(pairs), "tried")
-    links = linked(tried, "links")
-    roots = connected_components(links)
+    roots = connected_components(linked(tried, "links"))
     rest = written(still_apart(members, roots, 2), "rest")
     for turn in range(CENTRE_ROUNDS):
         # Another centre for each segment joins most of what is left of a group, and decides on segments of two.
@@ -278,8 +277,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
             F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
         )
         pairs = written(possible(pairs).join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        tried, links = tried.union(pairs), links.union(linked(pairs, f"links-{turn}"))
-        roots = connected_components(links)
+        tried, roots = tried.union(pairs), add_links(roots, linked(pairs, f"links-{turn}"))
         rest = written(still_apart(rest, roots, 3), f"rest-{turn}")
 
     # Compare what is left with each other, every pair in one block of the first segment that both have:
@@ -301,7 +299,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     again = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).join(tried, ["a", "b"], "left_anti")
     again = written(possible(again), "again")
     if again.head(1):
-        roots = connected_components(links.union(linked(again, "last-links")))
+        roots = add_links(roots, linked(again, "last-links"))
 
     grouped = written(
         placed.join(roots, "node", "left")
