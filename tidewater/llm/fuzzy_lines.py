@@ -230,16 +230,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     spark = docs.sparkSession
     path = new_work_dir(spark, "fuzzy-lines")
 
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
-
-    lines = written(_lines(docs).select("row", "id", "at", "node", band_keys("line").alias("keys")), "lines")
-    published = lines.select("node", F.explode("keys").alias("key"))
-    shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = written(shared, "shared")
-    likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").select("key", "node")
-    members = written(likely.distinct().join(shared, "key"), "members")
+    def written(frame: DataFrame, name: str, folder: str = path) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    with discarded_work(spark):  # the keys of all lines take more room than all that is kept of them
+        work = new_work_dir(spark, "fuzzy-lines-keys")
+        keyed = written(_lines(docs).select("row", "id", "at", "node", band_keys("line").alias("keys")), "keyed", work)
+        published = keyed.select("node", F.explode("keys").alias("key"))
+        shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        shared = written(shared, "shared", work)
+        likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").select("key", "node")
+        members = written(likely.distinct().join(shared, "key"), "members")
+        lines = written(keyed.drop("keys"), "lines")
     pairs = members.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).union(
         members.where("node <> high").select("node", "high")
     )
@@ -276,7 +279,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         again = written(_pairs_apart(rest, texts, threshold), "again")
         roots = add_links(roots, written(linked(again), "last-links"))
 
-    placed = lines.select("row", "id", "at", "node").join(roots, "node", "left")
+    placed = lines.join(roots, "node", "left")
     placed = written(placed.select("row", "id", "at", F.coalesce("root", "node").alias("root")), "placed")
     groups = aggregate_for_join(
         placed, "root", F.count("*").alias("lines"), F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")).alias("first")
