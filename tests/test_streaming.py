@@ -297,6 +297,21 @@ def test_replica_batch_rewrites_only_touched_buckets(spark, sf001, tmp_path):
     assert rows[5] == 99 and len(rows) == read_table(spark, sf001, "weather_rows").count()
 
 
+def test_tasks_share_a_large_bucket(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/weather_rows.parquet")
+    store = ReplicaStore(spark, str(tmp_path / "store"))
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # else so few rows are written by one task
+    usual = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        seed(store, CAPTURED[0], rows)
+    finally:
+        spark.conf.set(merged, usual)
+    assert len(store.layout(CAPTURED[0])) == 1
+    assert len(list((tmp_path / "store").glob("*/*/v=-1/_bucket=0/part-*"))) > 1
+    assert store.read(CAPTURED[0]).count() == rows.count()
+
+
 def test_running_totals_stream_equals_batch(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(text_streams, "MERGE_EVERY", 2)
     out = _run_in_two_parts(
