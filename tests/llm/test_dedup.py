@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tidewater.llm.bitfilter import flag_shared, mark_shared
 from tidewater.llm.components import add_links, connected_components
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.fuzzy_lines import drop_repeated_lines, line_similarity, similar_pairs
 from tidewater.llm.jaccard_join import fold, parities, similar_documents
 from tidewater.llm.vector_graph import link_recall, near_vectors
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, look_up_rows, number_rows
 
 
 def made_up_text(r: random.Random, words: int) -> str:
@@ -248,3 +249,39 @@ def test_vectors_of_extreme_length(spark):
     rows = [(3 * way + i, [size * x for x in v]) for way, v in enumerate(([1.0, 2.0], [2.0, -1.0])) for i, size in enumerate((1e-170, 1.0, 1e200))]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (2, i // 3 * 3) for i in range(6)}
+
+
+def test_keys_with_several_owners_are_flagged(spark):
+    rows = [(k << 40, 7 * k) for k in range(1, 200)] * 3 + [(k << 40, -k) for k in range(1, 200, 10)] + [(None, 1), (None, 2)]
+    frame = spark.createDataFrame(rows, "key long, owner long")
+    flagged = flag_shared(frame, "key", mark_shared(frame, "key", "owner"), "shared").where("shared").select("key").distinct()
+    assert {x.key for x in flagged.collect()} == {k << 40 for k in range(1, 200, 10)}
+
+
+def test_rows_look_up_values_without_being_moved(spark):
+    rows = number_rows(spark.range(0, 1000, 1, 7).selectExpr("id", "repeat('text', 50) AS text"), "rows-test")
+    found = rows.where("doc.id % 3 = 0").selectExpr("row", "array(doc.id) AS at")
+    joined = look_up_rows(rows, found, "at")
+    assert {x.id: x.at for x in joined.select("doc.id", "at").collect()} == {k: None if k % 3 else [k] for k in range(1000)}
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    docs = next(line for line in plan.splitlines() if "FileScan" in line and "doc#" in line)
+    assert "Bucketed: true" in docs
+
+
+def test_removing_lines_moves_no_texts(spark):
+    docs = spark.createDataFrame([(k, f"a line of document {k} alone\na line that all documents have") for k in range(50)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drop_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.splitlines()
+    scan = next(k for k, line in enumerate(lines) if "FileScan" in line and "doc#" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    above, at = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < at:
+            above.append(line)
+            at = depth(line)
+    assert not any("Exchange" in line for line in above)

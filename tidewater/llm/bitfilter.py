@@ -34,3 +34,25 @@ def flag_marked(rows: DataFrame, key: Column, marks: DataFrame, name: str) -> Da
     found = rows.join(F.broadcast(marks), F.shiftright(rows["_bit"], 6) == marks["_word"], "left")
     hit = F.coalesce(F.col("_marks"), F.lit(0)).bitwiseAND(_mask(F.col("_bit"))) != 0
     return found.withColumn(name, F.col("_known") & hit).drop("_bit", "_known", "_word", "_marks")
+
+
+def _short(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(-1 << 24))
+
+
+def mark_shared(rows: DataFrame, key: str, owner: str) -> DataFrame:
+    """The filter of the values of ``rows[key]``, a hash, that come with more than one ``owner``.
+
+    For :func:`flag_shared`. Most keys have one owner, and all of them have to be
+    moved to find the others, so only 40 bits of a key go with 32 of a hash of both.
+    """
+    mark = F.xxhash64(owner, key).bitwiseAND(F.lit(0xFFFFFFFF))
+    # A bit that is set in the marks and in their complements differs between two owners.
+    both = mark.bitwiseOR(F.call_function("shiftleft", mark.bitwiseXOR(F.lit(0xFFFFFFFF)), F.lit(32)))
+    seen = rows.select(_short(F.col(key)).alias("key"), both.alias("both")).groupBy("key").agg(F.bit_or("both").alias("both"))
+    return mark_keys(seen.where(F.col("both").bitwiseAND(F.shiftrightunsigned("both", 32)) != 0), "key")
+
+
+def flag_shared(rows: DataFrame, key: str, marks: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a boolean column ``name``: false only where ``key`` surely has one owner."""
+    return flag_marked(rows, _short(F.col(key)), marks, name)

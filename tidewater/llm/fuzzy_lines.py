@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.bitfilter import flag_marked, mark_keys
+from tidewater.llm.bitfilter import flag_marked, flag_shared, mark_keys, mark_shared
 from tidewater.llm.components import add_links, aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix
-from tidewater.session import discarded_work, new_work_dir, number_rows
+from tidewater.session import discarded_work, look_up_rows, new_work_dir, number_rows
 
 SHINGLE = 6
 # A line of only these characters is blank. It separates paragraphs and belongs to no group.
@@ -238,21 +238,27 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         work = new_work_dir(spark, "fuzzy-lines-keys")
         keyed = written(_lines(docs).select("row", "id", "at", "node", band_keys("line").alias("keys")), "keyed", work)
         published = keyed.select("node", F.explode("keys").alias("key"))
-        shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-        shared = written(shared, "shared", work)
-        likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").select("key", "node")
-        members = written(likely.distinct().join(shared, "key"), "members")
+        with discarded_work(spark):
+            marks = written(mark_shared(published, "key", "node"), "shared")
+        likely = flag_shared(published, "key", marks, "likely").where("likely").select("key", "node").repartition("key").distinct()
+        shared = likely.groupBy("key").agg(F.count("*").alias("rows"), F.min("node").alias("low"), F.max("node").alias("high"))
+        members = written(likely.join(shared.where("rows > 1"), "key"), "members")
         lines = written(keyed.drop("keys"), "lines")
     pairs = members.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).union(
         members.where("node <> high").select("node", "high")
     )
     pairs = written(pairs.distinct(), "pairs")
 
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = flag_marked(_lines(docs), F.col("node"), mark_keys(ends, "node"), "wanted").where("wanted")
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+
+    wanted = flag_marked(_lines(docs), F.col("node"), mark_keys(ends(pairs), "node"), "wanted").where("wanted")
     texts = written(wanted.groupBy("node").agg(F.min("line").alias("line")), "texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        return flag_marked(texts, F.col("node"), mark_keys(nodes, "node"), "wanted").where("wanted").drop("wanted")
+
+    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b").join(
             texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a"
         )
@@ -266,25 +272,28 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         ).where("rows > 2 AND r0 < r1")
         return found.join(apart.select("key", "rows"), "key")
 
-    roots = connected_components(linked(pairs))
-    rest = written(still_apart(members, roots), "rest")
+    roots = connected_components(linked(pairs, texts))
+    rest = written(still_apart(members.where("rows > 2"), roots), "rest")
     if rest.head(1):
         # Another centre for each band joins most of what is left of a group.
         centres = aggregate_for_join(rest, "key", F.min_by(F.struct("node", "root"), F.xxhash64("node")).alias("centre"))
         more = rest.join(centres, "key").where(F.col("root") != F.col("centre.root"))
         more = written(more.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "more")
-        roots = add_links(roots, written(linked(more), "more-links"))
+        roots = add_links(roots, written(linked(more, texts_of(ends(more))), "more-links"))
         rest = written(still_apart(rest, roots), "last")
     if rest.head(1):
-        again = written(_pairs_apart(rest, texts, threshold), "again")
-        roots = add_links(roots, written(linked(again), "last-links"))
-
-    placed = lines.join(roots, "node", "left")
-    placed = written(placed.select("row", "id", "at", F.coalesce("root", "node").alias("root")), "placed")
-    groups = aggregate_for_join(
-        placed, "root", F.count("*").alias("lines"), F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")).alias("first")
-    ).where("lines > 1")
-    extra = placed.join(groups, "root").where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
+        again = written(_pairs_apart(rest, texts_of(rest), threshold), "again")
+        roots = add_links(roots, written(linked(again, texts_of(ends(again))), "last-links"))
+
+    # Lines that no link leads to, and those of groups of one, stay where they are.
+    lines = flag_marked(lines, F.col("node"), mark_keys(roots, "node"), "linked")
+    moved = lines.where("linked").join(roots, "node", "left").select("row", "id", "at", F.coalesce("root", "node").alias("root"))
+    placed = written(lines.where("NOT linked").select("row", "id", "at", F.col("node").alias("root")).union(moved), "placed")
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "at"))
+    groups = placed.groupBy("root").agg(F.count("*").alias("lines"), first.alias("first")).where("lines > 1")
+    groups = written(groups.select("root", "first.row", "first.at").toDF("root", "first_row", "first_at"), "groups")
+    repeated = flag_marked(placed, F.col("root"), mark_keys(groups, "root"), "repeated").where("repeated")
+    extra = repeated.join(groups, "root").where("row <> first_row OR at <> first_at")
     return extra.groupBy("row").agg(F.collect_set("at").alias("at"))
 
 
@@ -302,12 +311,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     with discarded_work(docs.sparkSession):  # all that led to the positions makes room before whole texts are joined
         repeated_lines(rows.select("row", F.col("doc")[doc_id].alias("id"), body.alias("text")), threshold).write.parquet(path)
     gone = docs.sparkSession.read.parquet(path)
-    # Only texts that may have to change are moved to look up their positions.
-    marked = flag_marked(rows, F.col("row"), mark_keys(gone, "row"), "marked")
-    found = marked.where("marked").join(gone, "row", "left")
+    found = look_up_rows(rows, gone, "at")
     # Spark runs Python functions on every row, so only the texts to change are handed over.
     change = F.col("at").isNotNull()
     left = F.when(change, without_lines(F.when(change, body), F.col("at"))).otherwise(body)
     out = found.select("doc", left.alias("left")).where(F.col("left").isNotNull() | body.isNull())
-    out = out.select(*[F.col("left").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
-    return marked.where("NOT marked").select("doc.*").union(out)
+    return out.select(*[F.col("left").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
