@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import fuzzy_lines, jaccard_join, mixing, quality, segmentation
-from tidewater.llm.bitfilter import flag_marked, mark_keys
 from tidewater.llm.components import aggregate_for_join
-from tidewater.session import discarded_work, new_work_dir, number_rows, ship_package
+from tidewater.session import discarded_work, look_up_rows, new_work_dir, number_rows, ship_package
 from tidewater.sources.tables import table_path
 
 MIN_QUALITY = 0.3
@@ -68,13 +67,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
     first = aggregate_for_join(members, "component_id", F.min(order).alias("first"))
     extra = members.join(first, "component_id").where(F.col("row") != F.col("first.row"))
-    # Only rows that may be among the extra ones are moved to look them up.
-    path = new_work_dir(spark, "similar-extra")
-    extra.select("row").write.parquet(path)
-    extra = spark.read.parquet(path)
-    marked = flag_marked(rows, F.col("row"), mark_keys(extra, "row"), "extra")
-    kept = marked.where("extra").drop("extra").join(extra, "row", "left_anti")
-    return marked.where("NOT extra").drop("extra").union(kept).select("doc.*")
+    found = look_up_rows(rows, extra.select("row", F.lit(True).alias("extra")), "extra")
+    return found.where("extra IS NULL").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

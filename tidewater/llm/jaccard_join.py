@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.bitfilter import flag_marked, mark_keys
+from tidewater.llm.bitfilter import flag_marked, flag_shared, mark_keys, mark_shared
 from tidewater.llm.components import add_links, aggregate_for_join, connected_components
 from tidewater.llm.textarrays import mix, shingle_sets
 from tidewater.session import discarded_work, new_work_dir
@@ -211,10 +211,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
         work = new_work_dir(spark, "jaccard-keys")
         profiles = written(texts.mapInArrow(_profiles(width, percent), schema), "profiles", work)
         published = profiles.select("node", F.explode("keys").alias("key"))
-        shared = aggregate_for_join(published, "key", F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-        shared = written(shared.select("key", "low"), "shared", work)
-        likely = flag_marked(published, F.col("key"), mark_keys(shared, "key"), "likely").where("likely").drop("likely")
-        members = written(likely.join(shared, "key").distinct(), "members")
+        with discarded_work(spark):
+            marks = written(mark_shared(published, "key", "node"), "shared")
+        likely = flag_shared(published, "key", marks, "likely").where("likely").select("key", "node").repartition("key").distinct()
+        shared = likely.groupBy("key").agg(F.count("*").alias("rows"), F.min("node").alias("low")).where("rows > 1")
+        members = written(likely.join(shared, "key"), "members")
         facts = profiles.where("n > 0").groupBy("node").agg(
             F.min("n").alias("n"), F.min("doc_id").alias("doc_id"), F.max("short").alias("short"),
             *[F.min(s).alias(s) for s in SKETCH], F.min("parity").alias("parity"),
