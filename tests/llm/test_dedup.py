@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tidewater.llm.bitfilter import flag_shared, mark_shared
+from tidewater.llm.bitfilter import flag_shared, mark_shared, pack_keys
 from tidewater.llm.components import add_links, connected_components
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.fuzzy_lines import drop_repeated_lines, line_similarity, similar_pairs
@@ -258,6 +258,23 @@ def test_keys_with_several_owners_are_flagged(spark):
     assert {x.key for x in flagged.collect()} == {k << 40 for k in range(1, 200, 10)}
 
 
+def test_keys_are_packed_before_they_are_grouped(spark):
+    frame = spark.range(20).selectExpr("id AS owner", "xxhash64(id) AS key")
+    plan = mark_shared(frame, "key", "owner")._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = plan[max(k for k, line in enumerate(plan) if "MapInArrow" in line) :]
+    assert not any("Aggregate" in line or "Exchange" in line for line in below)
+
+
+def test_packed_keys_keep_two_owners_at_most():
+    r = random.Random(7)
+    single, common = [r.getrandbits(63) for _ in range(500)], r.getrandbits(63)
+    keys = single + [common] * 3000
+    batch = pa.RecordBatch.from_arrays([pa.array(keys), pa.array([r.getrandbits(63) for _ in keys])], names=["key", "mark"])
+    packed = pa.Table.from_batches(pack_keys(iter([batch.slice(0, 2000), batch.slice(2000)])))
+    assert sum(map(len, packed["values"].to_pylist())) == 8 * (len(single) + 2)
+    assert sorted(packed["bucket"].to_pylist()) == sorted({k >> 24 & 0xFFF for k in keys})
+
+
 def test_rows_look_up_values_without_being_moved(spark):
     rows = number_rows(spark.range(0, 1000, 1, 7).selectExpr("id", "repeat('text', 50) AS text"), "rows-test")
     found = rows.where("doc.id % 3 = 0").selectExpr("row", "array(doc.id) AS at")
